@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rentscope.jobs import core
+from rentscope.jobs import analytics, core
 
 JOBS = {
     "location_kpis": core.location_kpis,
@@ -35,4 +35,52 @@ JOBS = {
     "join_location_metrics": core.join_location_metrics,
     "join_daily_metrics": core.join_daily_metrics,
     "join_user_day_metrics": core.join_user_day_metrics,
+    "location_kpis_named": core.location_kpis_named,
+    "current_rentals": analytics.current_rentals,
+    "exact_duplicate_rows": analytics.exact_duplicate_rows,
+    "latest_user_profile": analytics.latest_user_profile,
+    "user_history_scd2": analytics.user_history_scd2,
+    "vehicle_catalog": analytics.vehicle_catalog,
+    "orphan_references": analytics.orphan_references,
+    "null_profile": analytics.null_profile,
+    "table_row_counts": analytics.table_row_counts,
+    "validate_schema": analytics.validate_schema,
+    "validate_timestamps": analytics.validate_timestamps,
+    "quarantine_landing_rows": analytics.quarantine_landing_rows,
+    "upsert_landing_into_rentals": analytics.upsert_landing_into_rentals,
+    "revenue_rollup": analytics.revenue_rollup,
+    "monthly_revenue_by_type_pivot": analytics.monthly_revenue_by_type_pivot,
+    "rolling_7day_location_revenue": analytics.rolling_7day_location_revenue,
+    "location_revenue_share": analytics.location_revenue_share,
+    "weekday_hour_demand": analytics.weekday_hour_demand,
+    "hourly_pickups_by_location": analytics.hourly_pickups_by_location,
+    "duration_histogram": analytics.duration_histogram,
+    "late_arrivals_profile": analytics.late_arrivals_profile,
+    "open_rentals": analytics.open_rentals,
+    "vehicle_utilization_daily": analytics.vehicle_utilization_daily,
+    "overlapping_vehicle_rentals": analytics.overlapping_vehicle_rentals,
+    "concurrent_rentals_peak": analytics.concurrent_rentals_peak,
+    "idle_vehicles": analytics.idle_vehicles,
+    "top_vehicles_by_hours": analytics.top_vehicles_by_hours,
+    "price_per_hour_by_type": analytics.price_per_hour_by_type,
+    "one_way_flows": analytics.one_way_flows,
+    "location_net_flow_daily": analytics.location_net_flow_daily,
+    "location_flow_rank": analytics.location_flow_rank,
+    "user_lifetime_value": analytics.user_lifetime_value,
+    "user_rank_in_location": analytics.user_rank_in_location,
+    "user_rental_gaps": analytics.user_rental_gaps,
+    "user_trip_sessions": analytics.user_trip_sessions,
+    "monthly_cohort_retention": analytics.monthly_cohort_retention,
+    "inactive_users": analytics.inactive_users,
+    "user_vehicle_type_mix": analytics.user_vehicle_type_mix,
+    "amount_quantiles_by_location": analytics.amount_quantiles_by_location,
+    "approx_amount_quantiles": analytics.approx_amount_quantiles,
+    "approx_distinct_users_by_day": analytics.approx_distinct_users_by_day,
+    "approx_top_users": analytics.approx_top_users,
+    "sampled_revenue_estimate": analytics.sampled_revenue_estimate,
+    "amount_outliers": analytics.amount_outliers,
+    "amount_duration_fit": analytics.amount_duration_fit,
+    "location_demand_clusters": analytics.location_demand_clusters,
+    "daily_demand_forecast": analytics.daily_demand_forecast,
+    "ingest_landing_batch": analytics.ingest_landing_rows,
 }

@@ -149,3 +149,8 @@ def join_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_user_day_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """User-day table built by joining per-metric aggregates (cross-check form)."""
     return kpis.join_user_day_metrics(tables.rentals(spark, base_dir))
+
+
+def location_kpis_named(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location KPIs with branch name, city and region."""
+    return kpis.location_kpis_named(tables.rentals(spark, base_dir), tables.locations(spark, base_dir))

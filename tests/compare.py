@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -46,13 +47,32 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
     return out
 
 
+def _sort_value(x):
+    if isinstance(x, datetime.datetime):
+        return ("d", x.isoformat())
+    if isinstance(x, datetime.date):
+        return ("d", datetime.datetime(x.year, x.month, x.day).isoformat())
+    if isinstance(x, float):
+        return ("n", round(x, 6))
+    if isinstance(x, (int, bool)):
+        return ("n", x)
+    return ("s", str(x))
+
+
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6)) for x in row)
+    return tuple((x is None, _sort_value(x) if x is not None else ("", "")) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date):
+        da = a if not isinstance(a, datetime.datetime) else a
+        db = b if not isinstance(b, datetime.datetime) else b
+        if isinstance(da, datetime.datetime) != isinstance(db, datetime.datetime):
+            dt = da if isinstance(da, datetime.datetime) else db
+            d = db if dt is da else da
+            return dt.time() == datetime.time(0) and dt.date() == d
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if hasattr(a, "to_pydatetime"):
