@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from rentscope.operators.kpis import rental_date
-from rentscope.plans.tables import is_complete, path_exists
+from rentscope.plans.tables import path_exists
 from rentscope.session import cut_lineage
 
 LOG_SCHEMA = StructType(
@@ -65,7 +65,7 @@ def _apply_batch(spark: SparkSession, rentals: DataFrame, state_dir: str, batch:
         )
     )
     daily_path = f"{state_dir}/daily"
-    if is_complete(spark, daily_path):
+    if path_exists(spark, daily_path):
         existing = spark.read.schema(DAY_SCHEMA).parquet(daily_path).join(
             delta.select("rental_date"), "rental_date", "left_semi"
         )
@@ -147,7 +147,7 @@ def _days(n: int) -> datetime.timedelta:
 def read_daily_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained table: one row per start day with count and revenue."""
     daily_path = f"{state_dir}/daily"
-    if not is_complete(spark, daily_path):
+    if not path_exists(spark, daily_path):
         return spark.createDataFrame([], "rental_date string, total_transactions bigint, total_revenue double")
     days = spark.read.schema(DAY_SCHEMA).parquet(daily_path)
     return days.select(

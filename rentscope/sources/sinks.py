@@ -22,6 +22,9 @@ def write_table(
 ) -> None:
     """Write `df` to `path`, replacing it (or, when partitioned, its touched partitions)."""
     check_format(fmt)
+    if partition_by:
+        # One writer task per partition value keeps the output to one file per partition.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
