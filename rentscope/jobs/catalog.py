@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rentscope.jobs import analytics, core
+from rentscope.jobs import analytics, core, pipelines
 
 JOBS = {
     "location_kpis": core.location_kpis,
@@ -82,5 +82,17 @@ JOBS = {
     "amount_duration_fit": analytics.amount_duration_fit,
     "location_demand_clusters": analytics.location_demand_clusters,
     "daily_demand_forecast": analytics.daily_demand_forecast,
-    "ingest_landing_batch": analytics.ingest_landing_rows,
+    "kpi_workflow": pipelines.kpi_workflow,
+    "kpi_csv_export": pipelines.kpi_csv_export,
+    "partitioned_daily_kpis_write": pipelines.partitioned_daily_kpis_write,
+    "load_datasets": pipelines.load_datasets,
+    "incremental_daily_kpis": pipelines.incremental_daily_kpis,
+    "ingest_landing_batch": pipelines.ingest_landing_batch,
+    "stream_daily_revenue": pipelines.stream_daily_revenue,
+    "stream_current_rentals": pipelines.stream_current_rentals,
+    "stream_landing_ingest": pipelines.stream_landing_ingest,
+    "stream_user_sessions": pipelines.stream_user_sessions,
 }
+
+# Jobs that only read; the others write under the session's work folder.
+READ_ONLY = {name for name, job in JOBS.items() if job.__module__ != pipelines.__name__}

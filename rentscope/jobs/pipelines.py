@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentscope.plans import incremental, landing_ingest, workflow
 from rentscope.session import work_dir
@@ -24,8 +25,12 @@ RENTALS_FILE = "rental_transactions*.parquet"
 LANDING_FILE = "rental_landing*.parquet"
 
 
+# Layout version of the state these jobs keep; a new layout starts from fresh folders.
+STATE_VERSION = "1"
+
+
 def _folder(spark: SparkSession, job: str, base_dir: str) -> str:
-    digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{STATE_VERSION}:{base_dir.rstrip('/')}".encode()).hexdigest()[:12]
     return work_dir(spark, f"{job}/{digest}")
 
 
@@ -49,8 +54,6 @@ def partitioned_daily_kpis_write(spark: SparkSession, base_dir: str) -> DataFram
 def load_datasets(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
     """Row and column counts of the four batch inputs, read with declared schemas."""
     loaded = tables.load_datasets(spark, base_dir, fmt)
-    from pyspark.sql import functions as F
-
     parts = [
         df.agg(
             F.lit(name).alias("table_name"),
