@@ -125,9 +125,17 @@ def concurrent_rentals_peak(rentals: DataFrame) -> DataFrame:
     cur = _positive_intervals(current_rentals(rentals, [START, END]))
     segs = day_segments(cur)
     day_end = (F.col("day").cast("long") + F.lit(1)) * F.lit(MICROS_PER_DAY)
-    starts = segs.select("day", F.col("seg_start_us").alias("t"), F.lit(1).alias("delta"))
-    ends = segs.where(F.col("seg_end_us") < day_end).select("day", F.col("seg_end_us").alias("t"), F.lit(-1).alias("delta"))
-    per_instant = starts.unionByName(ends).groupBy("day", "t").agg(F.sum("delta").alias("delta"))
+    # One pass emits both events of a segment; an end at midnight belongs to the next day.
+    events = segs.select(
+        "day",
+        F.explode(
+            F.array(
+                F.struct(F.col("seg_start_us").alias("t"), F.lit(1).alias("delta")),
+                F.struct(F.col("seg_end_us").alias("t"), F.when(F.col("seg_end_us") < day_end, F.lit(-1)).alias("delta")),
+            )
+        ).alias("e"),
+    ).select("day", "e.t", "e.delta").where(F.col("delta").isNotNull())
+    per_instant = events.groupBy("day", "t").agg(F.sum("delta").alias("delta"))
     per_instant = per_instant.withColumn(
         "hour", F.floor((F.col("t") - F.col("day").cast("long") * F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
     )

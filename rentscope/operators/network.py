@@ -24,58 +24,72 @@ def trip_graph(rentals: DataFrame) -> DataFrame:
     )
 
 
+# Largest node count for which rank tables are broadcast to the edge side.
+BROADCAST_NODES_MAX = 2_000_000
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_iterations: int = 200,
-    check_every: int = 5,
+    steps_per_checkpoint: int = 4,
 ) -> DataFrame:
     """Stationary weighted PageRank of the nodes on any edge; ranks sum to 1.
 
     r(v) = (1 - d)/N + d * (sum over edges u->v of r(u) w(u,v)/W(u)
            + sum over nodes u without out-edges of r(u)/N)
-    Iterates until the L1 change between checked steps is below `tolerance`.
+
+    Each step joins the ranks to the edge transition weights, sums per
+    target, and adds the mass of nodes without out-edges (a scalar subquery)
+    spread evenly. Ranks are checkpointed every `steps_per_checkpoint` steps,
+    and iteration stops when the L1 change over such a stretch is below
+    `tolerance`.
     """
+    edges = cut_lineage(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     transitions = cut_lineage(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
     )
-    nodes = cut_lineage(
-        edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    )
+    has_out = transitions.select(F.col("src").alias("node")).distinct().withColumn("sink", F.lit(False))
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    nodes = cut_lineage(nodes.join(has_out, "node", "left").select("node", F.coalesce("sink", F.lit(True)).alias("sink")))
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    sinks = cut_lineage(nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti"))
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
 
+    # Node-sized tables are broadcast once their counted size is known to be
+    # small; beyond that bound the joins fall back to shuffle joins.
+    hint = F.broadcast if n <= BROADCAST_NODES_MAX else (lambda df: df)
     teleport = (1.0 - damping) / n
     ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for step in range(1, max_iterations + 1):
-        flowed = (
-            ranks.join(transitions, ranks["node"] == transitions["src"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        )
-        sink_mass = ranks.join(sinks, "node", "left_semi").agg(F.sum("rank").alias("m")).select("m").scalar()
-        updated = nodes.join(flowed, "node", "left").select(
-            "node",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.coalesce(sink_mass, F.lit(0.0)) / F.lit(n))).alias("rank"),
-        )
-        updated = cut_lineage(updated)
-        if step % check_every == 0 or step == max_iterations:
-            change = (
-                updated.alias("a")
-                .join(ranks.alias("b"), "node")
-                .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d"))
-                .first()["d"]
+    step = 0
+    while step < max_iterations:
+        previous = ranks
+        for _ in range(min(steps_per_checkpoint, max_iterations - step)):
+            flowed = (
+                transitions.join(hint(ranks), ranks["node"] == transitions["src"])
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
             )
-            ranks = updated
-            if change is not None and change < tolerance:
-                break
-        else:
-            ranks = updated
-    return ranks
+            sink_mass = ranks.where(F.col("sink")).agg(F.sum("rank").alias("m")).select("m").scalar()
+            spread = F.coalesce(sink_mass, F.lit(0.0)) / F.lit(n)
+            ranks = nodes.join(hint(flowed), "node", "left").select(
+                "node",
+                "sink",
+                (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + spread)).alias("rank"),
+            )
+            step += 1
+        ranks = cut_lineage(ranks)
+        change = (
+            ranks.alias("a")
+            .join(hint(previous.alias("b")), "node")
+            .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d"))
+            .first()["d"]
+        )
+        if change is not None and change < tolerance:
+            break
+    return ranks.select("node", "rank")
 
 
 def location_flow_rank(rentals: DataFrame) -> DataFrame:

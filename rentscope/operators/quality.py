@@ -23,33 +23,44 @@ def null_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _orphans(facts: DataFrame, column: str, dimension: DataFrame, dim_key: str) -> DataFrame:
-    # Fold the fact table to one row per referenced key first: the anti join
-    # then moves distinct keys, and a hot key is a single row.
-    per_key = facts.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key")).agg(
-        F.count(F.lit(1)).alias("__rows")
-    )
-    known = dimension.select(F.col(dim_key).alias("__key")).where(F.col("__key").isNotNull())
-    missing = per_key.join(known, "__key", "left_anti")
-    return missing.agg(
-        F.lit(column).alias("column_name"),
-        F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("orphan_rows"),
-        F.count(F.lit(1)).alias("orphan_keys"),
-    )
+# Reference columns of a rental row and the dimension key each must exist in.
+REFERENCES = [
+    ("user_id", "users", "user_id"),
+    ("vehicle_id", "vehicles", "vehicle_id"),
+    ("pickup_location", "locations", "location_id"),
+    ("dropoff_location", "locations", "location_id"),
+]
 
 
 def orphan_references(rentals: DataFrame, users: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per reference column: rental rows and distinct values missing from the dimension."""
-    parts = [
-        _orphans(rentals, "user_id", users, "user_id"),
-        _orphans(rentals, "vehicle_id", vehicles, "vehicle_id"),
-        _orphans(rentals, "pickup_location", locations, "location_id"),
-        _orphans(rentals, "dropoff_location", locations, "location_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per reference column: rental rows and distinct values missing from the dimension.
+
+    One scan of the rentals unpivots the four references to (column, key)
+    pairs and folds them to one row per distinct pair before the anti join
+    with the tagged dimension keys, so a hot key moves as a single row.
+    """
+    dims = {"users": users, "vehicles": vehicles, "locations": locations}
+    stacked = ", ".join(f"'{col}', {col}" for col, _, _ in REFERENCES)
+    refs = (
+        rentals.selectExpr(f"stack({len(REFERENCES)}, {stacked}) AS (column_name, key)")
+        .where(F.col("key").isNotNull())
+        .groupBy("column_name", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = None
+    for col, dim, dim_key in REFERENCES:
+        keys = dims[dim].select(F.lit(col).alias("column_name"), F.col(dim_key).alias("key")).where(F.col("key").isNotNull())
+        known = keys if known is None else known.unionByName(keys)
+    missing = refs.join(known.distinct(), ["column_name", "key"], "left_anti")
+    per_column = missing.groupBy("column_name").agg(
+        F.sum("n").cast("long").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")
+    )
+    names = rentals.sparkSession.createDataFrame([(col,) for col, _, _ in REFERENCES], "column_name string")
+    return names.join(per_column, "column_name", "left").select(
+        "column_name",
+        F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
+        F.coalesce("orphan_keys", F.lit(0)).cast("long").alias("orphan_keys"),
+    )
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators.landing import ingest_landing_batch, quarantine_landing_rows
-from rentscope.plans.tables import path_exists
+from rentscope.operators.versions import VERSION_ORDER
+from rentscope.plans.tables import merge_by_keys, merge_latest, path_exists
+from rentscope.sources.schemas import RENTAL_COLUMNS
 
 CURATED_COLUMNS = [
     "rental_id",
@@ -75,3 +77,17 @@ def read_curated(spark: SparkSession, state_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """Quarantined lines of all committed ingest batches."""
     return _committed(spark, state_dir, "quarantine").select("source_file", "line_number", "bad_column", "raw_value")
+
+
+def merge_landing_into_rentals(spark: SparkSession, landed: DataFrame, curated_path: str, quarantine_path: str) -> DataFrame:
+    """Validate a landed batch, quarantine its rejects, and merge its valid rows
+    into the curated rentals table in place (one current row per rental).
+
+    The quarantine for the batch's files is replaced, not appended, and the
+    merge keeps the greatest version per rental, so rerunning the same batch
+    leaves both tables unchanged. Returns the curated table.
+    """
+    rejects = quarantine_landing_rows(landed)
+    merge_by_keys(spark, quarantine_path, rejects, ["source_file", "line_number"])
+    rows = ingest_landing_batch(landed).where(F.col("rental_id").isNotNull()).select(*RENTAL_COLUMNS)
+    return merge_latest(spark, curated_path, rows, ["rental_id"], VERSION_ORDER)

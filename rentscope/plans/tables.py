@@ -98,3 +98,10 @@ def count_rows(spark: SparkSession, path: str, schema: StructType | None = None,
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path) if fmt == "parquet" else reader.option("header", True).csv(path)
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+def write_user_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
+    """Merge a user history (see `versions.user_history_scd2`) into the table at
+    `path` by (user_id, valid_from): changed intervals are replaced, new ones
+    added, so rerunning with the same profiles changes nothing."""
+    return merge_by_keys(spark, path, history, ["user_id", "valid_from"])

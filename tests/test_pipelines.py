@@ -200,3 +200,23 @@ def test_stream_user_sessions_match_batch_gaps(spark, small_dir, scratch):
 def test_streaming_schema_is_declared():
     assert [f.name for f in RENTAL_LANDING.fields][:3] == ["source_file", "line_number", "ingested_at"]
     assert RENTAL_TRANSACTIONS.fieldNames()[-1] == "ingested_at"
+
+
+def test_landing_merge_in_place_is_a_no_op_on_rerun(spark, small_dir, scratch):
+    tx = tables.rentals(spark, small_dir)
+    landed = tables.landing(spark, small_dir)
+    curated, quarantine = f"{scratch}/curated", f"{scratch}/quarantine"
+    table_ops.replace_table(spark, versions.current_rentals(tx), curated)
+    first = sorted_rows(landing_ingest.merge_landing_into_rentals(spark, landed, curated, quarantine))
+    second = sorted_rows(landing_ingest.merge_landing_into_rentals(spark, landed, curated, quarantine))
+    assert first == second
+    assert_same(spark.read.parquet(curated), duck(small_dir, reference_sql("upsert_landing_into_rentals")))
+    assert spark.read.parquet(quarantine).count() == landing.quarantine_landing_rows(landed).count()
+
+
+def test_user_history_table_merge(spark, small_dir, scratch):
+    history = versions.user_history_scd2(tables.users(spark, small_dir))
+    path = f"{scratch}/history"
+    once = sorted_rows(table_ops.write_user_history(spark, history, path))
+    twice = sorted_rows(table_ops.write_user_history(spark, history, path))
+    assert once == twice == sorted_rows(history)
