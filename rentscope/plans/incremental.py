@@ -65,10 +65,12 @@ def _apply_batch(spark: SparkSession, rentals: DataFrame, state_dir: str, batch:
         )
     )
     daily_path = f"{state_dir}/daily"
+    delta = cut_lineage(delta)
     if path_exists(spark, daily_path):
-        existing = spark.read.schema(DAY_SCHEMA).parquet(daily_path).join(
-            delta.select("rental_date"), "rental_date", "left_semi"
-        )
+        # The touched days (at most one per calendar day) become a partition
+        # filter, so only their partitions are listed and read.
+        days = [r["rental_date"] for r in delta.select("rental_date").collect()]
+        existing = spark.read.schema(DAY_SCHEMA).parquet(daily_path).where(F.col("rental_date").isin(days))
     else:
         existing = spark.createDataFrame([], DAY_SCHEMA)
     joined = delta.join(existing, "rental_date", "full_outer")
@@ -92,7 +94,7 @@ def _apply_batch(spark: SparkSession, rentals: DataFrame, state_dir: str, batch:
     )
     # The merged days read the partitions they replace: materialize first.
     merged = cut_lineage(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
+    merged.repartition("rental_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
         daily_path
     )
 

@@ -90,6 +90,7 @@ def write_daily_kpis_partitioned(spark: SparkSession, rentals: DataFrame, path:
     Only the day partitions present in the new result are replaced; other
     days already in the folder stay as they are.
     """
-    sinks.write_table(kpis.daily_kpis(rentals), path, partition_by=["rental_date"])
+    # One row per day: a single file per day partition.
+    sinks.write_table(kpis.daily_kpis(rentals), path, partition_by=["rental_date"], one_file_per_partition=True)
     back = spark.read.schema(DAILY_KPIS).parquet(path)
     return back.select(*[F.col(f.name) for f in DAILY_KPIS.fields])

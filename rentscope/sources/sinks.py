@@ -19,11 +19,16 @@ def write_table(
     fmt: str = "parquet",
     header: bool = True,
     partition_by: list[str] | None = None,
+    one_file_per_partition: bool = False,
 ) -> None:
-    """Write `df` to `path`, replacing it (or, when partitioned, its touched partitions)."""
+    """Write `df` to `path`, replacing it (or, when partitioned, its touched partitions).
+
+    `one_file_per_partition` routes each partition value to a single writer
+    task; use it only for small tables (a few rows per value), since a large
+    partition would then be written by one task.
+    """
     check_format(fmt)
-    if partition_by:
-        # One writer task per partition value keeps the output to one file per partition.
+    if partition_by and one_file_per_partition:
         df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rentscope.functions.time import utc_date_str
 from rentscope.operators.landing import ingest_landing_batch, quarantine_landing_rows
@@ -26,7 +26,7 @@ from rentscope.sources.schemas import RENTAL_COLUMNS, RENTAL_LANDING, RENTAL_TRA
 DAILY_SCHEMA = "rental_date string, total_transactions bigint, total_revenue double"
 
 # The current-rentals table carries its hash bucket as partition column.
-BUCKETED_RENTALS = StructType(RENTAL_TRANSACTIONS.fields + [StructField("bucket", IntegerType())])
+BUCKETED_RENTALS = StructType(RENTAL_TRANSACTIONS.fields + [StructField("bucket", LongType())])
 
 
 def read_stream(
@@ -78,7 +78,8 @@ def run_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint:
     """Update the per-day table at `target` with every batch (days replaced in place)."""
 
     def upsert_days(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
+        # The batch holds one row per updated day: one file per day partition.
+        batch.repartition("rental_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
             target
         )
 
@@ -102,18 +103,21 @@ def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- current rentals
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("rental_id"), F.lit(n_buckets)).cast("int")
+def _bucket(ids_per_bucket: int):
+    # Rental ids are issued in time order, so new versions fall in the newest
+    # id ranges and a micro-batch rewrites only the few buckets it touches.
+    return F.floor(F.col("rental_id") / F.lit(ids_per_bucket)).cast("long")
 
 
-def merge_current_rentals(spark: SparkSession, batch: DataFrame, target: str, n_buckets: int = 16) -> None:
-    """Merge one batch of rental versions into the bucketed current-rentals table.
+def merge_current_rentals(spark: SparkSession, batch: DataFrame, target: str, ids_per_bucket: int = 1_000_000) -> None:
+    """Merge one batch of rental versions into the current-rentals table,
+    partitioned by rental-id range.
 
-    Only the buckets the batch touches are read and rewritten; the version
+    Only the id ranges the batch touches are read and rewritten; the version
     ordering makes the merge idempotent, so replaying a batch is harmless.
     """
     best = latest_by_key(batch.where(F.col("rental_id").isNotNull()), ["rental_id"], VERSION_ORDER, RENTAL_COLUMNS)
-    best = best.withColumn("bucket", _bucket(n_buckets))
+    best = best.withColumn("bucket", _bucket(ids_per_bucket))
     if path_exists(spark, target):
         touched = best.select("bucket").distinct()
         current = spark.read.schema(BUCKETED_RENTALS).parquet(target).join(
@@ -121,20 +125,20 @@ def merge_current_rentals(spark: SparkSession, batch: DataFrame, target: str, n_
         )
         candidates = current.select(*RENTAL_COLUMNS).unionByName(best.select(*RENTAL_COLUMNS))
         best = latest_by_key(candidates, ["rental_id"], VERSION_ORDER, RENTAL_COLUMNS).withColumn(
-            "bucket", _bucket(n_buckets)
+            "bucket", _bucket(ids_per_bucket)
         )
     best = cut_lineage(best)
     best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
 
 
 def run_current_rentals(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1, n_buckets: int = 16,
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1, ids_per_bucket: int = 1_000_000,
     file_glob: str | None = None,
 ) -> None:
     """Stream rental versions into a table holding one current row per rental."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_current_rentals(spark, batch, target, n_buckets)
+        merge_current_rentals(spark, batch, target, ids_per_bucket)
 
     stream = read_stream(spark, source, RENTAL_TRANSACTIONS, max_files_per_trigger, file_glob)
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -157,7 +157,7 @@ def test_stream_current_rentals_equals_batch(spark, odd_dir, scratch):
     source = f"{scratch}/source"
     _stream_source(spark, tx, source, 3)
     target, ck = f"{scratch}/current", f"{scratch}/ck"
-    streams.run_current_rentals(spark, source, target, ck, max_files_per_trigger=1, n_buckets=4)
+    streams.run_current_rentals(spark, source, target, ck, max_files_per_trigger=1, ids_per_bucket=5_000)
     got = streams.read_current_rentals(spark, target)
     assert_same(got, duck(odd_dir, reference_sql("current_rentals")))
 
