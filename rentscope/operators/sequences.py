@@ -23,20 +23,31 @@ def with_day_bucket(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn(BUCKET, utc_day_number(ts))
 
 
-def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str = "previous_") -> DataFrame:
+def previous_row(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    carry: list[str],
+    prefix: str = "previous_",
+    descending: bool = False,
+) -> DataFrame:
     """Add `prefix + c` for each carried column: its value on the key's previous row.
 
     Rows are ordered by `order` (first column a timestamp used for bucketing,
-    the rest tie-breakers; all ascending). The first row of a key gets NULLs.
+    the rest tie-breakers), ascending, or descending with `descending` (which
+    yields each row's *next* row in ascending order). The first row of a key
+    in that order gets NULLs.
     """
     ts = order[0]
     rows = with_day_bucket(df, ts)
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], *[F.col(c).alias(c) for c in carry])
-    in_bucket = Window.partitionBy(key, BUCKET).orderBy(*order)
+    sort = [F.desc(c) for c in order] if descending else [F.asc(c) for c in order]
+    in_bucket = Window.partitionBy(key, BUCKET).orderBy(*sort)
     rows = rows.withColumn("__prev", F.lag(packed).over(in_bucket))
 
-    last = rows.groupBy(key, BUCKET).agg(F.max(packed).alias("__last"))
-    across = Window.partitionBy(key).orderBy(BUCKET)
+    edge = F.min(packed) if descending else F.max(packed)
+    last = rows.groupBy(key, BUCKET).agg(edge.alias("__last"))
+    across = Window.partitionBy(key).orderBy(F.desc(BUCKET) if descending else F.asc(BUCKET))
     carried_in = last.select(key, BUCKET, F.lag("__last").over(across).alias("__carry"))
 
     joined = rows.join(carried_in, [key, BUCKET], "inner")

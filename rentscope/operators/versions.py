@@ -9,10 +9,11 @@ to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions.text import normalize_label
+from rentscope.operators.sequences import previous_row
 from rentscope.sources.schemas import RENTAL_COLUMNS
 
 # Ordering of rental versions: latest export first, then the larger amount,
@@ -74,9 +75,11 @@ def user_history_scd2(users: DataFrame) -> DataFrame:
         [],
         ["user_id", "updated_at", "email", "phone_number", "address", "is_active"],
     )
-    chain = Window.partitionBy("user_id").orderBy("updated_at")
-    valid_to = F.lead("updated_at").over(chain)
-    return versions.select(
+    # The next version of the same user, found per (user, day) with a day-level
+    # carry, so a user with very many versions is not one window partition.
+    chained = previous_row(versions, "user_id", ["updated_at"], ["updated_at"], prefix="next_", descending=True)
+    valid_to = F.col("next_updated_at")
+    return chained.select(
         "user_id",
         F.col("updated_at").alias("valid_from"),
         valid_to.alias("valid_to"),

@@ -56,3 +56,11 @@ def test_running_max_and_count_match_windows(spark):
     plain = plain.withColumn("n", F.sum(F.when(flag, 1).otherwise(0)).over(upto))
     cols = ["k", "rid", "max_before", "n"]
     assert as_set(got, cols) == as_set(plain, cols)
+
+
+def test_next_row_matches_lead(spark):
+    df = make_rows(spark)
+    got = sequences.previous_row(df, "k", ["s", "rid"], ["rid"], prefix="next_", descending=True)
+    w = Window.partitionBy("k").orderBy("s", "rid")
+    expected = df.select("k", "rid", F.lead("rid").over(w).alias("next_rid"))
+    assert as_set(got, ["k", "rid", "next_rid"]) == as_set(expected, ["k", "rid", "next_rid"])
