@@ -30,12 +30,19 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{check_format(fmt)}"
 
 
-def read_path(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", header: bool = True) -> DataFrame:
-    """Read one dataset with a declared schema."""
+def read_path(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", header: bool = True, multiline: bool = True
+) -> DataFrame:
+    """Read one dataset with a declared schema.
+
+    CSV is read with quoted fields allowed to span lines (addresses do), which
+    makes each CSV file one read task; pass `multiline=False` for inputs known
+    to be single-line so large files are split.
+    """
     reader = spark.read.schema(schema)
     if check_format(fmt) == "parquet":
         return reader.parquet(path)
-    return reader.option("header", header).option("mode", "PERMISSIVE").csv(path)
+    return reader.option("header", header).option("multiLine", multiline).option("mode", "PERMISSIVE").csv(path)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -220,3 +220,15 @@ def test_user_history_table_merge(spark, small_dir, scratch):
     once = sorted_rows(table_ops.write_user_history(spark, history, path))
     twice = sorted_rows(table_ops.write_user_history(spark, history, path))
     assert once == twice == sorted_rows(history)
+
+
+def test_csv_inputs_give_the_same_kpis(spark, odd_dir, scratch):
+    for name in tables.BATCH_INPUTS:
+        tables.read_table(spark, odd_dir, name).write.mode("overwrite").option("header", True).csv(
+            tables.table_path(scratch, name, "csv")
+        )
+    loaded = tables.load_datasets(spark, scratch, "csv")
+    from_csv = kpis.location_kpis(loaded["rental_transactions"])
+    from_parquet = kpis.location_kpis(tables.rentals(spark, odd_dir))
+    assert_same(from_csv, from_parquet.toPandas(), rel=1e-9)
+    assert loaded["users"].count() == tables.users(spark, odd_dir).count()
