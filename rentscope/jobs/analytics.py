@@ -201,6 +201,21 @@ def location_flow_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.location_flow_rank(_tx(spark, base_dir))
 
 
+def location_stock_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location and day, net vehicles gained that day and since the first day."""
+    return fleet.location_stock_change(_tx(spark, base_dir))
+
+
+def vehicle_idle_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Idle hours between a vehicle's consecutive rentals."""
+    return fleet.vehicle_idle_gaps(_tx(spark, base_dir))
+
+
+def landing_resent_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines sent more than once, with their first file."""
+    return landing.resent_lines(tables.landing(spark, base_dir))
+
+
 # ------------------------------------------------------------ renters
 
 

@@ -66,6 +66,9 @@ JOBS = {
     "one_way_flows": analytics.one_way_flows,
     "location_net_flow_daily": analytics.location_net_flow_daily,
     "location_flow_rank": analytics.location_flow_rank,
+    "location_stock_change": analytics.location_stock_change,
+    "vehicle_idle_gaps": analytics.vehicle_idle_gaps,
+    "landing_resent_lines": analytics.landing_resent_lines,
     "user_lifetime_value": analytics.user_lifetime_value,
     "user_rank_in_location": analytics.user_rank_in_location,
     "user_rental_gaps": analytics.user_rental_gaps,

@@ -19,6 +19,7 @@ from rentscope.functions.time import (
     utc_date_str,
     utc_day_number,
 )
+from rentscope.operators.sequences import previous_row
 from rentscope.operators.versions import current_rentals, vehicle_types
 
 START, END = "rental_start_time", "rental_end_time"
@@ -247,3 +248,37 @@ def location_net_flow_daily(rentals: DataFrame) -> DataFrame:
         F.sum("departures").cast("long").alias("departures"), F.sum("arrivals").cast("long").alias("arrivals")
     )
     return agg.withColumn("net_change", F.col("arrivals") - F.col("departures"))
+
+
+def location_stock_change(rentals: DataFrame) -> DataFrame:
+    """Per location and UTC day: net vehicles gained that day and in total so far.
+
+    A running sum over the location's day rows (at most one per calendar day)
+    of arrivals minus departures; the starting stock is not in the data, so
+    the figure is the change since the first day with movements.
+    """
+    daily = location_net_flow_daily(rentals)
+    to_date = Window.partitionBy("location_id").orderBy("flow_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "location_id",
+        "flow_date",
+        "net_change",
+        F.sum("net_change").over(to_date).cast("long").alias("stock_change_to_date"),
+    )
+
+
+def vehicle_idle_gaps(rentals: DataFrame) -> DataFrame:
+    """For each current rental of a vehicle, the idle hours since the vehicle's
+    previous rental (by start, then rental_id) was returned.
+
+    Negative values mean the previous rental was still out (a double booking).
+    The previous rental is found per (vehicle, UTC day) with a day-level carry.
+    """
+    cur = current_rentals(rentals, ["vehicle_id", START, END]).where(
+        F.col("vehicle_id").isNotNull() & F.col(START).isNotNull() & F.col(END).isNotNull()
+    )
+    with_prev = previous_row(cur, "vehicle_id", [START, "rental_id"], ["rental_id", END])
+    idle = (F.unix_micros(START) - F.unix_micros(f"previous_{END}")) / F.lit(float(MICROS_PER_HOUR))
+    return with_prev.select(
+        "vehicle_id", "rental_id", F.col("previous_rental_id"), idle.alias("idle_hours")
+    )

@@ -164,3 +164,25 @@ def validate_schema(landing: DataFrame) -> DataFrame:
         )
     base = counts.select(F.struct("__lines", *present).alias("counts"))
     return base.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def resent_lines(landing: DataFrame) -> DataFrame:
+    """Landed lines whose exact text arrived more than once, with the first
+    file that carried them and how many times they were sent again.
+
+    Lines are compared on their eight landed fields as text; the grouping
+    folds copies on the map side, so a line sent many times is one row early.
+    """
+    first = F.min_by(F.struct("source_file", "line_number"), F.struct("ingested_at", "source_file", "line_number"))
+    grouped = landing.groupBy(*LANDING_FIELDS).agg(
+        first.alias("first"),
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("source_file").alias("files"),
+    )
+    return grouped.where(F.col("copies") > 1).select(
+        F.col("rental_id").alias("rental_id_text"),
+        F.col("first.source_file").alias("first_source_file"),
+        F.col("first.line_number").alias("first_line_number"),
+        (F.col("copies") - 1).alias("times_resent"),
+        "files",
+    )
