@@ -99,8 +99,8 @@ def quarantine_landing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.quarantine_landing_rows(tables.landing(spark, base_dir))
 
 
-def upsert_landing_into_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated rentals with the valid landed rows merged in, one row per rental."""
+def upsert_landing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated rentals with the valid landed rows merged in, one row per rental (no writes)."""
     batch = landing.ingest_landing_batch(tables.landing(spark, base_dir))
     return landing.upsert_rentals(_tx(spark, base_dir), batch)
 

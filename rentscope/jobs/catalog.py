@@ -47,7 +47,7 @@ JOBS = {
     "validate_schema": analytics.validate_schema,
     "validate_timestamps": analytics.validate_timestamps,
     "quarantine_landing_rows": analytics.quarantine_landing_rows,
-    "upsert_landing_into_rentals": analytics.upsert_landing_into_rentals,
+    "upsert_landing_into_rentals": pipelines.upsert_landing_into_rentals,
     "revenue_rollup": analytics.revenue_rollup,
     "monthly_revenue_by_type_pivot": analytics.monthly_revenue_by_type_pivot,
     "rolling_7day_location_revenue": analytics.rolling_7day_location_revenue,

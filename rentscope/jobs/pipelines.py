@@ -14,7 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.operators import versions
 from rentscope.plans import incremental, landing_ingest, workflow
+from rentscope.plans import tables as table_ops
 from rentscope.session import work_dir
 from rentscope.sources import tables
 from rentscope.streaming import jobs as streams
@@ -26,7 +28,7 @@ LANDING_FILE = "rental_landing*.parquet"
 
 
 # Layout version of the state these jobs keep; a new layout starts from fresh folders.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def _folder(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -82,6 +84,20 @@ def ingest_landing_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing_ingest.read_curated(spark, state)
 
 
+def upsert_landing_into_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid landed rows merged in place into the curated rentals table.
+
+    The curated table starts as the current rows of the rental table; the landed batch is
+    validated, its rejects quarantined, and its valid rows merged so that each
+    rental keeps its latest version. Rerunning the same batch is a no-op.
+    """
+    root = _folder(spark, "upsert_landing_into_rentals", base_dir)
+    curated = f"{root}/curated"
+    if not table_ops.is_complete(spark, curated):
+        table_ops.replace_table(spark, versions.current_rentals(tables.rentals(spark, base_dir)), curated)
+    return landing_ingest.merge_landing_into_rentals(spark, tables.landing(spark, base_dir), curated, f"{root}/quarantine")
+
+
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming daily counts and revenue with a 30-day lateness rule."""
     root = _folder(spark, "stream_daily_revenue", base_dir)

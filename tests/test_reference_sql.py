@@ -11,7 +11,11 @@ NAMES = available()
 
 # Jobs that write are compared through their pure counterparts; their
 # write, rerun and resume behaviour is covered in test_pipelines.
-PURE = {**JOBS, "ingest_landing_batch": analytics.ingest_landing_rows}
+PURE = {
+    **JOBS,
+    "ingest_landing_batch": analytics.ingest_landing_rows,
+    "upsert_landing_into_rentals": analytics.upsert_landing_rows,
+}
 
 
 @pytest.mark.parametrize("name", NAMES)
