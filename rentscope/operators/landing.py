@@ -28,9 +28,6 @@ TARGET_TYPES = {
     **{f: "double" for f in AMOUNT_FIELDS},
 }
 
-FILE_COLUMNS = ["ingested_at", "source_file", "line_number"]
-
-
 def _clean(field: str) -> str:
     return f"__clean_{field}"
 

@@ -30,8 +30,6 @@ def _norm_value(v):
             return None
         return v
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
@@ -41,10 +39,7 @@ def _norm_value(v):
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
-    return out
+    return [tuple(_norm_value(x) for x in rec) for rec in df.itertuples(index=False, name=None)]
 
 
 def _sort_value(x):
@@ -67,12 +62,10 @@ def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, datetime.date) and isinstance(b, datetime.date):
-        da = a if not isinstance(a, datetime.datetime) else a
-        db = b if not isinstance(b, datetime.datetime) else b
-        if isinstance(da, datetime.datetime) != isinstance(db, datetime.datetime):
-            dt = da if isinstance(da, datetime.datetime) else db
-            d = db if dt is da else da
-            return dt.time() == datetime.time(0) and dt.date() == d
+        # DuckDB dates arrive as midnight timestamps, Spark's as dates.
+        if isinstance(a, datetime.datetime) != isinstance(b, datetime.datetime):
+            stamp, day = (a, b) if isinstance(a, datetime.datetime) else (b, a)
+            return stamp.time() == datetime.time(0) and stamp.date() == day
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if hasattr(a, "to_pydatetime"):
