@@ -40,6 +40,24 @@ def utc_month_str(ts: str | Column) -> Column:
     return F.substring(utc_date_str(ts), 1, 7)
 
 
+def utc_month_number(ts: str | Column) -> Column:
+    """Months since 1970-01 of the UTC calendar month of `ts` (int)."""
+    d = utc_date(ts)
+    return ((F.year(d) - F.lit(1970)) * F.lit(12) + F.month(d) - F.lit(1)).cast("int")
+
+
+def day_text(day_number: str | Column) -> Column:
+    """yyyy-MM-dd text of a day given as days since the epoch."""
+    return F.date_from_unix_date(_col(day_number)).cast("string")
+
+
+def month_text(month_number: str | Column) -> Column:
+    """yyyy-MM text of a month given as months since 1970-01."""
+    m = _col(month_number)
+    text = F.format_string("%04d-%02d", (F.floor(m / F.lit(12)) + F.lit(1970)).cast("int"), (F.pmod(m, F.lit(12)) + F.lit(1)).cast("int"))
+    return F.when(m.isNotNull(), text)
+
+
 def utc_hour_of_day(ts: str | Column) -> Column:
     """Hour 0-23 of a timestamp on the UTC clock."""
     micros = F.unix_micros(_col(ts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.time import exact_duration_hours, utc_date_str, utc_month_str
+from rentscope.functions.time import day_text, exact_duration_hours, month_text, utc_day_number, utc_month_number
 from rentscope.operators.versions import current_rentals, vehicle_types
 
 START, END, AMOUNT = "rental_start_time", "rental_end_time", "total_amount"
@@ -44,8 +44,10 @@ def approx_amount_quantiles(rentals: DataFrame, accuracy: int = 1000) -> DataFra
 def approx_distinct_users_by_day(rentals: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct renters per UTC start day."""
     base = rentals.where(F.col(START).isNotNull())
-    return base.groupBy(utc_date_str(START).alias("rental_date")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users_estimate")
+    return (
+        base.groupBy(utc_day_number(START).alias("day"))
+        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users_estimate"))
+        .select(day_text("day").alias("rental_date"), "distinct_users_estimate")
     )
 
 
@@ -73,18 +75,20 @@ def sampled_revenue_estimate(rentals: DataFrame, fraction: float = 0.01, seed: i
     """
     sample = rentals.where(F.col(START).isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
     f = float(fraction)
-    agg = sample.groupBy(utc_month_str(START).alias("rental_month")).agg(
+    agg = sample.groupBy(utc_month_number(START).alias("month")).agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum(AMOUNT), F.lit(0.0)) / F.lit(f)).alias("estimated_revenue"),
         (F.sqrt(F.lit(1.0 - f) * F.coalesce(F.sum(F.col(AMOUNT) * F.col(AMOUNT)), F.lit(0.0))) / F.lit(f)).alias(
             "standard_error"
         ),
     )
-    return agg.withColumns(
-        {
-            "lower_95": F.col("estimated_revenue") - F.lit(1.96) * F.col("standard_error"),
-            "upper_95": F.col("estimated_revenue") + F.lit(1.96) * F.col("standard_error"),
-        }
+    return agg.select(
+        month_text("month").alias("rental_month"),
+        "sampled_rows",
+        "estimated_revenue",
+        "standard_error",
+        (F.col("estimated_revenue") - F.lit(1.96) * F.col("standard_error")).alias("lower_95"),
+        (F.col("estimated_revenue") + F.lit(1.96) * F.col("standard_error")).alias("upper_95"),
     )
 
 

@@ -16,7 +16,6 @@ from rentscope.functions.time import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     exact_duration_hours,
-    utc_date_str,
     utc_day_number,
 )
 from rentscope.operators.sequences import previous_row
@@ -234,20 +233,26 @@ def location_net_flow_daily(rentals: DataFrame) -> DataFrame:
     cur = current_rentals(rentals, ["pickup_location", "dropoff_location", START, END])
     dep = cur.where(F.col("pickup_location").isNotNull() & F.col(START).isNotNull()).select(
         F.col("pickup_location").alias("location_id"),
-        utc_date_str(START).alias("flow_date"),
+        utc_day_number(START).alias("day"),
         F.lit(1).alias("departures"),
         F.lit(0).alias("arrivals"),
     )
     arr = cur.where(F.col("dropoff_location").isNotNull() & F.col(END).isNotNull()).select(
         F.col("dropoff_location").alias("location_id"),
-        utc_date_str(END).alias("flow_date"),
+        utc_day_number(END).alias("day"),
         F.lit(0).alias("departures"),
         F.lit(1).alias("arrivals"),
     )
-    agg = dep.unionByName(arr).groupBy("location_id", "flow_date").agg(
+    agg = dep.unionByName(arr).groupBy("location_id", "day").agg(
         F.sum("departures").cast("long").alias("departures"), F.sum("arrivals").cast("long").alias("arrivals")
     )
-    return agg.withColumn("net_change", F.col("arrivals") - F.col("departures"))
+    return agg.select(
+        "location_id",
+        _day_text().alias("flow_date"),
+        "departures",
+        "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("net_change"),
+    )
 
 
 def location_stock_change(rentals: DataFrame) -> DataFrame:

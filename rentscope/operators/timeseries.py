@@ -13,7 +13,8 @@ from rentscope.functions.time import (
     utc_day_number,
     utc_hour_of_day,
     utc_iso_weekday,
-    utc_month_str,
+    month_text,
+    utc_month_number,
 )
 from rentscope.operators.versions import current_rentals, vehicle_types
 
@@ -41,13 +42,15 @@ def _band(value: Column, bands: list[tuple[str, float]], below: str, missing: st
 
 def revenue_rollup(rentals: DataFrame) -> DataFrame:
     """Revenue and transactions per (location, UTC month), per location, and overall."""
-    base = rentals.where(F.col(START).isNotNull()).withColumn("rental_month", utc_month_str(START))
-    agg = base.rollup("pickup_location", "rental_month").agg(
-        (F.grouping("pickup_location") + F.grouping("rental_month")).cast("int").alias("grouping_level"),
+    base = rentals.where(F.col(START).isNotNull()).withColumn("month", utc_month_number(START))
+    agg = base.rollup("pickup_location", "month").agg(
+        (F.grouping("pickup_location") + F.grouping("month")).cast("int").alias("grouping_level"),
         F.sum(AMOUNT).alias("total_revenue"),
         F.count("rental_id").alias("total_transactions"),
     )
-    return agg.select("pickup_location", "rental_month", "grouping_level", "total_revenue", "total_transactions")
+    return agg.select(
+        "pickup_location", month_text("month").alias("rental_month"), "grouping_level", "total_revenue", "total_transactions"
+    )
 
 
 def monthly_revenue_by_type_pivot(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -58,16 +61,17 @@ def monthly_revenue_by_type_pivot(rentals: DataFrame, vehicles: DataFrame) -> Da
     """
     per_vehicle = (
         rentals.where(F.col(START).isNotNull())
-        .groupBy(utc_month_str(START).alias("rental_month"), "vehicle_id")
+        .groupBy(utc_month_number(START).alias("month"), "vehicle_id")
         .agg(F.sum(AMOUNT).alias("revenue"))
     )
     typed = per_vehicle.join(vehicle_types(vehicles), "vehicle_id", "left")
     bucket = F.when(F.col("vehicle_type").isin(PIVOT_TYPES), F.col("vehicle_type")).otherwise(F.lit("other"))
-    pivoted = typed.withColumn("bucket", bucket).groupBy("rental_month").pivot("bucket", PIVOT_TYPES + ["other"]).agg(
+    pivoted = typed.withColumn("bucket", bucket).groupBy("month").pivot("bucket", PIVOT_TYPES + ["other"]).agg(
         F.sum("revenue")
     )
     return pivoted.select(
-        "rental_month", *[F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in PIVOT_TYPES + ["other"]]
+        month_text("month").alias("rental_month"),
+        *[F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in PIVOT_TYPES + ["other"]],
     )
 
 

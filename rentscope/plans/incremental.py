@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from rentscope.operators.kpis import rental_date
+from rentscope.functions.time import day_text
+from rentscope.operators.kpis import rental_day
 from rentscope.plans.tables import path_exists
 from rentscope.session import cut_lineage
 
@@ -57,12 +58,13 @@ def _apply_batch(spark: SparkSession, rentals: DataFrame, state_dir: str, batch:
         rows = rows.where(F.col("ingested_at") > F.lit(lower))
     delta = (
         rows.where(F.col("rental_start_time").isNotNull())
-        .groupBy(rental_date().alias("rental_date"))
+        .groupBy(rental_day().alias("day"))
         .agg(
             F.count("rental_id").alias("d_n"),
             F.sum("total_amount").alias("d_sum"),
             F.count("total_amount").alias("d_amt_n"),
         )
+        .select(day_text("day").alias("rental_date"), "d_n", "d_sum", "d_amt_n")
     )
     daily_path = f"{state_dir}/daily"
     delta = cut_lineage(delta)
