@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rentscope.functions.time import utc_date_str
+from rentscope.functions.time import day_text, utc_day_number
 from rentscope.operators.landing import ingest_landing_batch, quarantine_landing_rows
 from rentscope.operators.versions import VERSION_ORDER, latest_by_key
 from rentscope.plans.tables import path_exists
@@ -56,21 +56,23 @@ def daily_revenue_stream(rentals: DataFrame, lateness_days: int = 30) -> DataFra
     """Running per-day counts and revenue of rows accepted by the lateness rule.
 
     A row is accepted when it has a start and was exported at most
-    `lateness_days` after it. The watermark (one day more than the rule) only
-    bounds the state kept for old days; the rule alone decides acceptance.
+    `lateness_days` after it; the rule is a per-row filter, so acceptance does
+    not depend on how the stream is split into batches. No watermark is used:
+    an event-time watermark could drop a row the rule accepts whenever some
+    earlier row started after its own export. The state this keeps is one
+    count-and-sum row per calendar day, so it stays small without eviction.
     """
     lateness = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     accepted = rentals.where(
         F.col("rental_start_time").isNotNull() & (F.col("ingested_at") <= F.col("rental_start_time") + lateness)
     )
     return (
-        accepted.withWatermark("rental_start_time", f"{int(lateness_days) + 1} days")
-        .groupBy(F.window("rental_start_time", "1 day").alias("day"))
+        accepted.groupBy(utc_day_number("rental_start_time").alias("day"))
         .agg(
             F.count("rental_id").alias("total_transactions"),
             F.sum("total_amount").alias("total_revenue"),
         )
-        .select(utc_date_str(F.col("day.start")).alias("rental_date"), "total_transactions", "total_revenue")
+        .select(day_text("day").alias("rental_date"), "total_transactions", "total_revenue")
     )
 
 
