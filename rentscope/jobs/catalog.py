@@ -36,6 +36,11 @@ JOBS = {
     "join_daily_metrics": core.join_daily_metrics,
     "join_user_day_metrics": core.join_user_day_metrics,
     "location_kpis_named": core.location_kpis_named,
+    "parquet_scan": core.parquet_scan,
+    "normalize_timestamps": core.normalize_timestamps,
+    "with_rental_date": core.with_rental_date,
+    "with_duration_seconds": core.with_duration_seconds,
+    "with_duration_hours": core.with_duration_hours,
     "current_rentals": analytics.current_rentals,
     "exact_duplicate_rows": analytics.exact_duplicate_rows,
     "latest_user_profile": analytics.latest_user_profile,
@@ -87,6 +92,7 @@ JOBS = {
     "daily_demand_forecast": analytics.daily_demand_forecast,
     "kpi_workflow": pipelines.kpi_workflow,
     "kpi_csv_export": pipelines.kpi_csv_export,
+    "kpi_csv_export_headerless": pipelines.kpi_csv_export_headerless,
     "partitioned_daily_kpis_write": pipelines.partitioned_daily_kpis_write,
     "load_datasets": pipelines.load_datasets,
     "incremental_daily_kpis": pipelines.incremental_daily_kpis,

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentscope.functions import time as time_functions
 from rentscope.operators import kpis, rankings
 from rentscope.sources import tables
 
@@ -154,3 +155,31 @@ def join_user_day_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def location_kpis_named(spark: SparkSession, base_dir: str) -> DataFrame:
     """Location KPIs with branch name, city and region."""
     return kpis.location_kpis_named(tables.rentals(spark, base_dir), tables.locations(spark, base_dir))
+
+
+# Row-level building blocks, each over the whole rental table.
+
+
+def parquet_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rental table read from Parquet with its declared schema."""
+    return tables.rentals(spark, base_dir)
+
+
+def normalize_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rental rows with start and end cast to timestamps (unparseable values become NULL)."""
+    return time_functions.normalize_timestamps(tables.rentals(spark, base_dir))
+
+
+def with_rental_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rental rows with their UTC start day as yyyy-MM-dd."""
+    return kpis.with_rental_date(tables.rentals(spark, base_dir))
+
+
+def with_duration_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rental rows with end minus start in whole seconds."""
+    return kpis.with_duration_seconds(tables.rentals(spark, base_dir))
+
+
+def with_duration_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rental rows with the whole-second duration in hours."""
+    return kpis.with_duration_hours(tables.rentals(spark, base_dir))

@@ -47,6 +47,11 @@ def kpi_csv_export(spark: SparkSession, base_dir: str, header: bool = True) -> D
     return workflow.export_location_kpis_csv(spark, tables.rentals(spark, base_dir), out, header=header)
 
 
+def kpi_csv_export_headerless(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location KPIs written as CSV without a header line and read back."""
+    return kpi_csv_export(spark, base_dir, header=False)
+
+
 def partitioned_daily_kpis_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily KPIs written partitioned by day (only touched days replaced) and read back."""
     out = f"{_folder(spark, 'partitioned_daily_kpis_write', base_dir)}/daily_kpis"
