@@ -17,6 +17,7 @@ from rentscope.operators.landing import ingest_landing_batch, quarantine_landing
 from rentscope.operators.versions import VERSION_ORDER
 from rentscope.plans.tables import merge_by_keys, merge_latest, path_exists
 from rentscope.sources.schemas import RENTAL_COLUMNS
+from rentscope.sources.sinks import ensure_replaceable
 
 CURATED_COLUMNS = [
     "rental_id",
@@ -55,6 +56,7 @@ def run_landing_ingest(spark: SparkSession, landed: DataFrame, state_dir: str) -
         return -1
     tag = F.lit(batch).cast("long").alias("batch")
     for name, rows in (("curated", ingest_landing_batch(fresh)), ("quarantine", quarantine_landing_rows(fresh))):
+        ensure_replaceable(spark, f"{state_dir}/{name}")
         rows.select("*", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "batch"
         ).parquet(f"{state_dir}/{name}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentscope.operators.versions import latest_by_key
+from rentscope.sources.sinks import ensure_replaceable
 
 SUCCESS = "_SUCCESS"
 
@@ -49,6 +50,7 @@ def finish_pending_replace(spark: SparkSession, path: str, schema: StructType) -
     """Complete a replacement interrupted after its staging copy was committed."""
     staging = _staging(path)
     if is_complete(spark, staging) and not is_complete(spark, path):
+        ensure_replaceable(spark, path)
         spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(path)
 
 
@@ -59,6 +61,8 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     folder before the target is touched.
     """
     staging = _staging(path)
+    ensure_replaceable(spark, staging)
+    ensure_replaceable(spark, path)
     df.write.mode("overwrite").parquet(staging)
     spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
 

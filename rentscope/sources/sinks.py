@@ -13,6 +13,26 @@ from pyspark.sql.types import StructType
 from rentscope.sources.tables import check_format, read_path
 
 
+def _is_table_entry(name: str) -> bool:
+    # Files and folders Spark itself writes into a table folder: data parts,
+    # markers and logs (leading "_" or "."), and partition folders (key=value).
+    return name.startswith(("part-", "_", ".")) or "=" in name
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that holds anything but a Spark-written table."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return
+    if fs.isFile(hpath):
+        raise ValueError(f"refusing to replace {path}: it is a file, not a table folder")
+    foreign = [st.getPath().getName() for st in fs.listStatus(hpath) if not _is_table_entry(st.getPath().getName())]
+    if foreign:
+        raise ValueError(f"refusing to replace {path}: it holds files not written as a table ({foreign[:3]})")
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -28,6 +48,7 @@ def write_table(
     partition would then be written by one task.
     """
     check_format(fmt)
+    ensure_replaceable(df.sparkSession, path)
     if partition_by and one_file_per_partition:
         df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")

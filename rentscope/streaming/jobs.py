@@ -21,6 +21,7 @@ from rentscope.operators.landing import ingest_landing_batch, quarantine_landing
 from rentscope.operators.versions import VERSION_ORDER, latest_by_key
 from rentscope.plans.tables import path_exists
 from rentscope.session import cut_lineage
+from rentscope.sources.sinks import ensure_replaceable
 from rentscope.sources.schemas import RENTAL_COLUMNS, RENTAL_LANDING, RENTAL_TRANSACTIONS
 
 DAILY_SCHEMA = "rental_date string, total_transactions bigint, total_revenue double"
@@ -81,6 +82,7 @@ def run_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint:
 
     def upsert_days(batch: DataFrame, batch_id: int) -> None:
         # The batch holds one row per updated day: one file per day partition.
+        ensure_replaceable(batch.sparkSession, target)
         batch.repartition("rental_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
             target
         )
@@ -130,6 +132,7 @@ def merge_current_rentals(spark: SparkSession, batch: DataFrame, target: str, id
             "bucket", _bucket(ids_per_bucket)
         )
     best = cut_lineage(best)
+    ensure_replaceable(spark, target)
     best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
 
 
@@ -205,6 +208,7 @@ def run_user_sessions(spark: SparkSession, source: str, target: str, checkpoint:
     """Maintain the session table; each batch rewrites it from the session state."""
 
     def replace(batch: DataFrame, batch_id: int) -> None:
+        ensure_replaceable(batch.sparkSession, target)
         batch.write.mode("overwrite").parquet(target)
 
     stream = user_sessions(read_stream(spark, source, RENTAL_TRANSACTIONS, max_files_per_trigger, file_glob))

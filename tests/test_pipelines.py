@@ -232,3 +232,16 @@ def test_csv_inputs_give_the_same_kpis(spark, odd_dir, scratch):
     from_parquet = kpis.location_kpis(tables.rentals(spark, odd_dir))
     assert_same(from_csv, from_parquet.toPandas(), rel=1e-9)
     assert loaded["users"].count() == tables.users(spark, odd_dir).count()
+
+
+def test_refuses_to_replace_a_folder_it_did_not_write(spark, scratch):
+    path = f"{scratch}/notes"
+    os.makedirs(path)
+    with open(f"{path}/readme.txt", "w") as fh:
+        fh.write("kept")
+    with pytest.raises(ValueError):
+        sinks.write_table(spark.range(3), path)
+    assert os.path.exists(f"{path}/readme.txt")
+    sinks.write_table(spark.range(3), f"{scratch}/table")
+    sinks.write_table(spark.range(4), f"{scratch}/table")
+    assert spark.read.parquet(f"{scratch}/table").count() == 4
