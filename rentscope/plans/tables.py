@@ -10,7 +10,6 @@ as one whole version, never as a mix or an appended duplicate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentscope.operators.versions import latest_by_key
@@ -98,12 +97,6 @@ def merge_by_keys(spark: SparkSession, path: str, updates: DataFrame, keys: list
     return spark.read.schema(schema).parquet(path)
 
 
-def count_rows(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> int:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(path) if fmt == "parquet" else reader.option("header", True).csv(path)
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
 def write_user_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
     """Merge a user history (see `versions.user_history_scd2`) into the table at
     `path` by (user_id, valid_from): changed intervals are replaced, new ones

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import kpis
-from rentscope.plans.tables import count_rows
 from rentscope.sources import sinks, tables
 from rentscope.sources.schemas import DAILY_KPIS, LOCATION_KPIS
 
@@ -72,9 +71,17 @@ def run_kpi_workflow(spark: SparkSession, input_dir: str, output_dir: str, fmt:
     table_paths = publish_kpi_tables(spark, inputs["rental_transactions"], output_dir)
     sinks.register_tables(spark, table_paths)
     result_paths = answer_top_k(spark, output_dir, k)
-    counts = [(name, count_rows(spark, path)) for name, path in table_paths.items()]
-    counts += [(name, count_rows(spark, path, fmt="csv")) for name, path in result_paths.items()]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    # Count all six outputs in one job; the (tiny) result is materialized so the
+    # returned rows do not depend on the output folders staying in place.
+    parts = [spark.read.parquet(p).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n, p in table_paths.items()]
+    parts += [
+        spark.read.option("header", True).csv(p).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for n, p in result_paths.items()
+    ]
+    counted = parts[0]
+    for part in parts[1:]:
+        counted = counted.unionByName(part)
+    return spark.createDataFrame([tuple(r) for r in counted.collect()], "table_name string, row_count bigint")
 
 
 def export_location_kpis_csv(spark: SparkSession, rentals: DataFrame, path: str, header: bool = True, fmt: str = "csv") -> DataFrame:
