@@ -94,46 +94,57 @@ def cumulative_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per pickup location (NULL location included)."""
     return kpis.revenue_by_location(tables.rentals(spark, base_dir))
 
 
 def transactions_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-NULL rental ids per pickup location."""
     return kpis.transactions_by_location(tables.rentals(spark, base_dir))
 
 
 def amount_stats_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, largest and smallest amount per pickup location."""
     return kpis.amount_stats_by_location(tables.rentals(spark, base_dir))
 
 
 def unique_vehicles_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct vehicles per pickup location."""
     return kpis.unique_vehicles_by_location(tables.rentals(spark, base_dir))
 
 
 def duration_revenue_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and whole-second rental hours per pickup location."""
     return kpis.duration_revenue_by_location(tables.rentals(spark, base_dir))
 
 
 def transactions_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-NULL rental ids per UTC start day (NULL day included)."""
     return kpis.transactions_by_day(tables.rentals(spark, base_dir))
 
 
 def revenue_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per UTC start day (NULL day included)."""
     return kpis.revenue_by_day(tables.rentals(spark, base_dir))
 
 
 def global_amount_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Largest and smallest amount over the whole rental table."""
     return kpis.global_amount_extremes(tables.rentals(spark, base_dir))
 
 
 def transactions_by_user_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-NULL rental ids per user and UTC start day."""
     return kpis.transactions_by_user_day(tables.rentals(spark, base_dir))
 
 
 def amount_stats_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Largest, smallest and mean amount per user."""
     return kpis.amount_stats_by_user(tables.rentals(spark, base_dir))
 
 
 def max_revenue_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily table collapsed to one revenue per day."""
     return kpis.max_revenue_by_day(kpis.daily_kpis(tables.rentals(spark, base_dir)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.text import normalize_label
-from rentscope.functions.time import MICROS_PER_HOUR, utc_date
+from rentscope.functions.time import MICROS_PER_HOUR, month_text, utc_date, utc_month_number
 from rentscope.operators import sequences
 from rentscope.operators.rankings import top_k_per_group
 from rentscope.operators.versions import current_rentals, latest_user_profile, vehicle_types
@@ -80,17 +80,12 @@ def user_trip_sessions(rentals: DataFrame, gap_hours: int = TRIP_GAP_HOURS) -> D
     ).drop("trip_number")
 
 
-def _month_index(ts: str):
-    d = utc_date(ts)
-    return F.year(d) * 12 + F.month(d) - 1
-
-
 def monthly_cohort_retention(rentals: DataFrame) -> DataFrame:
     """Per first-rental month: how many of its users rent in each later month."""
     cur = current_rentals(rentals, ["user_id", "rental_start_time"]).where(
         F.col("user_id").isNotNull() & F.col("rental_start_time").isNotNull()
     )
-    user_months = cur.groupBy("user_id", _month_index("rental_start_time").alias("month")).agg(
+    user_months = cur.groupBy("user_id", utc_month_number("rental_start_time").alias("month")).agg(
         F.count(F.lit(1)).alias("n")
     )
     per_user = Window.partitionBy("user_id")
@@ -100,9 +95,8 @@ def monthly_cohort_retention(rentals: DataFrame) -> DataFrame:
     )
     per_cohort = Window.partitionBy("cohort")
     size = F.max(F.when(F.col("months_after") == 0, F.col("active_users"))).over(per_cohort)
-    cohort_month = F.format_string("%04d-%02d", (F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"))
     return counts.select(
-        cohort_month.alias("cohort_month"),
+        month_text("cohort").alias("cohort_month"),
         F.col("months_after").cast("int"),
         "active_users",
         size.alias("cohort_size"),
