@@ -1,0 +1 @@
+"""Column expressions: UTC calendar keys, durations, landed-text conversion."""

@@ -1,0 +1 @@
+"""Declared schemas, format-checked readers and writers, SQL registration."""
