@@ -245,3 +245,19 @@ def test_refuses_to_replace_a_folder_it_did_not_write(spark, scratch):
     sinks.write_table(spark.range(3), f"{scratch}/table")
     sinks.write_table(spark.range(4), f"{scratch}/table")
     assert spark.read.parquet(f"{scratch}/table").count() == 4
+
+
+def test_unparseable_csv_times_become_null(spark, scratch):
+    # Made-up CSV rows: the second has a junk end time.
+    path = tables.table_path(scratch, "rental_transactions", "csv")
+    os.makedirs(path)
+    with open(f"{path}/part-00000.csv", "w") as fh:
+        fh.write(
+            "rental_id,user_id,vehicle_id,rental_start_time,rental_end_time,pickup_location,dropoff_location,total_amount,ingested_at\n"
+            "1,1,1,2025-01-01 10:00:00,2025-01-01 12:00:00,7,7,10.0,2025-01-02 00:00:00\n"
+            "2,1,1,2025-01-01 10:00:00,not-a-time,7,7,5.0,2025-01-02 00:00:00\n"
+        )
+    rows = kpis.location_kpis(tables.read_table(spark, scratch, "rental_transactions", "csv")).collect()
+    assert [(r.pickup_location, r.total_transactions, r.total_revenue, r.total_rental_duration_by_location) for r in rows] == [
+        (7, 2, 15.0, 2.0)
+    ]
