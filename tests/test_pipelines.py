@@ -261,3 +261,31 @@ def test_unparseable_csv_times_become_null(spark, scratch):
     assert [(r.pickup_location, r.total_transactions, r.total_revenue, r.total_rental_duration_by_location) for r in rows] == [
         (7, 2, 15.0, 2.0)
     ]
+
+
+def test_late_pickup_bridges_two_sessions(spark, scratch):
+    # Made-up pickups of one user: 0 h and 80 h land first (two sessions),
+    # then a late row at 40 h arrives in a later file and joins them.
+    import datetime as dt
+
+    base = dt.datetime(2025, 3, 1)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+
+    def land(i, hours):
+        rows = [(10 + i, 5, 1, base + dt.timedelta(hours=h), None, 1, None, None, base + dt.timedelta(days=10 + i)) for h in hours]
+        part = f"{scratch}/parts-{i}"
+        spark.createDataFrame(rows, RENTAL_TRANSACTIONS).coalesce(1).write.mode("overwrite").parquet(part)
+        (name,) = [n for n in os.listdir(part) if n.endswith(".parquet")]
+        os.replace(f"{part}/{name}", f"{source}/chunk-{i}.parquet")
+
+    target, ck = f"{scratch}/sessions", f"{scratch}/ck"
+    land(1, [0, 80])
+    streams.run_user_sessions(spark, source, target, ck)
+    assert spark.read.schema(streams.SESSION_SCHEMA).parquet(target).count() == 2
+    land(2, [40])
+    streams.run_user_sessions(spark, source, target, ck)
+    rows = spark.read.schema(streams.SESSION_SCHEMA).parquet(target).collect()
+    assert [(r.session_start, r.session_end, r.pickups) for r in rows] == [
+        (base, base + dt.timedelta(hours=128), 3)
+    ]
