@@ -60,10 +60,15 @@ def run_landing_ingest(spark: SparkSession, landed: DataFrame, state_dir: str) -
         rows.select("*", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "batch"
         ).parquet(f"{state_dir}/{name}")
-    new_files.select("source_file", tag).write.mode("append").parquet(f"{state_dir}/processed_files")
+    record_processed(new_files.select("source_file", tag), state_dir)
     return batch
 
 
+def record_processed(files: DataFrame, state_dir: str) -> None:
+    """Commit a batch: record its files as processed (the last step of a run)."""
+    files.write.mode("append").parquet(f"{state_dir}/processed_files")
+
+
 def _committed(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     processed = _processed(spark, state_dir)
     table = spark.read.parquet(f"{state_dir}/{name}")

@@ -289,3 +289,32 @@ def test_late_pickup_bridges_two_sessions(spark, scratch):
     assert [(r.session_start, r.session_end, r.pickups) for r in rows] == [
         (base, base + dt.timedelta(hours=128), 3)
     ]
+
+
+def test_landing_ingest_stop_before_commit_loads_nothing_twice(spark, odd_dir, scratch, monkeypatch):
+    landed = tables.landing(spark, odd_dir)
+    state = f"{scratch}/ingest"
+
+    def stop(files, state_dir):
+        raise RuntimeError("stopped before the batch was recorded")
+
+    monkeypatch.setattr(landing_ingest, "record_processed", stop)
+    with pytest.raises(RuntimeError):
+        landing_ingest.run_landing_ingest(spark, landed, state)
+    monkeypatch.undo()
+    assert landing_ingest.run_landing_ingest(spark, landed, state) == 0
+    assert_same(landing_ingest.read_curated(spark, state), duck(odd_dir, reference_sql("ingest_landing_batch")))
+
+
+def test_streamed_older_version_never_replaces_newer(spark, scratch):
+    # Made-up versions of one rental: the newer export lands first.
+    import datetime as dt
+
+    base = dt.datetime(2025, 5, 1)
+    newer = [(1, 1, 1, base, base + dt.timedelta(hours=3), 1, 2, 30.0, base + dt.timedelta(days=2))]
+    older = [(1, 1, 1, base, None, 1, None, None, base + dt.timedelta(hours=1))]
+    target = f"{scratch}/current"
+    streams.merge_current_rentals(spark, spark.createDataFrame(newer, RENTAL_TRANSACTIONS), target)
+    streams.merge_current_rentals(spark, spark.createDataFrame(older, RENTAL_TRANSACTIONS), target)
+    rows = streams.read_current_rentals(spark, target).collect()
+    assert [(r.rental_id, r.total_amount) for r in rows] == [(1, 30.0)]
