@@ -10,12 +10,22 @@ leaves the same outputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import kpis
 from rentscope.sources import sinks, tables
-from rentscope.sources.schemas import DAILY_KPIS, LOCATION_KPIS
+from rentscope.sources.schemas import DAILY_KPIS, LOCATION_KPIS, USER_METRICS
+
+# Schemas of the published tables and of the stored answers.
+PUBLISHED_SCHEMAS = {"location_kpis": LOCATION_KPIS, "user_transaction_kpis": DAILY_KPIS, "user_metrics": USER_METRICS}
+ANSWER_SCHEMAS = {
+    "top_revenue_days": "rental_date string, total_revenue double",
+    "top_users_by_spend": USER_METRICS,
+    "top_locations_by_max_transaction": LOCATION_KPIS,
+}
 
 # The three workflow questions, as Spark SQL over the registered tables.
 TOP_K_QUERIES = {
@@ -43,21 +53,26 @@ def publish_kpi_tables(spark: SparkSession, rentals: DataFrame, output_dir: str)
         "user_transaction_kpis": kpis.daily_kpis(rentals),
         "user_metrics": kpis.user_metrics(rentals),
     }
-    paths = {}
-    for name, df in published.items():
-        path = f"{output_dir}/tables/{name}"
-        sinks.write_table(df, path)
-        paths[name] = path
+    paths = {name: f"{output_dir}/tables/{name}" for name in published}
+    _run_together([lambda n=n, df=df: sinks.write_table(df, paths[n]) for n, df in published.items()])
     return paths
 
 
+def _run_together(actions) -> None:
+    """Submit independent Spark actions from separate threads so their jobs
+    share the cluster instead of queueing; any failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
 def answer_top_k(spark: SparkSession, output_dir: str, k: int = 5) -> dict[str, str]:
     """Run the top-k questions over the registered tables and store each answer as CSV."""
-    paths = {}
-    for name, sql in TOP_K_QUERIES.items():
-        path = f"{output_dir}/results/{name}"
-        sinks.write_table(spark.sql(sql.format(k=int(k))).coalesce(1), path, fmt="csv", header=True)
-        paths[name] = path
+    paths = {name: f"{output_dir}/results/{name}" for name in TOP_K_QUERIES}
+    answers = {name: spark.sql(sql.format(k=int(k))).coalesce(1) for name, sql in TOP_K_QUERIES.items()}
+    _run_together(
+        [lambda n=n: sinks.write_table(answers[n], paths[n], fmt="csv", header=True) for n in TOP_K_QUERIES]
+    )
     return paths
 
 
@@ -69,13 +84,19 @@ def run_kpi_workflow(spark: SparkSession, input_dir: str, output_dir: str, fmt:
     """
     inputs = tables.load_datasets(spark, input_dir, fmt)
     table_paths = publish_kpi_tables(spark, inputs["rental_transactions"], output_dir)
-    sinks.register_tables(spark, table_paths)
+    sinks.register_tables(spark, table_paths, PUBLISHED_SCHEMAS)
     result_paths = answer_top_k(spark, output_dir, k)
     # Count all six outputs in one job; the (tiny) result is materialized so the
     # returned rows do not depend on the output folders staying in place.
-    parts = [spark.read.parquet(p).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n, p in table_paths.items()]
+    parts = [
+        spark.read.schema(PUBLISHED_SCHEMAS[n]).parquet(p).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for n, p in table_paths.items()
+    ]
     parts += [
-        spark.read.option("header", True).csv(p).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        spark.read.schema(ANSWER_SCHEMAS[n])
+        .option("header", True)
+        .csv(p)
+        .agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for n, p in result_paths.items()
     ]
     counted = parts[0]

@@ -65,11 +65,13 @@ def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     return read_path(spark, path, schema, fmt, header)
 
 
-def register_tables(spark: SparkSession, tables: dict[str, str]) -> None:
+def register_tables(spark: SparkSession, tables: dict[str, str], schemas: dict[str, StructType] | None = None) -> None:
     """Make written Parquet tables queryable by name in Spark SQL.
 
     Registration is a session-scoped view over the files, so it creates no
-    metastore state and is repeatable.
+    metastore state and is repeatable. Known schemas skip reading footers.
     """
+    schemas = schemas or {}
     for name, path in tables.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        reader = spark.read.schema(schemas[name]) if name in schemas else spark.read
+        reader.parquet(path).createOrReplaceTempView(name)
