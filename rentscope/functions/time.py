@@ -35,11 +35,6 @@ def utc_date_str(ts: str | Column) -> Column:
     return utc_date(ts).cast("string")
 
 
-def utc_month_str(ts: str | Column) -> Column:
-    """UTC calendar month of a timestamp as text yyyy-MM."""
-    return F.substring(utc_date_str(ts), 1, 7)
-
-
 def utc_month_number(ts: str | Column) -> Column:
     """Months since 1970-01 of the UTC calendar month of `ts` (int)."""
     d = utc_date(ts)
@@ -76,11 +71,6 @@ def truncate_to_utc_hour(ts: str | Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
-def day_start(day_number: str | Column) -> Column:
-    """Timestamp of 00:00 UTC of a day given as days since the epoch."""
-    return F.timestamp_micros(_col(day_number).cast("long") * F.lit(MICROS_PER_DAY))
-
-
 def whole_seconds(ts: str | Column) -> Column:
     """Epoch seconds of a timestamp, cut down to the whole second (long)."""
     return F.unix_seconds(_col(ts))
@@ -94,16 +84,6 @@ def duration_seconds(start: str | Column, end: str | Column) -> Column:
     return whole_seconds(end) - whole_seconds(start)
 
 
-def duration_hours(start: str | Column, end: str | Column) -> Column:
-    """`duration_seconds` expressed in (fractional) hours."""
-    return duration_seconds(start, end) / F.lit(3600.0)
-
-
-def exact_duration_seconds(start: str | Column, end: str | Column) -> Column:
-    """End minus start in seconds at microsecond precision (double)."""
-    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_SECOND))
-
-
 def exact_duration_hours(start: str | Column, end: str | Column) -> Column:
     """End minus start in hours at microsecond precision (double)."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_HOUR))

@@ -61,11 +61,6 @@ def field_fails(field: str) -> Column:
     return bad
 
 
-def nonconforming(field: str) -> Column:
-    """True when a field is non-NULL after cleaning yet does not convert."""
-    return F.col(_clean(field)).isNotNull() & F.col(_value(field)).isNull()
-
-
 def is_valid_line() -> Column:
     valid = F.lit(True)
     for field in LANDING_FIELDS:
@@ -101,11 +96,6 @@ def quarantine_landing_rows(landing: DataFrame) -> DataFrame:
     )
 
 
-def split_landing(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(curated rows, quarantined rows) of one landed batch."""
-    return ingest_landing_batch(landing), quarantine_landing_rows(landing)
-
-
 def upsert_rentals(curated: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """Merge converted landed rows into curated rentals: one current row per rental.
 
