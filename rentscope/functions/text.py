@@ -56,25 +56,22 @@ def parse_amount_text(cleaned: str | Column) -> Column:
 def parse_timestamp_text(cleaned: str | Column) -> Column:
     """Timestamp of a cleaned time field; NULL when NULL or not an accepted form.
 
-    Offsets are honoured, so the result is the instant the text names.
+    Offsets are honoured, so the result is the instant the text names. Once
+    the text matches the accepted form, the date and clock parts sit at fixed
+    positions and are read with substrings; only the optional fraction and
+    offset need a (short) regular expression.
     """
     c = _col(cleaned)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i)
+    def number(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
 
-    seconds = F.concat(part(6), F.coalesce(F.nullif(part(7), F.lit("")), F.lit(""))).cast("decimal(8,6)")
-    zone = part(8)
+    tail = F.substring(c, 20, 64)
+    fraction = F.regexp_extract(tail, r"^(\.[0-9]{1,6})", 1)
+    zone = F.regexp_extract(tail, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
+    seconds = F.concat(F.substring(c, 18, 2), fraction).try_cast("decimal(8,6)")
     zone_id = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
-    built = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        zone_id,
-    )
+    built = F.try_make_timestamp(number(1, 4), number(6, 2), number(9, 2), number(12, 2), number(15, 2), seconds, zone_id)
     return F.when(c.rlike(TIMESTAMP_PATTERN), built)
 
 
