@@ -27,7 +27,7 @@ from rentscope.functions.time import day_text
 from rentscope.operators.kpis import rental_day
 from rentscope.plans.tables import path_exists
 from rentscope.session import cut_lineage
-from rentscope.sources.sinks import ensure_replaceable
+from rentscope.sources.sinks import ensure_replaceable, spread_by_partition
 
 LOG_SCHEMA = StructType(
     [
@@ -98,7 +98,7 @@ def _apply_batch(spark: SparkSession, rentals: DataFrame, state_dir: str, batch:
     # The merged days read the partitions they replace: materialize first.
     merged = cut_lineage(merged)
     ensure_replaceable(spark, daily_path)
-    merged.repartition("rental_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
+    spread_by_partition(merged, ["rental_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
         daily_path
     )
 

@@ -33,6 +33,13 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
         raise ValueError(f"refusing to replace {path}: it holds files not written as a table ({foreign[:3]})")
 
 
+def spread_by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Route each partition value to one writer task, spreading values over as
+    many tasks as the cluster runs at once (a fixed count, so adaptive
+    execution does not fold a small table into a single writer)."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -50,7 +57,7 @@ def write_table(
     check_format(fmt)
     ensure_replaceable(df.sparkSession, path)
     if partition_by and one_file_per_partition:
-        df = df.repartition(*partition_by)
+        df = spread_by_partition(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

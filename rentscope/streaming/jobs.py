@@ -21,7 +21,7 @@ from rentscope.operators.landing import ingest_landing_batch, quarantine_landing
 from rentscope.operators.versions import VERSION_ORDER, latest_by_key
 from rentscope.plans.tables import path_exists
 from rentscope.session import cut_lineage
-from rentscope.sources.sinks import ensure_replaceable
+from rentscope.sources.sinks import ensure_replaceable, spread_by_partition
 from rentscope.sources.schemas import RENTAL_COLUMNS, RENTAL_LANDING, RENTAL_TRANSACTIONS
 
 DAILY_SCHEMA = "rental_date string, total_transactions bigint, total_revenue double"
@@ -83,7 +83,7 @@ def run_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint:
     def upsert_days(batch: DataFrame, batch_id: int) -> None:
         # The batch holds one row per updated day: one file per day partition.
         ensure_replaceable(batch.sparkSession, target)
-        batch.repartition("rental_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
+        spread_by_partition(batch, ["rental_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
             target
         )
 
