@@ -31,7 +31,7 @@ BROADCAST_NODES_MAX = 2_000_000
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_iterations: int = 200,
     steps_per_checkpoint: int = 4,
 ) -> DataFrame:
