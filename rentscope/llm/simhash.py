@@ -159,7 +159,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, se
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The documents without near-duplicates: of each component the one with the
-    smallest `doc_id` stays, with all its columns."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    smallest `doc_id` stays, once, with all its columns.
+
+    Documents with a NULL `doc_id` all stay: nothing tells them apart.
+    """
+    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, radius)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    unnamed = docs.where("doc_id IS NULL")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(unnamed)

@@ -276,7 +276,7 @@ def _test_contexts(texts: DataFrame, tree: Tree, min_share: float) -> Tree:
 SENT = "bucket int, row long, doc_id long, learn boolean, texts int, words binary, one binary, two binary, text binary, score double, base double, known long, length long"
 
 
-def score_texts(texts: DataFrame, tree: Tree, strength: float = 200.0) -> DataFrame:
+def score_texts(texts: DataFrame, tree: Tree, strength: float = 4000.0) -> DataFrame:
     """Third pass: `doc_id`, `learn`, `n_tokens`, `n_known`, `base_score` and `score`.
 
     `strength` is how many observations the next shorter context is worth.
