@@ -105,10 +105,11 @@ def _begins(data: np.ndarray) -> np.ndarray:
 
     These are a space or line end after a visible character, punctuation after a
     letter, and a visible character after a single line end. Of the characters of
-    several bytes only the Latin letters of two bytes are considered.
+    several bytes only the Latin letters of two bytes are considered, without U+0130,
+    which in lower case ends in a combining sign.
     """
     letter = ((data | 32) >= 97) & ((data | 32) <= 122)
-    letter[1:] |= ((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7) & (data[1:] >= 128)) | ((data[:-1] >= 0xC4) & (data[:-1] <= 0xC5))
+    letter[1:] |= ((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7) & (data[1:] >= 128)) | ((data[:-1] == 0xC4) & (data[1:] != 0xB0)) | (data[:-1] == 0xC5)
     visible = ((data > 32) & (data < 127)) | letter
     out = np.zeros(len(data), bool)
     out[1:] = visible[:-1] & ((data[1:] == 32) | (data[1:] == 10))

@@ -72,6 +72,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> Dat
     return doc_texts(docs).mapInArrow(run, "doc_id long, fingerprint long")
 
 
+def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits; as signed numbers they would be counted in the absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _tree(prints: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
     """Links that join everything within `radius` of one another, one fewer than
     the members of each group: a breadth-first walk over the members."""
@@ -80,7 +85,7 @@ def _tree(prints: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            near = np.bitwise_count(left ^ at) <= radius
+            near = distance(left, at) <= radius
             for other in left[near]:
                 yield int(at), int(other)
             queue.extend(left[near])
@@ -125,7 +130,7 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
         values = held.column("fingerprint").to_numpy()
         found = []
         pairs = bounds[:-1][np.diff(bounds) == 2]
-        near = np.bitwise_count(values[pairs] ^ values[pairs + 1]) <= radius
+        near = distance(values[pairs], values[pairs + 1]) <= radius
         found += zip(values[pairs][near].tolist(), values[pairs + 1][near].tolist())
         for at in np.flatnonzero(np.diff(bounds) > 2):
             found += _tree(values[bounds[at] : bounds[at + 1]], radius)
