@@ -31,6 +31,7 @@ def location_kpis_job(spark: SparkSession, input_dir: str, output_dir: str, fmt:
 
 def daily_and_user_kpis_job(spark: SparkSession, input_dir: str, output_dir: str, fmt: str) -> None:
     inputs = tables.load_datasets(spark, input_dir, fmt)
+    tables.check_readable(inputs)
     rentals = inputs["rental_transactions"]
     sinks.write_table(kpis.daily_kpis(rentals), f"{output_dir}/user_transaction_kpis")
     sinks.write_table(kpis.user_metrics(rentals), f"{output_dir}/user_metrics")

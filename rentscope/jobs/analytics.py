@@ -86,7 +86,7 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed text columns against the rental schema, with non-converting counts."""
-    return landing.validate_schema(tables.landing(spark, base_dir))
+    return landing.validate_schema(spark.read.parquet(tables.table_path(base_dir, "rental_landing")))
 
 
 def validate_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,9 +32,7 @@ JOBS = {
     "transactions_by_user_day": core.transactions_by_user_day,
     "amount_stats_by_user": core.amount_stats_by_user,
     "max_revenue_by_day": core.max_revenue_by_day,
-    "join_location_metrics": core.join_location_metrics,
     "join_daily_metrics": core.join_daily_metrics,
-    "join_user_day_metrics": core.join_user_day_metrics,
     "location_kpis_named": core.location_kpis_named,
     "parquet_scan": core.parquet_scan,
     "normalize_timestamps": core.normalize_timestamps,

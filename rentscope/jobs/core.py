@@ -148,21 +148,11 @@ def max_revenue_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.max_revenue_by_day(kpis.daily_kpis(tables.rentals(spark, base_dir)))
 
 
-def join_location_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Location table built by joining per-metric aggregates (cross-check form)."""
-    return kpis.join_location_metrics(tables.rentals(spark, base_dir))
-
-
 def join_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily table built by joining per-metric aggregates (cross-check form)."""
     return kpis.join_daily_metrics(tables.rentals(spark, base_dir))
 
 
-def join_user_day_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """User-day table built by joining per-metric aggregates (cross-check form)."""
-    return kpis.join_user_day_metrics(tables.rentals(spark, base_dir))
-
-
 def location_kpis_named(spark: SparkSession, base_dir: str) -> DataFrame:
     """Location KPIs with branch name, city and region."""
     return kpis.location_kpis_named(tables.rentals(spark, base_dir), tables.locations(spark, base_dir))

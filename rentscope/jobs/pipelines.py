@@ -16,19 +16,13 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import versions
 from rentscope.plans import incremental, landing_ingest, workflow
-from rentscope.plans import tables as table_ops
 from rentscope.session import work_dir
 from rentscope.sources import tables
 from rentscope.streaming import jobs as streams
 
 
-# File names of the streamed inputs inside an input folder.
-RENTALS_FILE = "rental_transactions*.parquet"
-LANDING_FILE = "rental_landing*.parquet"
-
-
 # Layout version of the state these jobs keep; a new layout starts from fresh folders.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def _folder(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -92,36 +86,38 @@ def ingest_landing_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_landing_into_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid landed rows merged in place into the curated rentals table.
 
-    The curated table starts as the current rows of the rental table; the landed batch is
-    validated, its rejects quarantined, and its valid rows merged so that each
-    rental keeps its latest version. Rerunning the same batch is a no-op.
+    Every run merges the rental table's rows as well, so rentals added there since
+    appear. The landed batch is validated, its rejects quarantined, and each rental
+    keeps its latest version. Rerunning the same batch is a no-op.
     """
     root = _folder(spark, "upsert_landing_into_rentals", base_dir)
     curated = f"{root}/curated"
-    if not table_ops.is_complete(spark, curated):
-        table_ops.replace_table(spark, versions.current_rentals(tables.rentals(spark, base_dir)), curated)
-    return landing_ingest.merge_landing_into_rentals(spark, tables.landing(spark, base_dir), curated, f"{root}/quarantine")
+    rentals = versions.current_rentals(tables.rentals(spark, base_dir))
+    return landing_ingest.merge_landing_into_rentals(spark, tables.landing(spark, base_dir), curated, f"{root}/quarantine", rentals)
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming daily counts and revenue with a 30-day lateness rule."""
     root = _folder(spark, "stream_daily_revenue", base_dir)
-    streams.run_daily_revenue(spark, base_dir, f"{root}/daily", f"{root}/checkpoint", file_glob=RENTALS_FILE)
+    source, name = tables.stream_source(spark, base_dir, "rental_transactions")
+    streams.run_daily_revenue(spark, source, f"{root}/daily", f"{root}/checkpoint", file_glob=name)
     return streams.read_daily_revenue(spark, f"{root}/daily")
 
 
 def stream_current_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming upsert keeping one current row per rental."""
     root = _folder(spark, "stream_current_rentals", base_dir)
-    streams.run_current_rentals(spark, base_dir, f"{root}/current", f"{root}/checkpoint", file_glob=RENTALS_FILE)
+    source, name = tables.stream_source(spark, base_dir, "rental_transactions")
+    streams.run_current_rentals(spark, source, f"{root}/current", f"{root}/checkpoint", file_glob=name)
     return streams.read_current_rentals(spark, f"{root}/current")
 
 
 def stream_landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming landed-line validation with quarantine; curated rows returned."""
     root = _folder(spark, "stream_landing_ingest", base_dir)
+    source, name = tables.stream_source(spark, base_dir, "rental_landing")
     streams.run_landing_ingest(
-        spark, base_dir, f"{root}/curated", f"{root}/quarantine", f"{root}/checkpoint", file_glob=LANDING_FILE
+        spark, source, f"{root}/curated", f"{root}/quarantine", f"{root}/checkpoint", file_glob=name
     )
     return spark.read.parquet(f"{root}/curated").select(*landing_ingest.CURATED_COLUMNS)
 
@@ -129,5 +125,6 @@ def stream_landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming 48-hour session windows of each user's pickups."""
     root = _folder(spark, "stream_user_sessions", base_dir)
-    streams.run_user_sessions(spark, base_dir, f"{root}/sessions", f"{root}/checkpoint", file_glob=RENTALS_FILE)
+    source, name = tables.stream_source(spark, base_dir, "rental_transactions")
+    streams.run_user_sessions(spark, source, f"{root}/sessions", f"{root}/checkpoint", file_glob=name)
     return spark.read.schema(streams.SESSION_SCHEMA).parquet(f"{root}/sessions")

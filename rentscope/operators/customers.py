@@ -69,8 +69,9 @@ def user_trip_sessions(rentals: DataFrame, gap_hours: int = TRIP_GAP_HOURS) -> D
     )
     order = ["rental_start_time", "rental_id"]
     with_max = sequences.running_max_before(cur, "user_id", order, "rental_end_time", "latest_end_before")
-    gap = F.expr(f"INTERVAL {int(gap_hours)} HOURS")
-    opens = F.col("latest_end_before").isNull() | (F.col("rental_start_time") >= F.col("latest_end_before") + gap)
+    opens = F.col("latest_end_before").isNull() | (
+        F.unix_micros("rental_start_time") - F.unix_micros("latest_end_before") >= gap_hours * MICROS_PER_HOUR
+    )
     numbered = sequences.running_count(with_max, "user_id", order, opens, "trip_number")
     return numbered.groupBy("user_id", "trip_number").agg(
         F.min("rental_start_time").alias("trip_start"),

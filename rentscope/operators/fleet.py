@@ -169,7 +169,7 @@ def idle_vehicles(rentals: DataFrame, vehicles: DataFrame, window_days: int = 30
     Rentals are folded to one row per vehicle before the join.
     """
     latest = rentals.agg(F.max(START).alias("t")).select("t").scalar()
-    cutoff = latest - F.expr(f"INTERVAL {int(window_days)} DAYS")
+    cutoff = F.timestamp_micros(F.unix_micros(latest) - F.lit(window_days * MICROS_PER_DAY))
     in_window = (F.col(START) >= cutoff) & (F.col(START) <= latest)
     per_vehicle = rentals.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
         F.count_if(in_window).alias("recent"),

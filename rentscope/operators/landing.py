@@ -132,6 +132,7 @@ def validate_schema(landing: DataFrame) -> DataFrame:
     """
     actual = {f.name: f.dataType.simpleString() for f in landing.schema.fields}
     present = [f for f in LANDING_FIELDS if f in actual]
+    landing = landing.withColumns({f: F.col(f).cast("string") for f in present})
 
     def bad_value(field: str):
         cleaned = clean_text(field)

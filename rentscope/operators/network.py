@@ -24,16 +24,11 @@ def trip_graph(rentals: DataFrame) -> DataFrame:
     )
 
 
-# Largest node count for which rank tables are broadcast to the edge side.
-BROADCAST_NODES_MAX = 2_000_000
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 200,
-    steps_per_checkpoint: int = 4,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Stationary weighted PageRank of the nodes on any edge; ranks sum to 1.
 
@@ -42,9 +37,9 @@ def pagerank(
 
     Each step joins the ranks to the edge transition weights, sums per
     target, and adds the mass of nodes without out-edges (a scalar subquery)
-    spread evenly. Ranks are checkpointed every `steps_per_checkpoint` steps,
-    and iteration stops when the L1 change over such a stretch is below
-    `tolerance`.
+    spread evenly. Ranks are checkpointed at every step, and iteration stops when
+    their L1 change is below `tolerance`. Ranks that have not settled after
+    `max_iterations` steps raise an error.
     """
     edges = cut_lineage(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
@@ -58,38 +53,21 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
 
-    # Node-sized tables are broadcast once their counted size is known to be
-    # small; beyond that bound the joins fall back to shuffle joins.
-    hint = F.broadcast if n <= BROADCAST_NODES_MAX else (lambda df: df)
     teleport = (1.0 - damping) / n
     ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
-    step = 0
-    while step < max_iterations:
-        previous = ranks
-        for _ in range(min(steps_per_checkpoint, max_iterations - step)):
-            flowed = (
-                transitions.join(hint(ranks), ranks["node"] == transitions["src"])
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-            )
-            sink_mass = ranks.where(F.col("sink")).agg(F.sum("rank").alias("m")).select("m").scalar()
-            spread = F.coalesce(sink_mass, F.lit(0.0)) / F.lit(n)
-            ranks = nodes.join(hint(flowed), "node", "left").select(
-                "node",
-                "sink",
-                (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + spread)).alias("rank"),
-            )
-            step += 1
-        ranks = cut_lineage(ranks)
-        change = (
-            ranks.alias("a")
-            .join(hint(previous.alias("b")), "node")
-            .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d"))
-            .first()["d"]
+    for _ in range(max_iterations):
+        flowed = (
+            transitions.join(ranks, ranks["node"] == transitions["src"])
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        if change is not None and change < tolerance:
-            break
-    return ranks.select("node", "rank")
+        sinks = ranks.where(F.col("sink")).agg(F.sum("rank").alias("m")).first()["m"] or 0.0
+        updated = F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(sinks / n))
+        stepped = cut_lineage(ranks.join(flowed, "node", "left").select("node", "sink", updated.alias("rank"), F.abs(updated - F.col("rank")).alias("change")))
+        ranks = stepped.drop("change")
+        if stepped.agg(F.sum("change").alias("d")).first()["d"] < tolerance:
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change after {max_iterations} steps")
 
 
 def location_flow_rank(rentals: DataFrame) -> DataFrame:

@@ -1,163 +1,62 @@
 """Incremental maintenance of the daily counts and revenue.
 
-Rows are consumed in `ingested_at` order in batches bounded by export time.
-Progress lives in two small logs under the state folder:
-
-* `planned/`   — batch number and its (lower, upper] export-time bounds,
-                 written before the batch is processed;
-* `committed/` — batch numbers whose output is fully written.
-
-The output table is partitioned by rental_date and every day row records the
-last batch applied to it. A batch reads only the day partitions it touches,
-adds its per-day deltas where the day has not yet seen this batch, and
-replaces just those partitions. A run that stops anywhere is resumed by
-replaying the planned-but-uncommitted batch with the same bounds; days that
-already took it are left alone, so no row is counted twice or missed.
+The state folder holds one partition of sums per export day (`deltas/`), each by
+rental start day, and a log of the newest export day that is complete
+(`progress/`). A run reads the rentals exported on that day or later, once, and
+replaces those partitions. The newest day is always taken again, because more of
+its rows may have arrived. Progress is recorded last: a run that stops anywhere is
+repeated by the next one, and replacing a partition never counts a row twice.
 """
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from rentscope.functions.time import day_text
+from rentscope.functions.time import day_text, utc_day_number
 from rentscope.operators.kpis import rental_day
 from rentscope.plans.tables import path_exists
-from rentscope.session import cut_lineage
 from rentscope.sources.sinks import ensure_replaceable, spread_by_partition
 
-LOG_SCHEMA = StructType(
-    [
-        StructField("batch", LongType()),
-        StructField("lower", TimestampType()),
-        StructField("upper", TimestampType()),
-    ]
-)
-
-DAY_SCHEMA = "rental_date string, total_transactions bigint, amount_sum double, amount_n bigint, applied_batch bigint"
+DELTAS = "day int, n bigint, amount_sum double, export_day int"
 
 
-def _append_log(spark: SparkSession, folder: str, batch: int, lower, upper) -> None:
-    row = spark.createDataFrame([(batch, lower, upper)], LOG_SCHEMA)
-    row.write.mode("overwrite").parquet(f"{folder}/batch={batch:09d}")
+def completed_day(spark: SparkSession, state_dir: str) -> int | None:
+    """The newest export day whose sums are written, as days since 1970."""
+    path = f"{state_dir}/progress"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema("export_day int").parquet(path).agg(F.max("export_day")).first()[0]
 
 
-def _read_log(spark: SparkSession, folder: str) -> list:
-    """Rows of a progress log (a handful per run), in batch order."""
-    if not path_exists(spark, folder):
-        return []
-    rows = spark.read.schema(LOG_SCHEMA).parquet(folder).collect()
-    return sorted(rows, key=lambda r: r["batch"])
-
-
-def _apply_batch(spark: SparkSession, rentals: DataFrame, state_dir: str, batch: int, lower, upper) -> None:
-    rows = rentals.where(F.col("ingested_at") <= F.lit(upper))
-    if lower is not None:
-        rows = rows.where(F.col("ingested_at") > F.lit(lower))
-    delta = (
-        rows.where(F.col("rental_start_time").isNotNull())
-        .groupBy(rental_day().alias("day"))
-        .agg(
-            F.count("rental_id").alias("d_n"),
-            F.sum("total_amount").alias("d_sum"),
-            F.count("total_amount").alias("d_amt_n"),
-        )
-        .select(day_text("day").alias("rental_date"), "d_n", "d_sum", "d_amt_n")
+def write_deltas(spark: SparkSession, rentals: DataFrame, state_dir: str) -> None:
+    """Replace the sums of every export day from the newest complete one on."""
+    done = completed_day(spark, state_dir)
+    rows = rentals.where(F.col("rental_start_time").isNotNull())
+    if done is not None:
+        rows = rows.where(F.col("ingested_at") >= F.timestamp_seconds(F.lit(done * 86_400)))
+    deltas = rows.groupBy(utc_day_number("ingested_at").alias("export_day"), rental_day().alias("day")).agg(
+        F.count("rental_id").alias("n"), F.sum("total_amount").alias("amount_sum")
     )
-    daily_path = f"{state_dir}/daily"
-    delta = cut_lineage(delta)
-    if path_exists(spark, daily_path):
-        # The touched days (at most one per calendar day) become a partition
-        # filter, so only their partitions are listed and read.
-        days = [r["rental_date"] for r in delta.select("rental_date").collect()]
-        existing = spark.read.schema(DAY_SCHEMA).parquet(daily_path).where(F.col("rental_date").isin(days))
-    else:
-        existing = spark.createDataFrame([], DAY_SCHEMA)
-    joined = delta.join(existing, "rental_date", "full_outer")
-    seen = F.coalesce(F.col("applied_batch"), F.lit(-1)) >= F.lit(batch)
-
-    def add(old: str, new: str):
-        return F.when(seen, F.col(old)).otherwise(F.coalesce(F.col(old), F.lit(0)) + F.coalesce(F.col(new), F.lit(0)))
-
-    merged = joined.select(
-        "rental_date",
-        add("total_transactions", "d_n").cast("long").alias("total_transactions"),
-        F.when(seen, F.col("amount_sum"))
-        .otherwise(
-            F.when(
-                F.col("amount_sum").isNull() & F.col("d_sum").isNull(), F.lit(None).cast("double")
-            ).otherwise(F.coalesce(F.col("amount_sum"), F.lit(0.0)) + F.coalesce(F.col("d_sum"), F.lit(0.0)))
-        )
-        .alias("amount_sum"),
-        add("amount_n", "d_amt_n").cast("long").alias("amount_n"),
-        F.when(seen, F.col("applied_batch")).otherwise(F.lit(batch)).cast("long").alias("applied_batch"),
-    )
-    # The merged days read the partitions they replace: materialize first.
-    merged = cut_lineage(merged)
-    ensure_replaceable(spark, daily_path)
-    spread_by_partition(merged, ["rental_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("rental_date").parquet(
-        daily_path
-    )
-
-
-def update_daily_kpis(
-    spark: SparkSession,
-    rentals: DataFrame,
-    state_dir: str,
-    batch_span_days: int = 31,
-    max_batches: int | None = None,
-) -> int:
-    """Process pending rows batch by batch; returns the number of batches applied now.
-
-    Batches cover `batch_span_days` of export time each. `max_batches` stops
-    early (a planned stop); the next call resumes where this one ended.
-    """
-    planned_dir, committed_dir = f"{state_dir}/planned", f"{state_dir}/committed"
-    planned = _read_log(spark, planned_dir)
-    committed = {r["batch"] for r in _read_log(spark, committed_dir)}
-    done = 0
-    pending = [r for r in planned if r["batch"] not in committed]
-    for r in pending:
-        if max_batches is not None and done >= max_batches:
-            return done
-        _apply_batch(spark, rentals, state_dir, r["batch"], r["lower"], r["upper"])
-        _append_log(spark, committed_dir, r["batch"], r["lower"], r["upper"])
-        done += 1
-    latest = rentals.agg(F.max("ingested_at").alias("t")).first()["t"]
-    last = planned[-1] if planned else None
-    lower = last["upper"] if last else None
-    batch = (last["batch"] + 1) if last else 0
-    while latest is not None and (lower is None or lower < latest):
-        if max_batches is not None and done >= max_batches:
-            break
-        if lower is None:
-            first = rentals.agg(F.min("ingested_at").alias("t")).first()["t"]
-            upper = first + _days(batch_span_days)
-        else:
-            upper = lower + _days(batch_span_days)
-        upper = min(upper, latest)
-        _append_log(spark, planned_dir, batch, lower, upper)
-        _apply_batch(spark, rentals, state_dir, batch, lower, upper)
-        _append_log(spark, committed_dir, batch, lower, upper)
-        lower, batch, done = upper, batch + 1, done + 1
-    return done
+    path = f"{state_dir}/deltas"
+    ensure_replaceable(spark, path)
+    writer = spread_by_partition(deltas, ["export_day"]).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("export_day").parquet(path)
 
 
-def _days(n: int) -> datetime.timedelta:
-    return datetime.timedelta(days=n)
+def update_daily_kpis(spark: SparkSession, rentals: DataFrame, state_dir: str) -> None:
+    """Take in all rentals exported since the last run."""
+    write_deltas(spark, rentals, state_dir)
+    newest = rentals.agg(F.max(utc_day_number("ingested_at")).alias("export_day")).where("export_day IS NOT NULL")
+    newest.write.mode("append").parquet(f"{state_dir}/progress")
 
 
 def read_daily_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained table: one row per start day with count and revenue."""
-    daily_path = f"{state_dir}/daily"
-    if not path_exists(spark, daily_path):
-        return spark.createDataFrame([], "rental_date string, total_transactions bigint, total_revenue double")
-    days = spark.read.schema(DAY_SCHEMA).parquet(daily_path)
-    return days.select(
-        "rental_date",
-        "total_transactions",
-        F.when(F.col("amount_n") > 0, F.col("amount_sum")).alias("total_revenue"),
+    path = f"{state_dir}/deltas"
+    deltas = spark.read.schema(DELTAS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], DELTAS)
+    return (
+        deltas.groupBy("day")
+        .agg(F.sum("n").alias("total_transactions"), F.sum("amount_sum").alias("total_revenue"))
+        .select(day_text("day").alias("rental_date"), "total_transactions", "total_revenue")
     )

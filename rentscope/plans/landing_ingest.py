@@ -12,13 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rentscope.operators.landing import ingest_landing_batch, quarantine_landing_rows
 from rentscope.operators.versions import VERSION_ORDER
 from rentscope.plans.tables import merge_by_keys, merge_latest, path_exists
-from rentscope.sources.schemas import RENTAL_COLUMNS
+from rentscope.sources.schemas import RENTAL_COLUMNS, RENTAL_TRANSACTIONS
 from rentscope.sources.sinks import ensure_replaceable
 
+_LINE = [StructField("source_file", StringType()), StructField("line_number", LongType())]
+
 CURATED_COLUMNS = [
     "rental_id",
     "user_id",
@@ -34,6 +37,13 @@ CURATED_COLUMNS = [
 ]
 
 
+# The written tables; declared, since a batch may leave one of them without any file.
+SCHEMAS = {
+    "curated": StructType([*RENTAL_TRANSACTIONS.fields, *_LINE, StructField("batch", LongType())]),
+    "quarantine": StructType([*_LINE, StructField("bad_column", StringType()), StructField("raw_value", StringType()), StructField("batch", LongType())]),
+}
+
+
 def _processed(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = f"{state_dir}/processed_files"
     if not path_exists(spark, path):
@@ -71,7 +81,9 @@ def record_processed(files: DataFrame, state_dir: str) -> None:
 
 def _committed(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     processed = _processed(spark, state_dir)
-    table = spark.read.parquet(f"{state_dir}/{name}")
+    if processed is None or not path_exists(spark, f"{state_dir}/{name}"):
+        return spark.createDataFrame([], SCHEMAS[name])
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{state_dir}/{name}")
     batches = processed.select("batch").distinct()
     return table.join(batches, "batch", "left_semi").drop("batch")
 
@@ -86,15 +98,20 @@ def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     return _committed(spark, state_dir, "quarantine").select("source_file", "line_number", "bad_column", "raw_value")
 
 
-def merge_landing_into_rentals(spark: SparkSession, landed: DataFrame, curated_path: str, quarantine_path: str) -> DataFrame:
+def merge_landing_into_rentals(
+    spark: SparkSession, landed: DataFrame, curated_path: str, quarantine_path: str, rentals: DataFrame | None = None
+) -> DataFrame:
     """Validate a landed batch, quarantine its rejects, and merge its valid rows
     into the curated rentals table in place (one current row per rental).
 
     The quarantine for the batch's files is replaced, not appended, and the
     merge keeps the greatest version per rental, so rerunning the same batch
-    leaves both tables unchanged. Returns the curated table.
+    leaves both tables unchanged. Rows of `rentals`, if given, are merged likewise.
+    Returns the curated table.
     """
     rejects = quarantine_landing_rows(landed)
     merge_by_keys(spark, quarantine_path, rejects, ["source_file", "line_number"])
     rows = ingest_landing_batch(landed).where(F.col("rental_id").isNotNull()).select(*RENTAL_COLUMNS)
+    if rentals is not None:
+        rows = rows.unionByName(rentals.select(*RENTAL_COLUMNS))
     return merge_latest(spark, curated_path, rows, ["rental_id"], VERSION_ORDER)

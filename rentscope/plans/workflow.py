@@ -30,9 +30,8 @@ ANSWER_SCHEMAS = {
 # The three workflow questions, as Spark SQL over the registered tables.
 TOP_K_QUERIES = {
     "top_revenue_days": """
-        SELECT rental_date, max(total_revenue) AS total_revenue
+        SELECT rental_date, total_revenue
         FROM user_transaction_kpis
-        GROUP BY rental_date
         ORDER BY total_revenue DESC NULLS LAST, rental_date ASC NULLS LAST
         LIMIT {k}""",
     "top_users_by_spend": """
@@ -83,6 +82,7 @@ def run_kpi_workflow(spark: SparkSession, input_dir: str, output_dir: str, fmt:
     question is asked.
     """
     inputs = tables.load_datasets(spark, input_dir, fmt)
+    tables.check_readable(inputs)
     table_paths = publish_kpi_tables(spark, inputs["rental_transactions"], output_dir)
     sinks.register_tables(spark, table_paths, PUBLISHED_SCHEMAS)
     result_paths = answer_top_k(spark, output_dir, k)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rentscope.functions.time import day_text, utc_day_number
+from rentscope.functions.time import MICROS_PER_DAY, day_text, utc_day_number
 from rentscope.operators.landing import ingest_landing_batch, quarantine_landing_rows
 from rentscope.operators.versions import VERSION_ORDER, latest_by_key
 from rentscope.plans.tables import path_exists
@@ -31,14 +31,16 @@ BUCKETED_RENTALS = StructType(RENTAL_TRANSACTIONS.fields + [StructField("bucket"
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1, file_glob: str | None = None
+    spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None, file_glob: str | None = None
 ) -> DataFrame:
     """A stream over the Parquet files landing in `folder`, oldest first.
 
     `file_glob` restricts the stream to matching file names (for a folder
     that holds several tables).
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
@@ -63,9 +65,8 @@ def daily_revenue_stream(rentals: DataFrame, lateness_days: int = 30) -> DataFra
     earlier row started after its own export. The state this keeps is one
     count-and-sum row per calendar day, so it stays small without eviction.
     """
-    lateness = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     accepted = rentals.where(
-        F.col("rental_start_time").isNotNull() & (F.col("ingested_at") <= F.col("rental_start_time") + lateness)
+        F.col("rental_start_time").isNotNull() & (F.unix_micros("ingested_at") - F.unix_micros("rental_start_time") <= lateness_days * MICROS_PER_DAY)
     )
     return (
         accepted.groupBy(utc_day_number("rental_start_time").alias("day"))
@@ -77,7 +78,7 @@ def daily_revenue_stream(rentals: DataFrame, lateness_days: int = 30) -> DataFra
     )
 
 
-def run_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1, file_glob: str | None = None) -> None:
+def run_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
     """Update the per-day table at `target` with every batch (days replaced in place)."""
 
     def upsert_days(batch: DataFrame, batch_id: int) -> None:
@@ -137,7 +138,7 @@ def merge_current_rentals(spark: SparkSession, batch: DataFrame, target: str, id
 
 
 def run_current_rentals(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1, ids_per_bucket: int = 1_000_000,
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, ids_per_bucket: int = 1_000_000,
     file_glob: str | None = None,
 ) -> None:
     """Stream rental versions into a table holding one current row per rental."""
@@ -160,7 +161,7 @@ def read_current_rentals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_landing_ingest(
-    spark: SparkSession, source: str, curated: str, quarantine: str, checkpoint: str, max_files_per_trigger: int = 1,
+    spark: SparkSession, source: str, curated: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
     """Stream landed files through validation into curated and quarantine tables.
@@ -204,7 +205,7 @@ def user_sessions(rentals: DataFrame, gap_hours: int = 48) -> DataFrame:
     )
 
 
-def run_user_sessions(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1, file_glob: str | None = None) -> None:
+def run_user_sessions(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
     """Maintain the session table; each batch rewrites it from the session state."""
 
     def replace(batch: DataFrame, batch_id: int) -> None:

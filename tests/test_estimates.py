@@ -120,7 +120,7 @@ def test_demand_clusters_cover_every_location(spark, medium_dir):
     assert got.cluster.nunique() > 1
 
 
-def test_daily_demand_forecast_is_seasonal_mean(spark, medium_dir):
+def test_daily_demand_forecast_is_fading_seasonal_mean(spark, medium_dir):
     got = analytics.daily_demand_forecast(spark, medium_dir).toPandas()
     cur = duck(medium_dir, reference_sql("current_rentals"))
     cur = cur[cur.pickup_location.notna() & cur.rental_start_time.notna()]
@@ -128,8 +128,9 @@ def test_daily_demand_forecast_is_seasonal_mean(spark, medium_dir):
     if cur.rental_start_time.dt.tz is not None:
         days = (cur.rental_start_time.dt.tz_convert("UTC").dt.tz_localize(None).astype("int64") // 86_400_000_000).astype(int)
     last = days.max()
-    recent = cur[days > last - 28].assign(dow=days[days > last - 28] % 7)
-    means = recent.groupby(["pickup_location", "dow"]).size() / 4.0
+    weighted = cur.assign(dow=days % 7, weight=0.75 ** ((last - days) // 7))
+    weeks = (last - days.min()) // 7 + 1
+    means = weighted.groupby(["pickup_location", "dow"]).weight.sum() / sum(0.75**k for k in range(weeks))
     n_locations = duck(medium_dir, "SELECT count(*) n FROM locations").n[0]
     assert len(got) == 7 * n_locations
     for row in got.sample(200, random_state=1).itertuples():

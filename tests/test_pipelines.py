@@ -69,28 +69,19 @@ def test_partitioned_write_replaces_only_touched_days(spark, odd_dir, scratch):
     assert [r[:3] for r in after if r[0] != first_day] == [r[:3] for r in full if r[0] != first_day]
 
 
-def test_incremental_daily_kpis_survive_stops(spark, odd_dir, scratch):
+def test_incremental_daily_kpis_survive_stops_and_late_rows(spark, odd_dir, scratch):
     tx = tables.rentals(spark, odd_dir)
     state = f"{scratch}/state"
-    applied = incremental.update_daily_kpis(spark, tx, state, batch_span_days=45, max_batches=2)
-    assert applied == 2
-    # A stop between the output write and the commit record: replaying the
-    # planned batch must not count its rows twice.
-    planned = f"{state}/planned"
-    bounds = _bounds_after(spark, state, 45)
-    incremental._append_log(spark, planned, 2, *bounds)
-    incremental._apply_batch(spark, tx, state, 2, *bounds)
-    incremental.update_daily_kpis(spark, tx, state, batch_span_days=45)
-    got = incremental.read_daily_kpis(spark, state)
-    expected = kpis.daily_kpis(tx).select("rental_date", "total_transactions", "total_revenue")
-    assert_same(got, expected.toPandas(), rel=1e-9)
-    assert incremental.update_daily_kpis(spark, tx, state, batch_span_days=45) == 0
-
-
-def _bounds_after(spark, state, span_days):
-    log = incremental._read_log(spark, f"{state}/planned")
-    lower = log[-1]["upper"]
-    return lower, lower + incremental._days(span_days)
+    last = tx.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    # The first run sees only some of the rows exported at the last moment it knows.
+    early = tx.where((F.col("ingested_at") < F.lit(last)) | ((F.col("ingested_at") == F.lit(last)) & (F.col("rental_id") % 2 == 0)))
+    incremental.update_daily_kpis(spark, early, state)
+    # A stop after the sums are written and before progress is recorded.
+    incremental.write_deltas(spark, tx, state)
+    for _ in range(2):
+        incremental.update_daily_kpis(spark, tx, state)
+        expected = kpis.daily_kpis(tx).select("rental_date", "total_transactions", "total_revenue")
+        assert_same(incremental.read_daily_kpis(spark, state), expected.toPandas(), rel=1e-9)
 
 
 def test_landing_ingest_loads_no_file_twice(spark, odd_dir, scratch):
