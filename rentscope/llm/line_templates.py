@@ -48,14 +48,18 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     Every other column stays as it is (an existing `lines_dropped` is replaced).
     Lines that recur only within one document stay. NULL and empty texts are left
     alone, as are documents with a NULL `doc_id`: nothing tells which came first.
-    Repeated rows lose the same lines. Lines without any token always stay.
+    Repeated rows lose the same lines; different texts under one `doc_id` lose their
+    own. Lines without any token always stay.
     """
-    lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    fitted = cut_lineage(lines.where("trim(line) <> ''").select("id", "place", line_templates(F.col("line")).alias("templates")))
-    each = fitted.select("id", "place", F.explode("templates").alias("template"))
+    version = F.xxhash64(docs["text"])
+    lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), version.alias("version"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    fitted = cut_lineage(lines.where("trim(line) <> ''").select("id", "version", "place", line_templates(F.col("line")).alias("templates")))
+    each = fitted.select("id", "version", "place", F.explode("templates").alias("template"))
     shared = each.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("template", "first")
-    dropped = each.join(shared, "template").where("id > first").groupBy("id").agg(F.collect_set("place").alias("places"))
-    text = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
-    out = docs.drop("lines_dropped").join(dropped, docs["doc_id"] == dropped["id"], "left")
-    changed = F.when(F.col("places").isNull(), F.col("text")).otherwise(text)
-    return out.withColumns({"text": changed, "lines_dropped": F.coalesce(F.size("places"), F.lit(0))}).drop("id", "places")
+    dropped = each.join(shared, "template").where("id > first").groupBy("id", "version").agg(F.collect_set("place").alias("places"))
+    places = dropped["places"]
+    left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(places, i)), "\n")
+    changed = F.when(places.isNull(), docs["text"]).otherwise(left).alias("text")
+    kept = [changed if c == "text" else docs[c] for c in docs.columns if c != "lines_dropped"]
+    count = F.when(places.isNull(), 0).otherwise(F.size(places)).alias("lines_dropped")
+    return docs.join(dropped, (docs["doc_id"] == dropped["id"]) & (version == dropped["version"]), "left").select(*kept, count)

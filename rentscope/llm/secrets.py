@@ -148,8 +148,8 @@ def evidence_needed(candidates: DataFrame, share_false: float) -> dict[int, floa
     return needed
 
 
-def find_secrets(docs: DataFrame, share_false: float = 0.001) -> DataFrame:
-    """`doc_id` and `spans` of every document: structs of `start` and `stop`
+def find_secrets(docs: DataFrame, share_false: float = 0.001, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The `keys` columns and `spans` of every document: structs of `start` and `stop`
     (characters, the end exclusive), `rank` of the kind and `kind`, in order of start.
 
     Kinds are those of `KINDS` and `random`. A random run that touches a span of
@@ -158,7 +158,7 @@ def find_secrets(docs: DataFrame, share_false: float = 0.001) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     known = [find_spans(text, *shape).alias(kind) for kind, shape in KINDS.items()]
-    scanned = cut_lineage(docs.select("doc_id", *known, _candidates(text).alias("random")))
+    scanned = cut_lineage(docs.select(*keys, *known, _candidates(text).alias("random")))
     tests = scanned.select(F.explode("random").alias("r")).select("r.class", F.coalesce("r.test.passes", F.lit(False)).alias("passes"), "r.test.evidence")
     needed = evidence_needed(tests, share_false)
     enough = lambda r: sum((F.when((r["class"] == c) & (F.floor(r["test"]["evidence"] * 10) / 10 >= e), 1).otherwise(0) for c, e in needed.items()), F.lit(0)) > 0
@@ -167,16 +167,18 @@ def find_secrets(docs: DataFrame, share_false: float = 0.001) -> DataFrame:
     apart = lambda r: ~F.exists("base", lambda b: (b["start"] < r["stop"]) & (r["start"] < b["stop"]))
     random = F.filter("random", lambda r: F.coalesce(r["test"]["passes"] & enough(r), F.lit(False)) & apart(r))
     spans = F.array_sort(F.concat("base", tag(random, len(KINDS), "random")))
-    return scanned.select("doc_id", "random", base.alias("base")).select("doc_id", spans.alias("spans"))
+    return scanned.select(*keys, "random", base.alias("base")).select(*keys, spans.alias("spans"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """`docs` with every found span in `text` replaced by `mask`; nothing else changes.
 
-    Documents with a NULL `doc_id` are searched for known shapes only.
+    NULL ids and different texts under one `doc_id` are masked each by their own spans.
     """
-    found = find_secrets(docs.where("doc_id IS NOT NULL")).where("size(spans) > 0").groupBy("doc_id").agg(F.max("spans").alias("spans"))
-    text = F.col("text")
+    version = F.xxhash64(docs["text"])
+    spans = find_secrets(docs.select("doc_id", "text", version.alias("version")), keys=("doc_id", "version")).where("size(spans) > 0")
+    found = spans.groupBy(F.col("doc_id").alias("found_id"), F.col("version").alias("found_version")).agg(F.max("spans").alias("found_spans"))
+    text = docs["text"]
 
     def cut(done: Column, span: Column) -> Column:
         """Text up to the span and the mask; overlapping spans share one."""
@@ -185,9 +187,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), F.when(fresh, F.concat(done["text"], between, F.lit(mask))).otherwise(done["text"]).alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("found_spans", start, cut, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))))
-    plain = text
-    for pattern, _, _ in KINDS.values():
-        plain = F.when(F.col("doc_id").isNull(), F.regexp_replace(plain, pattern, mask)).otherwise(plain)
-    joined = docs.join(found.select(F.col("doc_id").alias("found_id"), F.col("spans").alias("found_spans")), F.col("doc_id") == F.col("found_id"), "left")
-    return joined.withColumn("text", F.when(F.col("found_spans").isNull(), plain).otherwise(masked)).drop("found_id", "found_spans")
+    masked = F.aggregate(found["found_spans"], start, cut, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))))
+    changed = F.when(found["found_spans"].isNull(), text).otherwise(masked).alias("text")
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (version == found["found_version"])
+    return docs.join(found, same, "left").select(*(changed if c == "text" else docs[c] for c in docs.columns))

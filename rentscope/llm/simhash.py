@@ -62,14 +62,15 @@ def fingerprint_texts(texts: pa.Array, shingle_words: int, seed: int) -> np.ndar
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
-    """`doc_id` and 64-bit `fingerprint` (as a signed long) of every document."""
+    """`doc_id`, `version` (a hash that tells texts of one id apart) and the 64-bit
+    `fingerprint` (as a signed long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=2 << 20):
             prints = fingerprint_texts(part.column("text"), shingle_words, seed)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("version"), pa.array(prints.view(np.int64))], ["doc_id", "version", "fingerprint"])
 
-    return doc_texts(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    return doc_texts(docs, F.xxhash64("text").alias("version")).mapInArrow(run, "doc_id long, version long, fingerprint long")
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -143,9 +144,9 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, seed: int = 42) -> DataFrame:
-    """`doc_id`, `fingerprint` and `component_id` of every document.
+    """`doc_id`, `version`, `fingerprint`, `root` and `component_id` of every document.
 
-    `component_id` is the smallest `doc_id` that links of at most `radius`
+    `root` is a fingerprint that names the component, and `component_id` is the smallest `doc_id` that links of at most `radius`
     differing bits reach. NULL and empty texts have fingerprint zero and link
     like any other; repeated rows are returned each; a NULL `doc_id` belongs to
     a component but never names it unless it has no other member. Other columns
@@ -158,17 +159,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, se
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "version", "fingerprint", "root", "component_id")
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The documents without near-duplicates: of each component the one with the
     smallest `doc_id` stays, once, with all its columns.
 
-    Documents with a NULL `doc_id` all stay: nothing tells them apart.
+    A NULL `doc_id` counts as the largest. Different texts under one `doc_id` are
+    documents of their own.
     """
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, radius)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    unnamed = docs.where("doc_id IS NULL")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(unnamed)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    first = near_duplicates(docs, shingle_words, radius).groupBy("root").agg(F.min(order).alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.version").alias("kept_version"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_version"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -81,6 +81,18 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert found[4]["text"] is None and found[5]["text"] == "" and found[None]["text"] == "first own line"
 
 
+def test_texts_under_one_id_or_none_are_documents_of_their_own(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "stone"))
+    rows = [(1, f"{first}\nshared line"), (5, f"shared line\n{first}"), (5, f"{second}\nshared line"), (None, second), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame([(*r, 7, 8) for r in rows], "doc_id long, text string, id int, version int")
+    found = line_templates.drop_recurring_lines(docs)
+    assert found.columns == [*docs.columns, "lines_dropped"]
+    assert sorted(r["text"] for r in found.where("doc_id = 5").collect()) == ["", second]
+    copies = spark.createDataFrame([(5, first), (5, second), (5, second), (6, first), (None, second), (None, "alone"), (None, "alone")], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_each(copies).collect()]
+    assert sorted(kept, key=str) == sorted([(5, first), (5, second), (None, "alone")], key=str)
+
+
 def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     found = line_templates.drop_recurring_lines(odd_docs)
     assert found.count() == 10
