@@ -42,11 +42,6 @@ def latest_user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.latest_user_profile(tables.users(spark, base_dir))
 
 
-def user_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type-2 history of user profiles with validity intervals."""
-    return versions.user_history_scd2(tables.users(spark, base_dir))
-
-
 def vehicle_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """One clean row per vehicle with a normalized vehicle type."""
     return versions.vehicle_catalog(tables.vehicles(spark, base_dir))

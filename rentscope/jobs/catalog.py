@@ -42,7 +42,7 @@ JOBS = {
     "current_rentals": analytics.current_rentals,
     "exact_duplicate_rows": analytics.exact_duplicate_rows,
     "latest_user_profile": analytics.latest_user_profile,
-    "user_history_scd2": analytics.user_history_scd2,
+    "user_history_scd2": pipelines.user_history_scd2,
     "vehicle_catalog": analytics.vehicle_catalog,
     "orphan_references": analytics.orphan_references,
     "null_profile": analytics.null_profile,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import versions
 from rentscope.plans import incremental, landing_ingest, workflow
+from rentscope.plans.tables import write_user_history
 from rentscope.session import work_dir
 from rentscope.sources import tables
 from rentscope.streaming import jobs as streams
@@ -30,6 +31,12 @@ def _folder(spark: SparkSession, job: str, base_dir: str) -> str:
     return work_dir(spark, f"{job}/{digest}")
 
 
+def user_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type-2 history of user profiles, merged into a stored table and read back."""
+    history = versions.user_history_scd2(tables.users(spark, base_dir))
+    return write_user_history(spark, history, f"{_folder(spark, 'user_history_scd2', base_dir)}/history")
+
+
 def kpi_workflow(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole batch run: publish, register and query the KPI tables; row counts per output."""
     return workflow.run_kpi_workflow(spark, base_dir, _folder(spark, "kpi_workflow", base_dir))

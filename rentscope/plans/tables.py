@@ -66,6 +66,43 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
 
 
+def _copying(spark: SparkSession, path: str, now: bool | None = None) -> bool:
+    """Whether a staged copy into `path` is under way; `now` sets it.
+
+    A file beside the table says so while it has content. A stop while it is being
+    rewritten leaves it empty, which is right both before and after a copy.
+    """
+    fs, note = _fs(spark, f"{path.rstrip('/')}.copying")
+    if now is not None:
+        out = fs.create(note, True)
+        if now:
+            out.writeByte(1)
+        out.close()
+        return now
+    return bool(fs.exists(note)) and fs.getFileStatus(note).getLen() > 0
+
+
+def finish_partitions(spark: SparkSession, path: str, schema: StructType, by: str) -> None:
+    """Copy the staged partitions into `path` if that has begun and not ended."""
+    if _copying(spark, path):
+        ensure_replaceable(spark, path)
+        staged = spark.read.schema(schema).parquet(_staging(path))
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+        _copying(spark, path, False)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions of `path` that `df` holds; others stay as they are.
+
+    `df` may read the table. After a stop, `finish_partitions` completes the copy from
+    the staging folder, so call it before the table is read for the next change.
+    """
+    ensure_replaceable(spark, _staging(path))
+    df.write.mode("overwrite").parquet(_staging(path))
+    _copying(spark, path, True)
+    finish_partitions(spark, path, df.schema, by)
+
+
 def merge_latest(
     spark: SparkSession,
     path: str,

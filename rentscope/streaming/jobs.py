@@ -19,8 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rentscope.functions.time import MICROS_PER_DAY, day_text, utc_day_number
 from rentscope.operators.landing import ingest_landing_batch, quarantine_landing_rows
 from rentscope.operators.versions import VERSION_ORDER, latest_by_key
-from rentscope.plans.tables import path_exists
-from rentscope.session import cut_lineage
+from rentscope.plans.tables import finish_partitions, path_exists, replace_partitions
 from rentscope.sources.sinks import ensure_replaceable, spread_by_partition
 from rentscope.sources.schemas import RENTAL_COLUMNS, RENTAL_LANDING, RENTAL_TRANSACTIONS
 
@@ -119,8 +118,10 @@ def merge_current_rentals(spark: SparkSession, batch: DataFrame, target: str, id
     partitioned by rental-id range.
 
     Only the id ranges the batch touches are read and rewritten; the version
-    ordering makes the merge idempotent, so replaying a batch is harmless.
+    ordering makes the merge idempotent, so replaying a batch is harmless. Ranges
+    are staged whole before they are replaced: a stop in between loses none.
     """
+    finish_partitions(spark, target, BUCKETED_RENTALS, "bucket")
     best = latest_by_key(batch.where(F.col("rental_id").isNotNull()), ["rental_id"], VERSION_ORDER, RENTAL_COLUMNS)
     best = best.withColumn("bucket", _bucket(ids_per_bucket))
     if path_exists(spark, target):
@@ -132,9 +133,7 @@ def merge_current_rentals(spark: SparkSession, batch: DataFrame, target: str, id
         best = latest_by_key(candidates, ["rental_id"], VERSION_ORDER, RENTAL_COLUMNS).withColumn(
             "bucket", _bucket(ids_per_bucket)
         )
-    best = cut_lineage(best)
-    ensure_replaceable(spark, target)
-    best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
+    replace_partitions(spark, best, target, "bucket")
 
 
 def run_current_rentals(

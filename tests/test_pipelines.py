@@ -309,3 +309,22 @@ def test_streamed_older_version_never_replaces_newer(spark, scratch):
     streams.merge_current_rentals(spark, spark.createDataFrame(older, RENTAL_TRANSACTIONS), target)
     rows = streams.read_current_rentals(spark, target).collect()
     assert [(r.rental_id, r.total_amount) for r in rows] == [(1, 30.0)]
+
+
+def test_stop_while_ranges_are_replaced_loses_no_rental(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    base = dt.datetime(2025, 5, 1)
+    rental = lambda i: spark.createDataFrame([(i, 1, 1, base, None, 1, None, None, base)], RENTAL_TRANSACTIONS)
+    target = f"{scratch}/current"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table_ops, "ensure_replaceable", lambda spark, path: stop() if path == target else None)
+        with pytest.raises(RuntimeError, match="stopped"):
+            streams.merge_current_rentals(spark, rental(1), target)
+    streams.merge_current_rentals(spark, rental(2), target)
+    streams.merge_current_rentals(spark, rental(2_000_000), target)
+    assert sorted(r.rental_id for r in streams.read_current_rentals(spark, target).collect()) == [1, 2, 2_000_000]
