@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentscope.operators import (
     customers,
     demand,
+    enrich,
     estimates,
     fleet,
     landing,
@@ -300,3 +301,38 @@ def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_landing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid landed lines converted to the rental schema (no writes)."""
     return landing.ingest_landing_batch(tables.landing(spark, base_dir))
+
+
+def user_churn_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that each renter stays away for 60 days, beside what then happened."""
+    return demand.user_churn_scores(_tx(spark, base_dir))
+
+
+# ------------------------------------------------------------ prices, profiles, restatements
+
+
+def amount_vs_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charged amounts against the vehicle's list price for the rented days."""
+    return enrich.amount_vs_daily_rate(_tx(spark, base_dir), tables.vehicles(spark, base_dir))
+
+
+def enriched_rental_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rentals with vehicle, branches and the renter's profile at pick-up (no writes)."""
+    return enrich.enriched_rentals(
+        _tx(spark, base_dir),
+        tables.users(spark, base_dir),
+        tables.vehicles(spark, base_dir),
+        tables.locations(spark, base_dir),
+    )
+
+
+def location_fleet_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles standing at each location at the end of each UTC day."""
+    return fleet.location_fleet_stock(
+        _tx(spark, base_dir), tables.fleet_snapshot(spark, base_dir), tables.locations(spark, base_dir)
+    )
+
+
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's revenue changed as later exports arrived."""
+    return timeseries.revenue_restatement(_tx(spark, base_dir))

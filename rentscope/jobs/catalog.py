@@ -95,6 +95,12 @@ JOBS = {
     "load_datasets": pipelines.load_datasets,
     "incremental_daily_kpis": pipelines.incremental_daily_kpis,
     "ingest_landing_batch": pipelines.ingest_landing_batch,
+    "user_churn_scores": analytics.user_churn_scores,
+    "amount_vs_daily_rate": analytics.amount_vs_daily_rate,
+    "location_fleet_stock": analytics.location_fleet_stock,
+    "revenue_restatement": analytics.revenue_restatement,
+    "enriched_rentals": pipelines.enriched_rentals,
+    "nightly_kpi_refresh": pipelines.nightly_kpi_refresh,
     "stream_daily_revenue": pipelines.stream_daily_revenue,
     "stream_current_rentals": pipelines.stream_current_rentals,
     "stream_landing_ingest": pipelines.stream_landing_ingest,

@@ -14,11 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.operators import versions
+from rentscope.jobs import analytics
+from rentscope.operators import timeseries, versions
 from rentscope.plans import incremental, landing_ingest, workflow
 from rentscope.plans.tables import write_user_history
 from rentscope.session import work_dir
-from rentscope.sources import tables
+from rentscope.sources import sinks, tables
 from rentscope.streaming import jobs as streams
 
 
@@ -103,6 +104,31 @@ def upsert_landing_into_rentals(spark: SparkSession, base_dir: str) -> DataFrame
     return landing_ingest.merge_landing_into_rentals(spark, tables.landing(spark, base_dir), curated, f"{root}/quarantine", rentals)
 
 
+def enriched_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide rental table for analysts, written in full and read back."""
+    rows = analytics.enriched_rental_rows(spark, base_dir)
+    out = f"{_folder(spark, 'enriched_rentals', base_dir)}/rentals"
+    sinks.write_table(rows, out)
+    return sinks.read_back(spark, out, rows.schema)
+
+
+def nightly_kpi_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines validated and merged, the KPI tables published anew, and each
+    day's figures before and after.
+
+    The merge keeps the latest version of each rental and every table is replaced
+    in full, so running the same files again changes nothing.
+    """
+    inputs = tables.load_datasets(spark, base_dir)
+    landed = tables.landing(spark, base_dir)
+    tables.check_readable({**inputs, "rental_landing": landed})
+    root = _folder(spark, "nightly_kpi_refresh", base_dir)
+    before = versions.current_rentals(inputs["rental_transactions"])
+    after = landing_ingest.merge_landing_into_rentals(spark, landed, f"{root}/curated", f"{root}/quarantine", before)
+    workflow.publish_kpi_tables(spark, after, root)
+    return timeseries.daily_changes(before, after)
+
+
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming daily counts and revenue with a 30-day lateness rule."""
     root = _folder(spark, "stream_daily_revenue", base_dir)

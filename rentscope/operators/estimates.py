@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.time import day_text, exact_duration_hours, month_text, utc_day_number, utc_month_number
@@ -14,14 +17,49 @@ START, END, AMOUNT = "rental_start_time", "rental_end_time", "total_amount"
 def amount_quantiles_by_location(rentals: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of amounts per location (linear interpolation).
 
-    `percentile` keeps a value-to-count map per group, so its state grows with
-    the number of distinct amounts at a location, not with its rows.
+    Amounts are counted per value, then per whole currency unit. The unit totals
+    tell in which unit each wanted rank lies, and only the values of those units
+    are put in order, so no task holds all amounts of a busy location.
     """
-    base = rentals.where(F.col("pickup_location").isNotNull() & F.col(AMOUNT).isNotNull())
-    return base.groupBy("pickup_location").agg(
-        F.count(AMOUNT).alias("n_amounts"),
-        F.percentile(AMOUNT, 0.5).alias("median_amount"),
-        F.percentile(AMOUNT, 0.9).alias("p90_amount"),
+    values = (
+        rentals.where(F.col("pickup_location").isNotNull() & F.col(AMOUNT).isNotNull())
+        .groupBy("pickup_location", AMOUNT)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("unit", F.rint(AMOUNT))
+    )
+    per_location = Window.partitionBy("pickup_location")
+    units = (
+        values.groupBy("pickup_location", "unit")
+        .agg(F.sum("n").alias("unit_n"))
+        .withColumn("n_amounts", F.sum("unit_n").over(per_location))
+        .withColumn("before", F.sum("unit_n").over(per_location.orderBy("unit")) - F.col("unit_n"))
+    )
+
+    def position(share: float):
+        return F.lit(share) * (F.col("n_amounts") - F.lit(1))
+
+    def holds(rank, before: str, n: str):
+        return (rank >= F.col(before)) & (rank < F.col(before) + F.col(n))
+
+    ranks = [edge(position(share)) for share in (0.5, 0.9) for edge in (F.floor, F.ceil)]
+    wanted = units.where(reduce(or_, [holds(r, "before", "unit_n") for r in ranks]))
+    in_unit = Window.partitionBy("pickup_location", "unit").orderBy(AMOUNT)
+    placed = values.join(wanted, ["pickup_location", "unit"]).withColumn(
+        "first_rank", F.col("before") + F.sum("n").over(in_unit) - F.col("n")
+    )
+    at_rank = placed.groupBy("pickup_location", "n_amounts").agg(
+        *[F.max(F.when(holds(r, "first_rank", "n"), F.col(AMOUNT))).alias(f"v{i}") for i, r in enumerate(ranks)]
+    )
+
+    def between(low: str, high: str, share: float):
+        part = position(share) - F.floor(position(share))
+        return F.col(low) * (F.lit(1.0) - part) + F.col(high) * part
+
+    return at_rank.select(
+        "pickup_location",
+        "n_amounts",
+        between("v0", "v1", 0.5).alias("median_amount"),
+        between("v2", "v3", 0.9).alias("p90_amount"),
     )
 
 
@@ -105,17 +143,37 @@ def amount_outliers(rentals: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def amount_duration_fit(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per vehicle type, least-squares line amount = intercept + slope * hours."""
+    """Per vehicle type, least-squares line amount = intercept + slope * hours.
+
+    Rentals are folded to one row of sums per vehicle before the vehicle types are
+    joined, so neither a busy vehicle nor rentals without one gather in a task.
+    """
     cur = current_rentals(rentals, ["vehicle_id", START, END, AMOUNT]).where(
         F.col(AMOUNT).isNotNull() & F.col(START).isNotNull() & F.col(END).isNotNull() & (F.col(END) > F.col(START))
     )
-    rows = cur.withColumn("hours", exact_duration_hours(START, END)).join(vehicle_types(vehicles), "vehicle_id", "left")
-    fit = rows.groupBy("vehicle_type").agg(
-        F.regr_intercept(AMOUNT, "hours").alias("intercept"),
-        F.regr_slope(AMOUNT, "hours").alias("slope"),
-        F.regr_r2(AMOUNT, "hours").alias("r2"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("hours").alias("__lo"),
-        F.max("hours").alias("__hi"),
+    x, y = F.col("hours"), F.col(AMOUNT)
+    sums = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    per_vehicle = (
+        cur.withColumn("hours", exact_duration_hours(START, END))
+        .groupBy("vehicle_id")
+        .agg(*[F.sum(v).alias(k) for k, v in sums.items()], F.min(x).alias("low"), F.max(x).alias("high"))
+    )
+    fit = (
+        per_vehicle.join(vehicle_types(vehicles), "vehicle_id", "left")
+        .groupBy("vehicle_type")
+        .agg(*[F.sum(k).alias(k) for k in sums], F.min("low").alias("low"), F.max("high").alias("high"))
+        .where(F.col("low") < F.col("high"))
+        .withColumn("sxx", F.col("xx") - F.col("x") * F.col("x") / F.col("n"))
+        .withColumn("sxy", F.col("xy") - F.col("x") * F.col("y") / F.col("n"))
+        .withColumn("syy", F.col("yy") - F.col("y") * F.col("y") / F.col("n"))
+        .withColumn("slope", F.try_divide("sxy", "sxx"))
+    )
+    # Amounts that are all equal lie on the line exactly.
+    r2 = F.when(F.col("syy") > 0, F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy"))).otherwise(1.0)
+    return fit.select(
+        "vehicle_type",
+        ((F.col("y") - F.col("slope") * F.col("x")) / F.col("n")).alias("intercept"),
+        "slope",
+        r2.alias("r2"),
+        F.col("n").alias("n_rows"),
     )
-    return fit.where(F.col("__lo") < F.col("__hi")).drop("__lo", "__hi")

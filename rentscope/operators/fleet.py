@@ -19,7 +19,7 @@ from rentscope.functions.time import (
     utc_day_number,
 )
 from rentscope.operators.sequences import previous_row
-from rentscope.operators.versions import current_rentals, vehicle_types
+from rentscope.operators.versions import current_rentals, latest_by_key, vehicle_types
 
 START, END = "rental_start_time", "rental_end_time"
 
@@ -287,3 +287,64 @@ def vehicle_idle_gaps(rentals: DataFrame) -> DataFrame:
     return with_prev.select(
         "vehicle_id", "rental_id", F.col("previous_rental_id"), idle.alias("idle_hours")
     )
+
+
+def location_fleet_stock(rentals: DataFrame, counts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Vehicles standing at each location at the midnight that ends each UTC day.
+
+    A vehicle's last event of a day (a fleet count or the start of a rental) holds
+    until the day of its next event. It then stands at one place from the day the
+    vehicle is back, which adds one there on the first day and takes it off after
+    the last; a running sum over a location's days gives the stock.
+    """
+    cur = current_rentals(rentals, ["vehicle_id", START, END, "dropoff_location"]).where(
+        F.col("vehicle_id").isNotNull() & F.col(START).isNotNull()
+    )
+    counted = counts.where(F.col("vehicle_id").isNotNull() & F.col("counted_at").isNotNull())
+    first = counted.agg(F.min(utc_day_number("counted_at")).alias("d")).select("d").scalar()
+    last = cur.agg(F.max(utc_day_number(START)).alias("d")).select("d").scalar()
+    events = counted.select(
+        "vehicle_id",
+        F.col("counted_at").alias("at"),
+        F.lit(None).cast("long").alias("rental_id"),
+        "location_id",
+        F.col("counted_at").alias("back_at"),
+    ).unionByName(
+        cur.select(
+            "vehicle_id",
+            F.col(START).alias("at"),
+            "rental_id",
+            F.col("dropoff_location").alias("location_id"),
+            F.col(END).alias("back_at"),
+        )
+    )
+    last_of_day = latest_by_key(
+        events.withColumn("day", utc_day_number("at")), ["vehicle_id", "day"], ["at", "rental_id"],
+        ["vehicle_id", "day", "location_id", "back_at"],
+    )
+    next_day = F.lead("day").over(Window.partitionBy("vehicle_id").orderBy("day"))
+    stays = (
+        last_of_day.withColumn("until", F.coalesce(next_day, last + F.lit(1)))
+        .where(F.col("location_id").isNotNull() & F.col("back_at").isNotNull())
+        .withColumn("since", F.greatest(F.col("day"), utc_day_number("back_at"), first))
+        .where(F.col("since") < F.col("until"))
+    )
+    steps = stays.select(
+        "location_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("since").alias("day"), F.lit(1).alias("step")),
+                F.struct(F.col("until").alias("day"), F.lit(-1).alias("step")),
+            )
+        ).alias("s"),
+    )
+    change = steps.groupBy("location_id", "s.day").agg(F.sum("s.step").alias("step"))
+    days = F.when(first <= last, F.sequence(first, last))
+    listed = locations.where(F.col("location_id").isNotNull()).select("location_id").distinct()
+    grid = listed.select("location_id", F.explode(days).alias("day"))
+    so_far = Window.partitionBy("location_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(change, ["location_id", "day"], "left").select(
+        "location_id",
+        _day_text().alias("stock_date"),
+        F.coalesce(F.sum("step").over(so_far), F.lit(0)).cast("long").alias("vehicles_standing"),
+    )

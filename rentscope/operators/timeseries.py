@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.time import (
     MICROS_PER_HOUR,
+    day_text,
     exact_duration_hours,
     truncate_to_utc_hour,
     utc_day_number,
@@ -16,7 +17,7 @@ from rentscope.functions.time import (
     month_text,
     utc_month_number,
 )
-from rentscope.operators.versions import current_rentals, vehicle_types
+from rentscope.operators.versions import VERSION_ORDER, current_rentals, latest_by_key, vehicle_types
 
 START, END, AMOUNT = "rental_start_time", "rental_end_time", "total_amount"
 
@@ -157,3 +158,51 @@ def open_rentals(rentals: DataFrame) -> DataFrame:
     hours = (F.unix_micros(latest) - F.unix_micros(START)) / F.lit(float(MICROS_PER_HOUR))
     return cur.select("rental_id", "user_id", "vehicle_id", "pickup_location", START, hours.alias("open_hours"))
 
+
+def revenue_restatement(rentals: DataFrame) -> DataFrame:
+    """Each start month's rentals and revenue as they stood after every export month.
+
+    The last version a rental got in one export month holds until the month of its
+    next one. Versions are summed by start month and by the months between which
+    they hold; only those few sums are then repeated for every month in between.
+    """
+    exported = rentals.withColumn("as_of", utc_month_number("ingested_at"))
+    versions = latest_by_key(
+        exported.where(F.col("rental_id").isNotNull()), ["rental_id", "as_of"], VERSION_ORDER, ["rental_id", "as_of", START, AMOUNT]
+    )
+    replaced = F.lead("as_of").over(Window.partitionBy("rental_id").orderBy("as_of"))
+    held = (
+        versions.withColumn("replaced", replaced)
+        .where(F.col(START).isNotNull())
+        .groupBy(utc_month_number(START).alias("start"), "as_of", "replaced")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(AMOUNT).alias("revenue"))
+    )
+    months = exported.select("as_of").distinct()
+    last = exported.agg(F.max("as_of").alias("m")).select("m").scalar()
+    until = held.withColumn("last", F.coalesce(F.col("replaced") - F.lit(1), last))
+    standing = until.select("start", "n", "revenue", F.explode(F.sequence("as_of", "last")).alias("as_of"))
+    reported = standing.join(months, "as_of").groupBy("start", "as_of").agg(
+        F.sum("n").alias("rentals"), F.sum("revenue").alias("revenue")
+    )
+    revenue = F.coalesce("revenue", F.lit(0.0))
+    # NULL on a start month's first row, which has no earlier figure.
+    change = revenue - F.lag(revenue).over(Window.partitionBy("start").orderBy("as_of"))
+    return reported.select(
+        month_text("start").alias("start_month"),
+        month_text("as_of").alias("as_of_month"),
+        "rentals",
+        "revenue",
+        F.round(change, 2).alias("revenue_change"),
+    )
+
+
+def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Transactions and revenue per UTC start day in two states of the rentals."""
+    states = {"before": before, "after": after}
+    sides = [df.select(START, AMOUNT, F.lit(name).alias("state")) for name, df in states.items()]
+    rows = sides[0].unionByName(sides[1]).where(F.col(START).isNotNull())
+    daily = rows.groupBy(utc_day_number(START).alias("day")).agg(
+        *[F.count_if(F.col("state") == name).alias(f"transactions_{name}") for name in states],
+        *[F.sum(F.when(F.col("state") == name, F.col(AMOUNT))).alias(f"revenue_{name}") for name in states],
+    )
+    return daily.select(day_text("day").alias("rental_date"), *daily.columns[1:])

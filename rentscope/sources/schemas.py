@@ -89,6 +89,12 @@ LOCATIONS = _schema(
     ("opened_on", DateType()),
 )
 
+FLEET_SNAPSHOT = _schema(
+    ("vehicle_id", LongType()),
+    ("location_id", LongType()),
+    ("counted_at", TimestampType()),
+)
+
 # Declared input schemas by table name.
 INPUT_SCHEMAS: dict[str, StructType] = {
     "rental_transactions": RENTAL_TRANSACTIONS,
@@ -96,6 +102,7 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "users": USERS,
     "vehicles": VEHICLES,
     "locations": LOCATIONS,
+    "fleet_snapshot": FLEET_SNAPSHOT,
 }
 
 # The columns of a curated rental row, in table order.

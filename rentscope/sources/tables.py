@@ -84,6 +84,10 @@ def locations(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataF
     return read_table(spark, base_dir, "locations", fmt)
 
 
+def fleet_snapshot(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, base_dir, "fleet_snapshot", fmt)
+
+
 def load_datasets(spark: SparkSession, base_dir: str, fmt: str = "parquet", names=BATCH_INPUTS) -> dict[str, DataFrame]:
     """Load the batch inputs; any missing or unreadable input aborts the load.
 

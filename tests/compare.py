@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["rental_transactions", "rental_landing", "users", "vehicles", "locations"]
+TABLES = ["rental_transactions", "rental_landing", "users", "vehicles", "locations", "fleet_snapshot"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

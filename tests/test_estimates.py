@@ -1,12 +1,16 @@
 """Queries without an exact answer, checked against brute-force computations."""
 
+import datetime
 import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rentscope.jobs import analytics
 from rentscope.jobs.sql import reference_sql
+from rentscope.operators import demand, estimates
+from rentscope.sources import tables
 from tests.compare import duck
 
 
@@ -137,3 +141,35 @@ def test_daily_demand_forecast_is_fading_seasonal_mean(spark, medium_dir):
         day = (np.datetime64(row.forecast_date) - np.datetime64("1970-01-01")).astype(int)
         assert last < day <= last + 7
         assert row.forecast_pickups == pytest.approx(means.get((row.location_id, day % 7), 0.0))
+
+
+def test_churn_scores_rank_renters_and_ignore_later_rows(spark, medium_dir):
+    rentals = tables.rentals(spark, medium_dir)
+    scores = demand.user_churn_scores(rentals).toPandas().set_index("user_id")
+    away = scores.churned
+    ranks = scores.churn_probability.rank()
+    pairs = away.sum() * (~away).sum()
+    assert (ranks[away].sum() - away.sum() * (away.sum() + 1) / 2) / pairs >= 0.6
+
+    latest = rentals.agg(F.max("rental_start_time")).first()[0]
+    cutoff = latest - datetime.timedelta(days=60)
+    earlier_rows = rentals.where((F.col("ingested_at") < F.lit(cutoff)) | (F.col("rental_start_time") == F.lit(latest)))
+    again = demand.user_churn_scores(earlier_rows).toPandas().set_index("user_id")
+    assert again.churn_probability.sort_index().equals(scores.churn_probability.sort_index())
+
+
+def test_quantiles_and_fit_of_one_or_equal_amounts(spark):
+    start = datetime.datetime(2025, 3, 1)
+    rows = [
+        (i, 1, location, amount, start, start + datetime.timedelta(hours=i), start)
+        for i, (location, amount) in enumerate([(1, 5.0), (2, 7.25), (2, 7.25), (2, 7.75), (None, 1.0), (3, None)], 1)
+    ]
+    columns = "rental_id long, vehicle_id long, pickup_location long, total_amount double, "
+    columns += "rental_start_time timestamp, rental_end_time timestamp, ingested_at timestamp"
+    rentals = spark.createDataFrame(rows, columns)
+    found = sorted(tuple(r) for r in estimates.amount_quantiles_by_location(rentals).collect())
+    assert found == [(1, 1, 5.0, 5.0), (2, 3, 7.25, pytest.approx(7.65))]
+    vehicles = spark.createDataFrame([(1, "van")], "vehicle_id long, vehicle_type string")
+    flat = rentals.withColumn("total_amount", F.lit(9.0))
+    (fit,) = estimates.amount_duration_fit(flat, vehicles).collect()
+    assert (fit.vehicle_type, fit.slope, fit.r2, fit.n_rows) == ("van", pytest.approx(0), 1.0, 6)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rentscope.jobs import pipelines
 from rentscope.jobs.sql import reference_sql
 from rentscope.operators import kpis, landing, versions
 from rentscope.plans import incremental, landing_ingest, tables as table_ops, workflow
@@ -328,3 +329,22 @@ def test_stop_while_ranges_are_replaced_loses_no_rental(spark, scratch, monkeypa
     streams.merge_current_rentals(spark, rental(2), target)
     streams.merge_current_rentals(spark, rental(2_000_000), target)
     assert sorted(r.rental_id for r in streams.read_current_rentals(spark, target).collect()) == [1, 2, 2_000_000]
+
+
+def test_nightly_refresh_reports_changes_and_reruns(spark, odd_dir):
+    expected = duck(odd_dir, f"""
+        WITH b AS ({reference_sql("current_rentals")}), a AS ({reference_sql("upsert_landing_into_rentals")}),
+        r AS (SELECT rental_start_time AS s, total_amount AS x, 0 AS after FROM b
+              UNION ALL SELECT rental_start_time, total_amount, 1 FROM a)
+        SELECT strftime(s, '%Y-%m-%d') AS rental_date,
+               count(*) FILTER (after = 0) AS transactions_before, count(*) FILTER (after = 1) AS transactions_after,
+               sum(x) FILTER (after = 0) AS revenue_before, sum(x) FILTER (after = 1) AS revenue_after
+        FROM r WHERE s IS NOT NULL GROUP BY 1""")
+    for _ in range(2):
+        assert_same(pipelines.nightly_kpi_refresh(spark, odd_dir), expected)
+
+
+def test_enriched_rentals_are_replaced_not_added(spark, odd_dir):
+    expected = duck(odd_dir, reference_sql("enriched_rentals"))
+    for _ in range(2):
+        assert_same(pipelines.enriched_rentals(spark, odd_dir), expected)

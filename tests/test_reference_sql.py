@@ -13,6 +13,7 @@ NAMES = available()
 # write, rerun and resume behaviour is covered in test_pipelines.
 PURE = {
     **JOBS,
+    "enriched_rentals": analytics.enriched_rental_rows,
     "ingest_landing_batch": analytics.ingest_landing_rows,
     "upsert_landing_into_rentals": analytics.upsert_landing_rows,
 }
