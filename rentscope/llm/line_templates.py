@@ -1,12 +1,13 @@
 """Drop lines that repeat, fields apart, what an earlier document says.
 
-Lines are parsed with a tree of fixed depth: the first level is the number of
-tokens (separated by single spaces), the next the leading tokens, with digits masked. Below such a leaf a
-template keeps two thirds of the remaining tokens and leaves one third open, so
-a date, name or address in one place does not hide that the line recurs; short
-lines have a single template without open part. A template that several
-documents share marks the line as recurring: it stays in the document with the
-smallest `doc_id` and is dropped from the others.
+Numbers never tell two lines apart if enough words remain beside them. Other
+fields, such as names, are found by comparing lines: a tree of fixed depth sorts
+them by their number of tokens (separated by single spaces) and their leading
+tokens, and below such a leaf each token counts in how many different lines it
+stands at its place. The tokens that most lines share make up the template; up to
+a third of the tokens, those that vary most, are left open, wherever they stand.
+Lines of one template in several documents recur: they stay in the document with
+the smallest `doc_id` and are dropped from the others.
 """
 
 from __future__ import annotations
@@ -18,28 +19,54 @@ from rentscope.session import cut_lineage
 
 #: Tokens that lead to a leaf of the tree.
 LEADING = 2
-#: Lines of fewer tokens after those have no open part: too little would remain.
-LEAST_OPEN = 6
+#: Tokens with a letter that must be the same before anything else may differ.
+LEAST_WORDS = 3
+#: Shorter lines have open fields only if they also hold a number, as few sentences do.
+LONG_LINE = 8
+#: Below this no third of a line can be left open beside `LEAST_WORDS`.
+SHORT_LINE = 5
 
 
-def line_templates(line: Column) -> Column:
-    """Keys of the templates that `line` fits; none for a line without tokens."""
+def _masked(line: Column) -> Column:
+    return F.regexp_replace(F.trim(line), "[0-9]+", "0")
 
-    def keys(tokens: Column) -> Column:
+
+def _is_word(token: Column) -> Column:
+    return token.rlike("\\p{L}")
+
+
+def _line_keys(line: Column) -> Column:
+    """`key`, the same for lines that differ in numbers only, and `leaf`, NULL for
+    lines without open fields. Lines of few words keep their numbers; those of
+    numbers alone have no key, for they are data."""
+
+    def keys(s: Column) -> Column:
+        tokens, numbers = F.split(s["masked"], " "), s["masked"].contains("0")
+        wordy = F.size(F.filter(tokens, _is_word)) >= LEAST_WORDS
+        key = F.when(~numbers | wordy, F.xxhash64(s["masked"])).when(_is_word(s["masked"]), F.xxhash64(F.trim(line), F.lit(0)))
         n = F.size(tokens)
-        third = F.ceil((n - LEADING) / 3).cast("int")
-        leading = F.regexp_replace(F.array_join(F.slice(tokens, 1, LEADING), " "), "[0-9]+", "0")
-        parts = [F.xxhash64(F.slice(tokens, F.lit(LEADING + 1) + i * third, third)) for i in range(3)]
-        return F.array(F.xxhash64(n, leading), *parts, n.cast("long"))
+        leaf = F.when((n >= LONG_LINE) | ((n >= SHORT_LINE) & numbers), F.xxhash64(n, F.slice(tokens, 1, LEADING)))
+        return F.struct(key.alias("key"), F.when(~numbers | wordy, leaf).alias("leaf"))
+
+    # The masked line is computed once: a lambda's argument is a value, not an expression.
+    return F.transform(F.array(F.struct(_masked(line).alias("masked"))), keys)[0]
 
-    def templates(k: Column) -> Column:
-        leaf, parts, n = k[0], [k[1], k[2], k[3]], k[4]
-        opened = [F.xxhash64(leaf, F.lit(i), *(p for j, p in enumerate(parts) if j != i)) for i in range(3)]
-        return F.when(n < LEADING + LEAST_OPEN, F.array(F.xxhash64(leaf, *parts))).otherwise(F.array(*opened))
 
-    # Each step is computed once: a lambda's argument is a value, not an expression.
-    once = lambda value, f: F.transform(F.array(value), f)[0]
-    return once(once(F.split(F.trim(line), " "), keys), templates)
+def _open_templates(lines: DataFrame, kinds: DataFrame) -> DataFrame:
+    """`key`, `first`, `last` and `template` of the lines that share two thirds of their
+    tokens or more with others. `kinds` has a row for each different line."""
+    leaves = kinds.where("leaf IS NOT NULL").groupBy("leaf").agg(F.min("first").alias("a"), F.max("last").alias("b"), F.count("*").alias("n"))
+    several = kinds.join(leaves.where("a < b AND n > 1").select("leaf"), "leaf").select("key", "leaf", "first", "last", "at.*")
+    # A token's key names its leaf and place as well; its lowest bit tells words from others.
+    token = lambda t, i: F.xxhash64("leaf", i, t).bitwiseAND(F.lit(-2)).bitwiseOR(_is_word(t).cast("long"))
+    tokens = lines.join(several, ["id", "version", "place"]).select("key", F.posexplode(F.transform(F.split(_masked(F.col("line")), " "), token)).alias("i", "token")).drop("i")
+    # Repeated rows bring their lines again, so a shared token is one of two different keys.
+    shared = tokens.groupBy("token").agg(F.count("*").alias("lines"), F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("token", "lines")
+    ranked = tokens.join(shared, "token").groupBy("key").agg(F.sort_array(F.collect_set(F.struct("lines", "token")), asc=False).alias("tokens"))
+    sized = ranked.join(several.select("key", "first", "last", "n"), "key").withColumn("least", F.col("n") - F.floor(F.col("n") / 3)).where("size(tokens) >= least")
+    fixed = sized.withColumn("fixed", F.expr("transform(filter(tokens, t -> t.lines >= tokens[int(least) - 1].lines), t -> t.token)"))
+    enough = fixed.where(F.size(F.filter("fixed", lambda t: t.bitwiseAND(F.lit(1)) == 1)) >= LEAST_WORDS)
+    return enough.select("key", "first", "last", F.xxhash64(F.array_sort("fixed")).alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -49,14 +76,20 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     Lines that recur only within one document stay. NULL and empty texts are left
     alone, as are documents with a NULL `doc_id`: nothing tells which came first.
     Repeated rows lose the same lines; different texts under one `doc_id` lose their
-    own. Lines without any token always stay.
+    own. Lines without any token, or of numbers alone, always stay.
     """
     version = F.xxhash64(docs["text"])
-    lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), version.alias("version"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    fitted = cut_lineage(lines.where("trim(line) <> ''").select("id", "version", "place", line_templates(F.col("line")).alias("templates")))
-    each = fitted.select("id", "version", "place", F.explode("templates").alias("template"))
-    shared = each.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("template", "first")
-    dropped = each.join(shared, "template").where("id > first").groupBy("id", "version").agg(F.collect_set("place").alias("places"))
+    lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), version.alias("version"), F.posexplode(F.split("text", "\n")).alias("place", "line")).where("trim(line) <> ''")
+    n = F.size(F.split(F.trim("line"), " ")).alias("n")
+    fitted = cut_lineage(lines.select("id", "version", "place", n, _line_keys(F.col("line")).alias("keys")).select("id", "version", "place", "n", "keys.*").where("key IS NOT NULL"))
+    at = F.min(F.struct("id", "version", "place", "n")).alias("at")
+    kinds = fitted.groupBy("key", "leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"), at)
+    opened = cut_lineage(_open_templates(lines, kinds))
+    earliest = opened.groupBy("template").agg(F.min("first").alias("earliest"), F.max("last").alias("b")).where("earliest < b")
+    alike = opened.join(earliest, "template").where("last > earliest").select("key", F.col("earliest").alias("first"))
+    same = kinds.where("first < last").select("key", "first")
+    recurring = same.unionByName(alike).groupBy("key").agg(F.min("first").alias("first"))
+    dropped = fitted.join(recurring, "key").where("id > first").groupBy("id", "version").agg(F.collect_set("place").alias("places"))
     places = dropped["places"]
     left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(places, i)), "\n")
     changed = F.when(places.isNull(), docs["text"]).otherwise(left).alias("text")

@@ -81,6 +81,27 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert found[4]["text"] is None and found[5]["text"] == "" and found[None]["text"] == "first own line"
 
 
+def test_lines_recur_with_other_fields_anywhere_but_not_by_numbers_alone(spark):
+    """All names and orders here are made up for the test."""
+    recurring = [
+        ("Page views today: 1234", "Page views today: 99"),
+        ("Order #1 shipped on 2024-01-05 to John Smith", "Order #22 shipped on 2023-11-30 to Mary Jones"),
+        ("Written for you by Ann in the town of Rome with care", "Written for you by Bob in the town of Oslo with care"),
+        ("Home", "Home"),
+    ]
+    distinct = [("1999", "2001"), ("Chapter 1", "Chapter 2"), ("We like cats", "We like dogs"), ("7", "7"), ("He went to the store", "He went to the bank")]
+    docs = spark.createDataFrame([(i, "\n".join(pair[i] for pair in recurring + distinct)) for i in (0, 1)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split("\n") for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == {0: [a for a, _ in recurring + distinct], 1: [b for _, b in distinct]}
+
+
+def test_a_common_name_does_not_split_a_template(spark):
+    """All names here are made up for the test."""
+    names = ["John Smith", "Mary Jones", "John Brown", "John Smith", "Zoe Brown"]
+    docs = spark.createDataFrame([(i, f"Order #{i} shipped on 2024-01-0{i} to {name}") for i, name in enumerate(names)], "doc_id long, text string")
+    assert {r["doc_id"]: r["lines_dropped"] for r in line_templates.drop_recurring_lines(docs).collect()} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1}
+
+
 def test_texts_under_one_id_or_none_are_documents_of_their_own(spark):
     first, second = (" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "stone"))
     rows = [(1, f"{first}\nshared line"), (5, f"shared line\n{first}"), (5, f"{second}\nshared line"), (None, second), (None, "alone"), (None, "alone")]
