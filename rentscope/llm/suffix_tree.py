@@ -1,22 +1,24 @@
 """Score texts with a probabilistic suffix tree over words.
 
-A state of the tree is a context of one or two preceding words, kept if it is
-frequent enough and the words that follow it differ from those that follow its
+A state of the tree is a context of one or two preceding words, kept if it occurs
+often enough to judge and the words that follow it differ from those that follow its
 own suffix. The probability of a word comes from the longest kept suffix of what
 precedes it, smoothed with that of the next shorter one, down to the word's own
 share of the corpus.
 
-Frequent contexts are few by definition (at most `1 / min_share` of either
-length), so tasks receive them as a table; the counts of words in their contexts
-grow with the corpus and stay distributed. Three passes read the texts:
+The states grow with the corpus and stay distributed. Only sequences that make up a
+fixed share of the corpus, which are few by definition, are counted ahead and sent to
+all tasks, so that no common word gathers in one task; the scores do not depend on
+that share. Three passes read the texts:
 
 1. each task reports its distinct words and locally frequent sequences;
-2. the candidates are counted exactly, with a digest of what follows them;
-3. every position is sent to the task that counts its rarest known part, where
-   it is scored as well. Positions whose parts are all frequent are scored on
-   the spot, so no common word gathers in one task.
+2. the frequent sequences are counted exactly, with a digest of what follows them;
+3. every position is sent to the task that counts its shortest sequence that is not
+   frequent. There the sequences that end at the position are counted and tested as
+   contexts. The counts return to their text, where those of one position are the
+   contexts of the next.
 
-Words are identified by a 64-bit hash.
+Words are identified by a 64-bit hash, the words before them by half of it.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ CLASSES = 16
 #: A context is kept if twice the log-likelihood ratio of the classes exceeds this
 #: (chi-squared with 15 degrees of freedom: one in ten million by chance).
 DIVERGENCE = 61.0
+#: Occurrences from which that test can judge a context (about six a class).
+LEAST_COUNT = 100
 #: Positions that one counting step handles on average.
 BUCKET_POSITIONS = 2_000_000
 
@@ -55,11 +59,14 @@ def join_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Symbols:
-    """All positions of several texts: the word, the one and the two before it."""
+    """All positions of several texts: the word, short forms of the one and the two
+    before it, the sequence of two that ends there, and the class of what follows."""
 
     word: np.ndarray
-    one: np.ndarray
-    two: np.ndarray
+    before: np.ndarray
+    earlier: np.ndarray
+    pair: np.ndarray
+    follows: np.ndarray
     text: np.ndarray
     lengths: np.ndarray
 
@@ -75,11 +82,14 @@ def symbols(texts: pa.Array) -> Symbols:
         word[ranges(found.first[:-1] + np.arange(len(texts)), counts)] = np.maximum(hashes, 2)[code]
     lengths = counts + 1
     begins = np.cumsum(lengths) - lengths
-    before = np.concatenate([[NONE], word[:-1]])
+    short = np.maximum(word >> np.uint64(32), 1)
+    before = np.concatenate([[NONE], short[:-1]])
     before[begins] = NONE
     earlier = np.concatenate([[NONE], before[:-1]])
     earlier[begins] = NONE
-    return Symbols(word, before, join_keys(earlier, before), np.repeat(np.arange(len(texts)), lengths), lengths)
+    follows = np.append(word[1:] % np.uint64(CLASSES), 0).astype(np.int64)
+    follows[word == END] = CLASSES
+    return Symbols(word, before, earlier, join_keys(before, word), follows, np.repeat(np.arange(len(texts)), lengths), lengths)
 
 
 def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -92,13 +102,16 @@ def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nda
 
 @dataclass
 class Tree:
-    """What tasks need to know: totals, and the frequent contexts."""
+    """What tasks need to know: totals, and the frequent sequences."""
 
     tokens: int = 0
     kinds: int = 0
     keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
     counts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     kept: np.ndarray = field(default_factory=lambda: np.empty(0, bool))
+    #: Classes of the words that follow each sequence, and of all words that follow one.
+    follow: np.ndarray = field(default_factory=lambda: np.empty((0, CLASSES), np.int64))
+    everything: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES))
 
     def place(self, keys: np.ndarray) -> np.ndarray:
         """Where each key stands in the table, or the table's length."""
@@ -116,6 +129,14 @@ class Tree:
         return (count + 0.5) / (self.tokens + 0.5 * (self.kinds + 1))
 
 
+def diverges(own: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Whether contexts are states, by the classes that follow them and their suffixes."""
+    total = own.sum(axis=1)
+    expected = suffix / np.maximum(suffix.sum(axis=-1, keepdims=True), 1) * total[:, None]
+    ratio = 2 * np.where(own > 0, own * np.log(np.maximum(own, 1e-9) / np.maximum(expected, 1e-9)), 0).sum(axis=1)
+    return (total >= LEAST_COUNT) & (ratio > DIVERGENCE)
+
+
 def _local_counts(texts: DataFrame, path: str, share: float) -> None:
     """First pass: distinct training words by bucket, and sequences of one or two
     words that make up `share` of a run of text or more."""
@@ -134,7 +155,7 @@ def _local_counts(texts: DataFrame, path: str, share: float) -> None:
         for part in slices(_training(batches)):
             all_of = symbols(part.column("text"))
             seen = np.union1d(seen, all_of.word)
-            keys, counts = counted(np.concatenate([all_of.one, all_of.two]))
+            keys, counts = counted(np.concatenate([all_of.word, all_of.pair]))
             common = (counts >= share * len(all_of.word)) & (keys != NONE)
             yield row(-1, len(all_of.word), keys[common].tobytes(), counts[common].tobytes())
             if len(seen) > 2_000_000:
@@ -183,10 +204,10 @@ def _read_back(rows: list, column: str, dtype) -> np.ndarray:
 
 
 def learn(texts: DataFrame, min_share: float = 5e-5) -> Tree:
-    """The tree's contexts, from the rows of `texts` (`text`) where `learn` is true.
+    """Totals and frequent sequences of the rows of `texts` (`text`) where `learn` is true.
 
-    Contexts are all sequences of one or two words that make up `min_share` of
-    the training positions or more and pass the divergence test.
+    Frequent are all sequences of one or two words that make up `min_share` of the
+    training positions or more; the other states are found where they are counted.
     """
     spark = texts.sparkSession
     path = f"{work_dir(spark, 'suffix_tree', fresh=True)}/local_counts"
@@ -204,7 +225,7 @@ def learn(texts: DataFrame, min_share: float = 5e-5) -> Tree:
     spread = reports.selectExpr("CAST(rand(1) * 0 AS int) AS bucket", "keys", "counts")
     enough = lambda k, c: (k[c >= min_share / 2 * tokens], c[c >= min_share / 2 * tokens])
     tree.keys = _merge_reports(spread, enough)
-    return _test_contexts(texts, tree, min_share)
+    return _test_frequent(texts, tree, min_share)
 
 
 def _merge_reports(rows: DataFrame, enough) -> np.ndarray:
@@ -226,25 +247,24 @@ def _merge_reports(rows: DataFrame, enough) -> np.ndarray:
     return np.sort(_read_back(merged.collect(), "keys", np.uint64))
 
 
-def _test_contexts(texts: DataFrame, tree: Tree, min_share: float) -> Tree:
+def _test_frequent(texts: DataFrame, tree: Tree, min_share: float) -> Tree:
     """Second pass: count the candidates exactly and compare what follows them."""
-    size = len(tree.keys) + 1
+    size, width = len(tree.keys) + 1, CLASSES + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        follow = np.zeros((3, size * CLASSES), np.int64)  # after one word, after two, and after the last of two
+        follow = np.zeros(size * width, np.int64)
         parent = np.full(size, size - 1, np.int32)
         for part in slices(_training(batches)):
             all_of = symbols(part.column("text"))
-            kind = (all_of.word % np.uint64(CLASSES)).astype(np.int64)
-            for i, context in enumerate((all_of.one, all_of.two)):
-                follow[i] += np.bincount(tree.place(context) * CLASSES + kind, minlength=size * CLASSES)
-            two = tree.place(all_of.two)
-            parent[two] = tree.place(all_of.one)
+            one, two = tree.place(all_of.word), tree.place(all_of.pair)
+            for sequence in (one, two):
+                follow += np.bincount(sequence * width + all_of.follows, minlength=size * width)
+            parent[two] = one
         for at in range(0, size, 4096):
             own = slice(at, min(at + 4096, size))
-            counts = follow[:2].reshape(2, size, CLASSES)[:, own].sum(axis=0)
+            counts = follow.reshape(size, width)[own]
             if counts.any():
-                columns = [pa.array([at // 4096], pa.int32()), pa.array([counts.astype(np.int64).tobytes()], pa.binary()), pa.array([parent[own].tobytes()], pa.binary())]
+                columns = [pa.array([at // 4096], pa.int32()), pa.array([counts.tobytes()], pa.binary()), pa.array([parent[own].tobytes()], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "counts", "parents"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,25 +275,27 @@ def _test_contexts(texts: DataFrame, tree: Tree, min_share: float) -> Tree:
 
     kind = "bucket int, counts binary, parents binary"
     summed = texts.mapInArrow(run, kind).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add, kind)
-    rows = sorted(summed.collect(), key=lambda r: r["bucket"])  # as many values as there may be frequent contexts
-    follow = np.zeros((-(-size // 4096) * 4096, CLASSES), np.int64)
+    rows = sorted(summed.collect(), key=lambda r: r["bucket"])  # as many values as there may be frequent sequences
+    follow = np.zeros((-(-size // 4096) * 4096, width), np.int64)
     parent = np.full(len(follow), size - 1, np.int64)
     for r in rows:
-        own = np.frombuffer(r["counts"], np.int64).reshape(-1, CLASSES)
+        own = np.frombuffer(r["counts"], np.int64).reshape(-1, width)
         follow[r["bucket"] * 4096 :][: len(own)] = own
         parent[r["bucket"] * 4096 :][: len(own)] = np.frombuffer(r["parents"], np.int32)
-    own = follow[: size - 1].astype(float)
-    total = own.sum(axis=1)
+    total, follow = follow[: size - 1].sum(axis=1), follow[:size, :CLASSES]
     # The suffix of a single word is the empty context, which everything follows.
-    everything = follow[:size].sum(axis=0) / 2
-    suffix = np.where((parent[: size - 1] < size - 1)[:, None], follow[np.minimum(parent[: size - 1], size - 1)], everything)
-    expected = suffix / np.maximum(suffix.sum(axis=1, keepdims=True), 1) * total[:, None]
-    ratio = 2 * np.where(own > 0, own * np.log(np.maximum(own, 1e-9) / np.maximum(expected, 1e-9)), 0).sum(axis=1)
+    everything = follow.sum(axis=0) / 2
+    parent = parent[: size - 1]
+    suffix = np.where((parent < size - 1)[:, None], follow[parent], everything)
     frequent = total >= min_share * tree.tokens
-    return Tree(tree.tokens, tree.kinds, tree.keys[frequent], total[frequent].astype(np.int64), (ratio > DIVERGENCE)[frequent])
+    kept = diverges(follow[:-1], suffix)
+    return Tree(tree.tokens, tree.kinds, tree.keys[frequent], total[frequent], kept[frequent], follow[:-1][frequent], everything)
 
 
-SENT = "bucket int, row long, doc_id long, learn boolean, texts int, words binary, one binary, two binary, text binary, score double, base double, known long, length long"
+#: A row for each text, and one for each run of positions that go to one bucket.
+SENT = "bucket int, slice long, text int, doc_id long, learn boolean, length long, words binary, before binary, earlier binary, places binary, follows binary"
+COUNTED = "bucket long, text int, doc_id long, learn boolean, length long, places binary, ones binary, twos binary, threes binary, kept binary"
+SCORED = "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_texts(texts: DataFrame, tree: Tree, strength: float = 4000.0) -> DataFrame:
@@ -283,92 +305,114 @@ def score_texts(texts: DataFrame, tree: Tree, strength: float = 4000.0) -> DataF
     """
     buckets = max(64, tree.tokens // BUCKET_POSITIONS)
 
-    def probability(count: np.ndarray, one: np.ndarray, with_one: np.ndarray, two: np.ndarray, with_two: np.ndarray) -> np.ndarray:
-        """Of words seen `count` times, `with_one` and `with_two` times in contexts seen `one` and `two` times."""
-        share = tree.base(count)
-        for context, both in ((one, with_one), (two, with_two)):
-            share = np.where(context > 0, (both + strength * share) / (context + strength), share)
-        return share
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        kept = np.append(np.where(tree.kept, tree.counts, 0), 0)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = TaskContext.get().partitionId() << 32
         for part in slices(batches):
             all_of, n = symbols(part.column("text")), part.num_rows
-            one, two = tree.place(all_of.one), tree.place(all_of.two)
-            uses_one, uses_two = kept[one] > 0, kept[two] > 0
-            pair = join_keys(all_of.one, all_of.word)
-            count, with_one = tree.count(all_of.word), tree.count(pair)
-            # The first part of a position that is not frequent names its bucket.
-            triple = join_keys(all_of.two, all_of.word)
-            key = np.where(count == 0, all_of.word, np.where(uses_one & (with_one == 0), pair, np.where(uses_two, triple, NONE)))
-            here = key == NONE
-            share = probability(count[here], kept[one[here]], with_one[here], np.zeros(1), np.zeros(1))
-            sums = lambda values: np.bincount(all_of.text[here], values, n)
-            arrays = {
-                "bucket": np.arange(row, row + n) % buckets, "row": np.arange(row, row + n), "doc_id": part.column("doc_id"), "learn": part.column("learn"),
-                "score": sums(np.log10(share)), "base": sums(np.log10(tree.base(count[here]))), "known": sums(None), "length": all_of.lengths,
+            arrays = {"bucket": (piece + np.arange(n)) % buckets, "slice": np.full(n, piece), "text": np.arange(n), "doc_id": part.column("doc_id"), "learn": part.column("learn"), "length": all_of.lengths}
+            yield _rows(n, arrays, SENT)
+            # The shortest sequence that is not frequent names the bucket; where the text begins before it, any will do.
+            places = np.arange(len(all_of.word))
+            key = np.where(tree.count(all_of.word) == 0, all_of.word, np.where(tree.count(all_of.pair) == 0, all_of.pair, join_keys(all_of.earlier, all_of.pair)))
+            bucket = (np.where(key == NONE, places.astype(np.uint64), key) % np.uint64(buckets)).astype(np.int32)
+            order = np.lexsort((all_of.word, bucket))
+            bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+            learn = part.column("learn").to_numpy(zero_copy_only=False)[all_of.text]
+            sent = {
+                "words": all_of.word, "before": all_of.before.astype(np.uint32), "earlier": all_of.earlier.astype(np.uint32),
+                "places": places.astype(np.uint32), "follows": (all_of.follows + 32 * learn).astype(np.uint8),
             }
-            yield _rows(n, arrays)
-            sent = np.flatnonzero(~here)
-            bucket = (key[sent] % np.uint64(buckets)).astype(np.int32)
-            order = np.lexsort((all_of.word[sent], bucket))
-            sent, bucket = sent[order], bucket[order]
-            bounds = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
-            learn = part.column("learn").to_numpy(zero_copy_only=False)
-            small = np.uint16 if n < 1 << 15 else np.uint32
-            text = (all_of.text * 2 + learn[all_of.text]).astype(small)
-            packed = {"words": all_of.word, "one": np.where(uses_one, one + 1, 0).astype(np.uint32), "two": np.where(uses_two, two + 1, 0).astype(np.uint32), "text": text}
-            runs = [sent[a:b] for a, b in zip(bounds[:-1], bounds[1:]) if b > a]
-            arrays = {k: pa.array([v[r].tobytes() for r in runs], pa.binary()) for k, v in packed.items()}
-            arrays |= {"bucket": bucket[[a for a, b in zip(bounds[:-1], bounds[1:]) if b > a]], "row": np.full(len(runs), row), "texts": np.full(len(runs), small().itemsize)}
-            yield _rows(len(runs), arrays)
-            row += n
-
-    def count_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "doc_id", "learn", "score", "base", "known", "length"]
+            runs = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            arrays = {k: pa.array([v[r].tobytes() for r in runs], pa.binary()) for k, v in sent.items()}
+            yield _rows(len(runs), arrays | {"bucket": bucket[order][bounds[:-1]], "slice": np.full(len(runs), piece)}, SENT)
+            piece += 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in by_bucket(batches):
             packed = bucket.column("words").is_valid()
-            yield pa.RecordBatch.from_arrays([bucket.filter(pa.compute.invert(packed)).column(c) for c in names], names)
-            bucket = bucket.filter(packed)
+            heads, bucket = bucket.filter(pa.compute.invert(packed)), bucket.filter(packed)
+            yield _rows(heads.num_rows, {"bucket": heads.column("slice")} | {c: heads.column(c) for c in ("text", "doc_id", "learn", "length")}, COUNTED)
             if not bucket.num_rows:
                 continue
             joined = lambda c, t: np.concatenate([np.frombuffer(x.as_buffer(), t) for x in bucket.column(c)])
-            word, one, two = joined("words", np.uint64), joined("one", np.uint32).astype(np.int64), joined("two", np.uint32).astype(np.int64)
-            texts = [np.frombuffer(x.as_buffer(), f"<u{w.as_py()}").astype(np.int64) for x, w in zip(bucket.column("text"), bucket.column("texts"))]
-            rows = np.concatenate([r + (t >> 1) for r, t in zip(bucket.column("row").to_numpy(), texts)])
-            learn = np.concatenate(texts) & 1
-            code = np.unique(word, return_inverse=True)[1]
-
-            def within(code: np.ndarray, keys: np.ndarray) -> np.ndarray:
-                """How often training positions have the same code; known totals go before."""
-                own = np.bincount(code, learn)[code]
-                known = tree.count(keys)
-                return np.where(known > 0, known, own)
-
-            pair = np.unique(code * (len(tree.keys) + 2) + one, return_inverse=True)[1]
-            triple = np.unique(code * (len(tree.keys) + 2) + two, return_inverse=True)[1]
-            contexts, keys = np.concatenate([[0], tree.counts]), np.concatenate([[NONE], tree.keys])
-            count = within(code, word)
-            share = probability(count, contexts[one], within(pair, join_keys(keys[one], word)), contexts[two], np.bincount(triple, learn)[triple])
-            kinds, own = np.unique(rows, return_inverse=True)
-            sums = [np.bincount(own, x, len(kinds)) for x in (np.log10(share), np.log10(tree.base(count)), count > 0)]
-            none = pa.nulls(len(kinds))
-            arrays = [pa.array(kinds), none.cast(pa.int64()), none.cast(pa.bool_()), pa.array(sums[0]), pa.array(sums[1]), pa.array(sums[2].astype(np.int64)), none.cast(pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    parts = texts.mapInArrow(run, SENT).repartition("bucket").sortWithinPartitions("bucket")
-    scored = parts.mapInArrow(count_and_score, "row long, doc_id long, learn boolean, score double, base double, known long, length long")
-    return scored.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("learn").alias("learn"), F.sum("length").alias("n_tokens"), F.sum("known").alias("n_known"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score"),
-    ).drop("row")
-
-
-def _rows(n: int, arrays: dict) -> pa.RecordBatch:
-    """A batch in the form of `SENT`, with NULL in the columns not given."""
+            found = _count_sequences(tree, joined("words", np.uint64), joined("before", np.uint32), joined("earlier", np.uint32), joined("follows", np.uint8))
+            bounds = np.cumsum([len(x.as_buffer()) for x in bucket.column("follows")])[:-1]
+            arrays = {k: pa.array([_pack(x) for x in np.split(v, bounds)], pa.binary()) for k, v in zip(("ones", "twos", "threes", "kept"), found)}
+            yield _rows(bucket.num_rows, arrays | {"bucket": bucket.column("slice"), "places": bucket.column("places")}, COUNTED)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in by_bucket(batches):
+            packed = piece.column("places").is_valid()
+            heads, runs = piece.filter(pa.compute.invert(packed)).sort_by("text"), piece.filter(packed)
+            lengths = heads.column("length").to_numpy()
+            places = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in runs.column("places")])
+            one, two, three, kept = np.zeros((4, len(places)), np.int64)
+            for name, values in (("ones", one), ("twos", two), ("threes", three), ("kept", kept)):
+                values[places] = np.concatenate([_unpack(x.as_buffer()) for x in runs.column(name)])
+            begins = np.cumsum(lengths) - lengths
+            base = share = tree.base(one)
+            for bit, own, both in ((1, one, two), (2, two, three)):
+                context = np.concatenate([[0], np.where(kept & bit, own, 0)[:-1]])
+                context[begins] = 0
+                share = np.where(context > 0, (both + strength * share) / (context + strength), share)
+            sums = lambda values: np.add.reduceat(values, begins)
+            arrays = {"doc_id": heads.column("doc_id"), "learn": heads.column("learn"), "n_tokens": lengths, "n_known": sums((one > 0).astype(np.int64)), "base_score": sums(np.log10(base)), "score": sums(np.log10(share))}
+            yield _rows(len(lengths), arrays, SCORED)
+
+    counts = texts.mapInArrow(send, SENT).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, COUNTED)
+    return counts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(score, SCORED)
+
+
+def _count_sequences(tree: Tree, word: np.ndarray, before: np.ndarray, earlier: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How often the one, two and three words that end at each position occur in
+    training, and which are states: 1 for the single word, 2 for the two."""
+    learn, follows = follows >= 32, follows % 32
+    pair = join_keys(before.astype(np.uint64), word)
+
+    def total(keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        kinds, first, code = np.unique(keys, return_index=True, return_inverse=True)
+        known = tree.count(kinds)
+        return kinds, first, code, np.where(known > 0, known, np.bincount(code, learn, len(kinds)).astype(np.int64))
+
+    def following(kinds: np.ndarray, code: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sequences to test, where each stands among them, and what follows them."""
+        tested = np.flatnonzero((tree.count(kinds) == 0) & (count >= LEAST_COUNT) & (kinds != NONE))
+        slot = np.full(len(kinds), -1)
+        slot[tested] = np.arange(len(tested))
+        used = (slot[code] >= 0) & learn & (follows < CLASSES)
+        return tested, slot, np.bincount(slot[code[used]] * CLASSES + follows[used], minlength=len(tested) * CLASSES).reshape(-1, CLASSES)
+
+    words, _, word_code, one = total(word)
+    pairs, first, pair_code, two = total(pair)
+    _, _, code, three = total(join_keys(earlier.astype(np.uint64), pair))
+    kept_one, kept_two = (np.append(tree.kept, False)[tree.place(kinds)] for kinds in (words, pairs))
+    tested, slot, after_word = following(words, word_code, one)
+    kept_one[tested] = diverges(after_word, tree.everything)
+    tested, _, after_pair = following(pairs, pair_code, two)
+    # The suffix of two words is the last: frequent, or counted here as well.
+    last = word_code[first[tested]]
+    at = tree.place(words[last])
+    suffix = np.zeros((len(tested), CLASSES), np.int64)
+    frequent = at < len(tree.keys)
+    suffix[frequent], suffix[~frequent] = tree.follow[at[frequent]], after_word[slot[last[~frequent]]]
+    kept_two[tested] = diverges(after_pair, suffix)
+    return one[word_code], two[pair_code], three[code], kept_one[word_code] + 2 * kept_two[pair_code]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the largest needs, which the first byte tells."""
+    kind = np.min_scalar_type(int(values.max()))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def _unpack(data: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1)
+
+
+def _rows(n: int, arrays: dict, form: str) -> pa.RecordBatch:
+    """A batch in the given form, with NULL in the columns not given."""
     kinds = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary(), "double": pa.float64()}
-    schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in SENT.split(", "))])
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in form.split(", "))])
     column = lambda f: pa.nulls(n, f.type) if f.name not in arrays else arrays[f.name] if isinstance(arrays[f.name], pa.Array) else pa.array(arrays[f.name]).cast(f.type)
     return pa.RecordBatch.from_arrays([column(f) for f in schema], schema=schema)
 
