@@ -4,7 +4,8 @@ The state folder holds one partition of sums per export day (`deltas/`), each by
 rental start day, and a log of the newest export day that is complete
 (`progress/`). A run reads the rentals exported on that day or later, once, and
 replaces those partitions. The newest day is always taken again, because more of
-its rows may have arrived. Progress is recorded last: a run that stops anywhere is
+its rows may have arrived; so are rentals without an export time, which have a
+partition of their own. Progress is recorded last: a run that stops anywhere is
 repeated by the next one, and replacing a partition never counts a row twice.
 """
 
@@ -34,7 +35,7 @@ def write_deltas(spark: SparkSession, rentals: DataFrame, state_dir: str) -> Non
     done = completed_day(spark, state_dir)
     rows = rentals.where(F.col("rental_start_time").isNotNull())
     if done is not None:
-        rows = rows.where(F.col("ingested_at") >= F.timestamp_seconds(F.lit(done * 86_400)))
+        rows = rows.where(F.col("ingested_at").isNull() | (F.col("ingested_at") >= F.timestamp_seconds(F.lit(done * 86_400))))
     deltas = rows.groupBy(utc_day_number("ingested_at").alias("export_day"), rental_day().alias("day")).agg(
         F.count("rental_id").alias("n"), F.sum("total_amount").alias("amount_sum")
     )

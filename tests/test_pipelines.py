@@ -85,6 +85,16 @@ def test_incremental_daily_kpis_survive_stops_and_late_rows(spark, odd_dir, scra
         assert_same(incremental.read_daily_kpis(spark, state), expected.toPandas(), rel=1e-9)
 
 
+def test_incremental_daily_kpis_take_in_late_rows_without_export_time(spark, odd_dir, scratch):
+    tx = tables.rentals(spark, odd_dir)
+    tx = tx.withColumn("ingested_at", F.when(F.col("rental_id") % 3 != 0, F.col("ingested_at")))
+    state = f"{scratch}/without_export_time"
+    for seen in (tx.where("ingested_at IS NOT NULL OR rental_id % 2 = 0"), tx, tx):
+        incremental.update_daily_kpis(spark, seen, state)
+    expected = kpis.daily_kpis(tx).select("rental_date", "total_transactions", "total_revenue")
+    assert_same(incremental.read_daily_kpis(spark, state), expected.toPandas(), rel=1e-9)
+
+
 def test_landing_ingest_loads_no_file_twice(spark, odd_dir, scratch):
     landed = tables.landing(spark, odd_dir)
     state = f"{scratch}/ingest"
