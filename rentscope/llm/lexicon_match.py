@@ -25,6 +25,8 @@ from rentscope.llm.text import cut, distinct, doc_texts, lower_ascii, raw_bytes,
 SIZES, PARTS = 5, 24
 #: Bytes of a fingerprint: the hash of all lexicon words, then 16 bits for each part.
 BYTES = 8 + 2 * SIZES * PARTS
+#: Bytes of text fingerprinted at a time, and different words that a task counts before it reports them.
+BATCH_BYTES, LOCAL_WORDS = 2 << 20, 1_000_000
 #: Parts of one size that must hold words of either text to compare the two by them.
 LEAST_PARTS = 8
 
@@ -47,6 +49,13 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, pairs // max(len(kinds), 1), pairs % max(len(kinds), 1)
 
 
+def distinct_places(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places below `size` that occur in `at`, after `at` in terms of these."""
+    used = np.zeros(size, bool)
+    used[at] = True
+    return (np.cumsum(used) - 1)[at], np.flatnonzero(used)
+
+
 def learn_lexicon(docs: DataFrame, rarest: float = 5e-4, commonest: float = 0.02) -> np.ndarray:
     """Hashes, in order, of the words that between `rarest` and `commonest` of all documents hold.
 
@@ -57,13 +66,13 @@ def learn_lexicon(docs: DataFrame, rarest: float = 5e-4, commonest: float = 0.02
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         rows = lambda: pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(counts)], ["term", "docs"])
-        for part in slices(batches):
+        for part in slices(batches, limit=BATCH_BYTES):
             hashes, _, word = _terms(part.column("text"))
             both = np.concatenate([kinds, hashes])
             held = np.concatenate([counts, np.bincount(word, minlength=len(hashes))])
             kinds, code = np.unique(both, return_inverse=True)
             counts = np.bincount(code, held, len(kinds)).astype(np.int64)
-            if len(kinds) > 2_000_000:
+            if len(kinds) > LOCAL_WORDS:
                 yield rows()
                 kinds, counts = kinds[:0], counts[:0]
         yield rows()
@@ -86,25 +95,26 @@ def fingerprint_texts(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     telling = (lexicon[at] == hashes)[word] if len(lexicon) else np.zeros(len(word), bool)
     some = np.bincount(text[telling], minlength=n) > 0
     used = telling | ~some[text]
-    text, word = text[used], word[used]
+    text, (word, kinds) = text[used], distinct_places(word[used], len(hashes))
+    hashes = hashes[kinds]
 
-    def hashed(own: np.ndarray, salt: int, dtype) -> np.ndarray:
-        """One value for each text's words among `own`; 0 for none. Equal sets have
-        equal sums, which stay exact up to two million words."""
-        total = np.bincount(text[own], (_mixed(hashes, salt) >> np.uint64(32))[word[own]].astype(float), n)
-        count = np.bincount(text[own], minlength=n)
-        value = (_mixed(total.astype(np.uint64), salt) >> np.uint64(64 - 8 * np.dtype(dtype).itemsize)).astype(dtype)
-        return np.where(count > 0, np.maximum(value, 1), 0).astype(dtype)
+    def hashed(text: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
+        """One value for each text's words; 0 for none. Equal sets have equal sums,
+        which stay exact up to two million words."""
+        total = np.bincount(text, values, n).astype(np.uint64)
+        return np.where(total > 0, np.maximum(_mixed(total) >> np.uint64(64 - bits), 1), 0)
 
     out = np.zeros((n, BYTES), np.uint8)
-    out[:, :8] = hashed(np.arange(len(word)), 1, ">u8").view(np.uint8).reshape(n, 8)
     parts = np.zeros((n, SIZES, PARTS), ">u2")
     for j in range(PARTS):
-        draw = _mixed(hashes, j + 2)[word]
-        own = np.arange(len(word))
+        draw = _mixed(hashes, j + 1)
+        of, own, value = text, word, (draw >> np.uint64(32)).astype(float) + 1
+        if not j:
+            out[:, :8] = hashed(of, value[own], 64).astype(">u8").view(np.uint8).reshape(n, 8)
         for size in range(SIZES):
-            own = own[draw[own] >> np.uint64(2 * size) & np.uint64(3) == 0]
-            parts[:, size, j] = hashed(own, j + 2, ">u2")
+            inside = (draw >> np.uint64(2 * size) & np.uint64(3) == 0)[own]
+            of, own = of[inside], own[inside]
+            parts[:, size, j] = hashed(of, value[own], 16)
     out[:, 8:] = parts.reshape(n, -1).view(np.uint8)
     return out
 
@@ -137,7 +147,7 @@ def fingerprint_columns(rows: DataFrame, texts: dict[str, str], lexicon: np.ndar
     others = [c for c in rows.columns if c not in texts]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, next(iter(texts.values()))):
+        for part in slices(batches, next(iter(texts.values())), BATCH_BYTES):
             own = [fingerprint_texts(part.column(c).fill_null(""), sent.value) for c in texts.values()]
             prints = [pa.array([row.tobytes() for row in x], pa.binary()) for x in own]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), *prints], [*others, *texts])

@@ -9,12 +9,15 @@ The manifest is a table of nodes. A node's row links it to an ancestor up to `SP
 levels above and holds the siblings on the way there, so that even a tree of billions
 of rows is climbed in a few steps. A recursive query climbs from all leaves at once:
 in each step it appends the siblings to the leaf's proof and folds them into its
-digest. An unchanged leaf ends at the root's digest.
+digest. An unchanged leaf ends at the root's digest. Leaves are read with their own
+siblings, so only the far fewer nodes above them are looked up.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +34,19 @@ TOP_TREE = -1
 
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-#: The state of a climb: where the leaf has come to, its digest folded so far, and its siblings.
-CLIMB = """
+#: A digest and a proof after one more row of the way up.
+FOLDED = "aggregate(siblings, folded, (h, s) -> unhex(sha2(lower(concat(hex(s.before), hex(h), hex(s.after))), 256)))"
+PROOF = "aggregate(siblings, proof, (p, s) -> concat(p, s.before, s.after))"
+#: Climb from the leaves' own rows through those of the nodes above, step by step.
+CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT id, leaf, tree, 0 AS step, place, received AS folded, CAST(NULL AS BINARY) AS subroot, X'' AS proof FROM {leaves}
+    SELECT leaf, up_tree, up_step, up_place, subroot, {FOLDED} AS folded, {PROOF} AS proof
+    FROM (SELECT *, leaf.received AS folded, X'' AS proof FROM {{leaves}})
     UNION ALL
-    SELECT c.id, c.leaf, n.up_tree, n.up_step, n.up_place,
-        aggregate(n.siblings, c.folded, (h, s) -> unhex(sha2(lower(concat(hex(s.before), hex(h), hex(s.after))), 256))),
-        coalesce(c.subroot, n.subroot),
-        aggregate(n.siblings, c.proof, (p, s) -> concat(p, s.before, s.after))
-    FROM climb c JOIN {nodes} n ON c.tree = n.tree AND c.step = n.step AND c.place = n.place
+    SELECT c.leaf, n.up_tree, n.up_step, n.up_place, coalesce(c.subroot, n.subroot), {FOLDED}, {PROOF}
+    FROM climb c JOIN {{nodes}} n ON c.up_tree = n.tree AND c.up_step = n.step AND c.up_place = n.place
 )
-SELECT id, leaf, coalesce(subroot, folded) AS subroot, proof, folded FROM climb WHERE tree = {top_tree} AND step = {top_step}
+SELECT leaf.id, leaf.digest AS leaf, subroot, proof, folded FROM climb WHERE up_tree = {{top_tree}} AND up_step = {{top_step}}
 """
 
 
@@ -63,15 +67,15 @@ def _parents(level: Column) -> Column:
 
 
 def _stored_levels(level: DataFrame, step: int) -> DataFrame:
-    """Up to `SPAN` levels above `level` (`tree`, `nodes`, `place`, `digest`): a row for
-    each node whose ancestor there is the same, with all digests between."""
+    """Up to `SPAN` levels above `level` (`tree`, `nodes`, `place`, `node` with its
+    `digest`): a row for each set of nodes whose ancestor there is the same."""
     width = ARITY**SPAN
     block = F.floor(F.col("place") / width).alias("block")
-    blocks = level.groupBy("tree", "nodes", block).agg(F.sort_array(F.collect_list(F.struct("place", "digest"))).alias("own"))
+    blocks = level.groupBy("tree", "nodes", block).agg(F.sort_array(F.collect_list(F.struct("place", "node"))).alias("own"))
     # A level is built while its tree has several nodes on the one below.
     below = F.filter(F.array(*[F.lit(ARITY**i) for i in range(SPAN)]), lambda size: size < F.col("nodes"))
-    grown = F.aggregate(below, F.array(F.col("own.digest")), lambda levels, _: F.concat(levels, F.array(_parents(F.element_at(levels, -1)))))
-    return blocks.select("tree", "nodes", "block", F.lit(step).alias("step"), grown.alias("levels"))
+    grown = F.aggregate(below, F.array(F.col("own.node.digest")), lambda levels, _: F.concat(levels, F.array(_parents(F.element_at(levels, -1)))))
+    return blocks.select("tree", "nodes", "block", F.lit(step).alias("step"), F.col("own.node").alias("own"), grown.alias("levels"))
 
 
 def _node_rows(blocks: DataFrame) -> DataFrame:
@@ -88,9 +92,9 @@ def _node_rows(blocks: DataFrame) -> DataFrame:
         return F.transform(F.slice("levels", F.lit(1), F.size("levels") - 1), beside)
 
     top = F.element_at("levels", -1)[0]
-    each = blocks.select("*", F.posexplode(F.col("levels")[0]).alias("at", "digest"))
+    each = blocks.select("*", F.posexplode("own").alias("at", "leaf"))
     return each.select(
-        "tree", "step", (F.col("block") * ARITY**SPAN + F.col("at")).alias("place"), siblings(F.col("at")).alias("siblings"),
+        "leaf", "tree", "step", (F.col("block") * ARITY**SPAN + F.col("at")).alias("place"), siblings(F.col("at")).alias("siblings"),
         F.when(last & (F.col("tree") != TOP_TREE), top).alias("subroot"),
         F.when(last, TOP_TREE).otherwise(F.col("tree")).alias("up_tree"),
         F.when(last & (F.col("tree") != TOP_TREE), 0).otherwise(F.col("step") + 1).alias("up_step"),
@@ -98,33 +102,47 @@ def _node_rows(blocks: DataFrame) -> DataFrame:
     )
 
 
-def build(leaves: DataFrame, path: str) -> tuple[int, str]:
-    """Write the node table of `leaves` (`tree`, `nodes`: the tree's leaves, `place`,
-    `digest`) to folders under `path`. Returns how many steps the last tree has, and
-    the root's digest. Trees are numbered from 0 in their order."""
+@dataclass
+class Manifest:
+    """The stored trees of a table."""
+
+    leaves: DataFrame  #: rows of the leaves
+    nodes: DataFrame  #: rows of all nodes above them
+    top_step: int  #: where the climb ends in the last tree
+    root: str  #: the digest at its top
+
+
+def build(leaves: DataFrame, path: str) -> Manifest:
+    """Write the trees of `leaves` to folders under `path`.
+
+    `leaves` has `tree` (from 0, in order), `nodes` (the tree's leaves), `place` and
+    `node`, a struct with the leaf's `digest` and whatever its row shall carry.
+    """
     spark = leaves.sparkSession
 
-    def grow(level: DataFrame, name: str) -> tuple[list[str], int]:
-        """One folder of levels for each step, until every tree has its root."""
-        folders = []
+    def grow(level: DataFrame, name: str) -> list[DataFrame]:
+        """The stored levels of each step, until every tree has its root."""
+        steps = []
         while True:
-            folder = f"{path}/{name}/step={len(folders)}"
-            built = _stored_levels(level, len(folders))
-            built.write.parquet(f"{folder}/levels")
-            blocks = spark.read.schema(built.schema).parquet(f"{folder}/levels")
-            _node_rows(blocks).write.parquet(f"{folder}/nodes")
-            folders.append(f"{folder}/levels")
-            more = blocks.where(F.col("nodes") > ARITY**SPAN)
+            built = _stored_levels(level, len(steps))
+            built.write.parquet(f"{path}/{name}/{len(steps)}")
+            steps.append(spark.read.schema(built.schema).parquet(f"{path}/{name}/{len(steps)}"))
+            more = steps[-1].where(F.col("nodes") > ARITY**SPAN)
             if more.isEmpty():
-                return folders, blocks.schema
-            level = more.select("tree", F.ceil(F.col("nodes") / ARITY**SPAN).alias("nodes"), F.col("block").alias("place"), F.element_at("levels", -1)[0].alias("digest"))
+                return steps
+            node = F.struct(F.element_at("levels", -1)[0].alias("digest")).alias("node")
+            level = more.select("tree", F.ceil(F.col("nodes") / ARITY**SPAN).alias("nodes"), F.col("block").alias("place"), node)
+
+    def tops(steps: list[DataFrame]) -> DataFrame:
+        found = [s.where(F.col("nodes") <= ARITY**SPAN).select("tree", F.struct(F.element_at("levels", -1)[0].alias("digest")).alias("node")) for s in steps]
+        return reduce(DataFrame.union, found)
 
-    folders, kind = grow(leaves, "groups")
-    tops = lambda folders: spark.read.schema(kind).parquet(*folders).where(F.col("nodes") <= ARITY**SPAN).select("tree", F.element_at("levels", -1)[0].alias("digest"))
-    groups = tops(folders)
-    folders, kind = grow(groups.select(F.lit(TOP_TREE).cast("long").alias("tree"), F.lit(groups.count()).alias("nodes"), F.col("tree").alias("place"), "digest"), "top")
-    root = tops(folders).select(F.lower(F.hex("digest"))).first()
-    return len(folders), root[0] if root else ""
+    groups = grow(leaves, "groups")
+    roots = tops(groups)
+    last = grow(roots.select(F.lit(TOP_TREE).cast("long").alias("tree"), F.lit(roots.count()).alias("nodes"), F.col("tree").alias("place"), "node"), "top")
+    root = tops(last).select(F.lower(F.hex("node.digest"))).first()
+    above = reduce(DataFrame.union, [_node_rows(s).drop("leaf") for s in groups[1:] + last])
+    return Manifest(_node_rows(groups[0]), above, len(last), root[0] if root else "")
 
 
 @contextmanager
@@ -157,17 +175,14 @@ def prove(docs: DataFrame, key: str, group: str, fields: list[str], received: di
     trees = numbered(groups, ["first"], "tree")
     leaves = placed.join(trees.withColumnRenamed("group", "of"), F.col("group").eqNullSafe(F.col("of")))
     folder = work_dir(spark, "merkle", fresh=True)
-    leaves = leaves.select("id", "leaf", "received", "tree", "nodes", (F.col("at") - F.col("first")).alias("place"))
-    leaves.write.parquet(f"{folder}/leaves")
-    leaves = spark.read.schema(leaves.schema).parquet(f"{folder}/leaves")
-    steps, root = build(leaves.withColumnRenamed("leaf", "digest"), folder)
-    nodes = spark.read.parquet(f"{folder}/groups/*/nodes", f"{folder}/top/*/nodes")
+    node = F.struct(F.col("leaf").alias("digest"), "id", "received").alias("node")
+    made = build(leaves.select("tree", "nodes", (F.col("at") - F.col("first")).alias("place"), node), folder)
     with _unlimited_recursion(spark):
-        climbed = spark.sql(CLIMB, leaves=leaves, nodes=nodes, top_tree=TOP_TREE, top_step=steps)
+        climbed = spark.sql(CLIMB, leaves=made.leaves, nodes=made.nodes, top_tree=TOP_TREE, top_step=made.top_step)
         climbed.write.parquet(f"{folder}/proofs")
     told = lambda c: F.lower(F.hex(c))
     proofs = spark.read.schema(climbed.schema).parquet(f"{folder}/proofs")
     return proofs.select(
-        F.col("id").alias(key), told("leaf").alias("leaf"), told("subroot").alias("subroot"), F.lit(root).alias("root"),
-        F.sha2(told("proof").cast("binary"), 256).alias("proof_sha256"), told("folded").alias("folded_root"), (told("folded") == root).alias("verified"),
+        F.col("id").alias(key), told("leaf").alias("leaf"), told("subroot").alias("subroot"), F.lit(made.root).alias("root"),
+        F.sha2(told("proof").cast("binary"), 256).alias("proof_sha256"), told("folded").alias("folded_root"), (told("folded") == made.root).alias("verified"),
     )
