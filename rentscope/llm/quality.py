@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -23,6 +22,8 @@ from rentscope.llm.text import doc_texts, raw_bytes, slices
 
 #: Bytes compressed at a time. Beyond a few thousand, a text is its own best dictionary.
 PIECE = 2048
+#: Bytes of text that are filtered at a time.
+PASSED_BYTES = 1 << 20
 #: Bytes of each dictionary.
 DICTIONARY = 112 * 1024
 
@@ -151,8 +152,8 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
     """The documents that score `least` or more, with all their columns."""
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(model.score(pa.array(text.fillna(""), pa.string())))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, limit=PASSED_BYTES):
+            yield part.filter(pa.array(model.score(part.column("text").fill_null("")) >= least))
 
-    return docs.where(score(F.col("text")) >= least)
+    return docs.mapInArrow(run, docs.schema)

@@ -118,3 +118,10 @@ def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     found = line_templates.drop_recurring_lines(odd_docs)
     assert found.count() == 10
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
+
+
+def test_two_texts_of_many_lines_in_little_memory(spark):
+    lines = [f"{'abcdefghij'[i % 10]}{i} line" for i in range(20000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines[::-1] + ["own end"])), (3, "own words\n" + "\n".join(lines[::2]))], "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["lines_dropped"]) for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == {1: ("\n".join(lines), 0), 2: ("own end", 20000), 3: ("own words", 10000)}
