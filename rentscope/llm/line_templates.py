@@ -61,24 +61,26 @@ def _lookup(rows: DataFrame) -> DataFrame:
 
 
 def _line_keys(line: Column) -> Column:
-    """`key`, the same for lines that differ in numbers only; `leaf` and the `parts`
-    below it, NULL for lines without open fields. Lines of few words keep their
-    numbers; those of numbers alone have no key, for they are data."""
+    """`key`, the same for lines that differ in numbers only, and `open`: the number of
+    tokens `n`, the `leaf` and the `parts` below it, NULL for lines without open fields.
+    Lines of few words keep their numbers; those of numbers alone have no key, for they
+    are data."""
     wordy = "\\p{L}[^ ]* .*?" * (LEAST_WORDS - 1) + "\\p{L}"
 
     def keys(masked: Column) -> Column:
         numbers = masked.contains("0")
         # Without numbers the words are the line, so only lines with numbers need enough of them.
-        key = F.when(~numbers | masked.rlike(wordy), F.xxhash64(masked)).when(_is_word(masked), F.xxhash64(F.trim(line), F.lit(0)))
-        opened = F.when(~numbers | masked.rlike(wordy), _with(F.split(masked, " "), lambda tokens: leaf(tokens, numbers)))
-        return F.struct(key.alias("key"), opened["leaf"].alias("leaf"), opened["parts"].alias("parts"))
+        return _with(~numbers | masked.rlike(wordy), lambda enough: F.struct(
+            F.when(enough, F.xxhash64(masked)).when(_is_word(masked), F.xxhash64(F.trim(line), F.lit(0))).alias("key"),
+            F.when(enough, _with(F.split(masked, " "), lambda tokens: opened(tokens, numbers))).alias("open"),
+        ))
 
-    def leaf(tokens: Column, numbers: Column) -> Column:
+    def opened(tokens: Column, numbers: Column) -> Column:
         n = F.size(tokens)
-        name = F.xxhash64(n, F.slice(tokens, 1, LEADING))
         cut = lambda i: LEADING + F.floor((n - LEADING) * i / PARTS).cast("int")
-        part = lambda i: F.xxhash64(n, F.slice(tokens, 1, LEADING), F.lit(i), F.slice(tokens, cut(i) + 1, cut(i + 1) - cut(i)))
-        return F.when((n >= LONG_LINE) | ((n >= SHORT_LINE) & numbers), F.struct(name.alias("leaf"), F.array(*map(part, range(PARTS))).alias("parts")))
+        part = lambda leaf, i: F.xxhash64(leaf, F.lit(i), F.slice(tokens, cut(i) + 1, cut(i + 1) - cut(i)))
+        found = lambda leaf: F.struct(n.alias("n"), leaf.alias("leaf"), F.array(*[part(leaf, i) for i in range(PARTS)]).alias("parts"))
+        return F.when((n >= LONG_LINE) | ((n >= SHORT_LINE) & numbers), _with(F.xxhash64(n, F.slice(tokens, 1, LEADING)), found))
 
     return _with(_masked(line), keys)
 
@@ -86,11 +88,11 @@ def _line_keys(line: Column) -> Column:
 def _alike_lines(fitted: DataFrame) -> DataFrame:
     """`key`, `leaf`, `first`, `last` and one place of each line that shares a part with
     a different line of another document."""
-    parts = fitted.where("leaf IS NOT NULL").select("id", "key", F.explode("parts").alias("part"))
+    parts = fitted.where("open IS NOT NULL").select("id", "key", F.explode("open.parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.min("id").alias("first"), F.max("id").alias("last"))
     keys = parts.join(_lookup(shared.where("a < b AND first < last").select("part")), "part", "left_semi").select("key").distinct()
-    at = F.min(F.struct("id", "version", "place", "n")).alias("at")
-    return fitted.join(_lookup(keys), "key").groupBy("key", "leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"), at)
+    at = F.min(F.struct("id", "version", "place", "open.n")).alias("at")
+    return fitted.join(_lookup(keys), "key").groupBy("key", F.col("open.leaf").alias("leaf")).agg(F.min("id").alias("first"), F.max("id").alias("last"), at)
 
 
 def _open_templates(lines: DataFrame, alike: DataFrame) -> DataFrame:
@@ -135,8 +137,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     # The whole text ends here: each line goes on alone.
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), version.alias("version"), F.split("text", "\n").alias("lines"))
     lines = texts.select("id", "version", F.posexplode("lines").alias("place", "line")).where("trim(line) <> ''")
-    n = F.size(F.split(F.trim("line"), " ")).alias("n")
-    fitted = _stored(lines.select("id", "version", "place", n, _line_keys(F.col("line")).alias("keys")).select("id", "version", "place", "n", "keys.*").where("key IS NOT NULL"))
+    # Lines without a key are left out after writing: a filter before would compute every key twice.
+    fitted = _stored(lines.select("id", "version", "place", _line_keys(F.col("line")).alias("keys"))).select("id", "version", "place", "keys.*").where("key IS NOT NULL")
     opened = _open_templates(lines, _alike_lines(fitted))
     earliest = opened.groupBy("template").agg(F.min("first").alias("earliest"), F.max("last").alias("b")).where("earliest < b")
     alike = opened.join(earliest, "template").where("last > earliest").select("key", F.col("earliest").alias("first"))
