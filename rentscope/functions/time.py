@@ -89,10 +89,21 @@ def exact_duration_hours(start: str | Column, end: str | Column) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_HOUR))
 
 
+def text_timestamp(text: str | Column) -> Column:
+    """The timestamp that a text names; without a zone it is meant as UTC, whatever the
+    session's zone. NULL for anything else."""
+    c = F.trim(_col(text))
+    zoned = F.when(c.rlike(":[0-9.]+ *([+-][0-9:]+|[A-Za-z].*)$"), c).otherwise(F.concat(c, F.lit("Z")))
+    midnight = F.timestamp_micros(F.unix_date(c.try_cast("date")) * F.lit(MICROS_PER_DAY))
+    return F.when(c.contains(":"), zoned.try_cast("timestamp")).otherwise(midnight)
+
+
 def normalize_timestamps(df, columns=("rental_start_time", "rental_end_time")):
     """Cast the given columns to TimestampType; unparseable values become NULL.
 
     Already-typed timestamp columns pass through unchanged, so the call is
-    free on curated Parquet input and protective on text input.
+    free on curated Parquet input and protective on text input, which is read
+    as UTC where it names no zone.
     """
-    return df.withColumns({c: F.col(c).try_cast("timestamp") for c in columns})
+    kinds = dict(df.dtypes)
+    return df.withColumns({c: text_timestamp(c) if kinds[c] == "string" else F.col(c).try_cast("timestamp") for c in columns})

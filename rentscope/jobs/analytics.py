@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.operators import (
+    accounting,
     customers,
     demand,
     enrich,
@@ -13,7 +14,9 @@ from rentscope.operators import (
     fleet,
     landing,
     network,
+    periods,
     quality,
+    retention,
     timeseries,
     versions,
 )
@@ -336,3 +339,31 @@ def location_fleet_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each month's revenue changed as later exports arrived."""
     return timeseries.revenue_restatement(_tx(spark, base_dir))
+
+
+# ------------------------------------------------------------ accounting and retention
+
+
+def accrued_revenue_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue by the day it was earned, per pickup location, with the part still to be earned."""
+    return accounting.accrued_revenue_daily(_tx(spark, base_dir))
+
+
+def landing_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of the lines of each landed file, and what that did to revenue."""
+    return accounting.landing_file_audit(tables.landing(spark, base_dir), _tx(spark, base_dir))
+
+
+def renter_return_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of renters still away after so many days since their last trip."""
+    return retention.renter_return_curve(_tx(spark, base_dir))
+
+
+def frequent_branch_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of pickup locations that at least 5% of all renters follow."""
+    return retention.frequent_branch_sequences(_tx(spark, base_dir))
+
+
+def location_revenue_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady daily revenue per pickup location."""
+    return periods.location_revenue_periods(_tx(spark, base_dir))

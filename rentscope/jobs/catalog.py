@@ -105,6 +105,15 @@ JOBS = {
     "stream_current_rentals": pipelines.stream_current_rentals,
     "stream_landing_ingest": pipelines.stream_landing_ingest,
     "stream_user_sessions": pipelines.stream_user_sessions,
+    "accrued_revenue_daily": analytics.accrued_revenue_daily,
+    "landing_file_audit": analytics.landing_file_audit,
+    "renter_return_curve": analytics.renter_return_curve,
+    "frequent_branch_sequences": analytics.frequent_branch_sequences,
+    "location_revenue_periods": analytics.location_revenue_periods,
+    "stream_double_booking_alerts": pipelines.stream_double_booking_alerts,
+    "stream_return_watch": pipelines.stream_return_watch,
+    "active_renters_trailing": pipelines.active_renters_trailing,
+    "rental_table_layout": pipelines.rental_table_layout,
 }
 
 # Jobs that only read; the others write under the session's work folder.

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.jobs import analytics
-from rentscope.operators import timeseries, versions
-from rentscope.plans import incremental, landing_ingest, workflow
+from rentscope.operators import retention, timeseries, versions
+from rentscope.plans import incremental, landing_ingest, layout, workflow
 from rentscope.plans.tables import write_user_history
 from rentscope.session import work_dir
 from rentscope.sources import sinks, tables
+from rentscope.streaming import alerts, returns
 from rentscope.streaming import jobs as streams
 
 
@@ -161,3 +162,37 @@ def stream_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     source, name = tables.stream_source(spark, base_dir, "rental_transactions")
     streams.run_user_sessions(spark, source, f"{root}/sessions", f"{root}/checkpoint", file_glob=name)
     return spark.read.schema(streams.SESSION_SCHEMA).parquet(f"{root}/sessions")
+
+
+def stream_double_booking_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming alerts for vehicles booked twice at once, with whether they still are."""
+    root = _folder(spark, "stream_double_booking_alerts", base_dir)
+    source, name = tables.stream_source(spark, base_dir, "rental_transactions")
+    alerts.run_double_booking_alerts(spark, source, root, f"{root}/checkpoint", file_glob=name)
+    return alerts.read_double_booking_alerts(spark, root)
+
+
+def stream_return_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming watch over open rentals: returned, waiting, or overdue after 60 days."""
+    root = _folder(spark, "stream_return_watch", base_dir)
+    rentals, landing = (tables.stream_source(spark, base_dir, name) for name in ("rental_transactions", "rental_landing"))
+    returns.run_return_watch(spark, rentals, landing, root, f"{root}/checkpoint")
+    return returns.read_return_watch(spark, root)
+
+
+def active_renters_trailing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct renters over the last 7, 30 and 90 days, for every day, from stored daily sketches."""
+    path = f"{work_dir(spark, 'active_renters_trailing', fresh=True)}/summaries"
+    summaries = retention.daily_renter_summaries(tables.rentals(spark, base_dir))
+    summaries.write.parquet(path)
+    return retention.active_renters_trailing(spark.read.schema(summaries.schema).parquet(path))
+
+
+def rental_table_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rentals stored for lookups by branch or day and for joins by renter; what each file covers."""
+    root = work_dir(spark, "rental_table_layout", fresh=True)
+    current = versions.current_rentals(tables.rentals(spark, base_dir))
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layout.write_by_place_and_day(current, f"{root}/by_place_and_day", files)
+    layout.save_by_renter(current, f"{root}/by_renter", "current_rentals_by_renter", files)
+    return layout.file_ranges(spark, f"{root}/by_place_and_day")

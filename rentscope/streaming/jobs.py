@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rentscope.functions.time import MICROS_PER_DAY, day_text, utc_day_number
+from rentscope.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, day_text, utc_day_number
 from rentscope.operators.landing import ingest_landing_batch, quarantine_landing_rows
 from rentscope.operators.versions import VERSION_ORDER, latest_by_key
 from rentscope.plans.tables import finish_partitions, path_exists, replace_partitions
@@ -190,17 +190,18 @@ def run_landing_ingest(
 
 def user_sessions(rentals: DataFrame, gap_hours: int = 48) -> DataFrame:
     """Session windows of each user's pickups, closed after `gap_hours` without one.
+    A pickup exactly that long after the last one opens a new session.
 
     Works on a batch or a streaming DataFrame. No watermark is set: every
     pickup counts whenever it arrives, so late rows can still extend or
     bridge sessions.
     """
     rows = rentals.where(F.col("user_id").isNotNull() & F.col("rental_start_time").isNotNull())
-    sessions = rows.groupBy("user_id", F.session_window("rental_start_time", f"{int(gap_hours)} hours").alias("s")).agg(
+    sessions = rows.groupBy("user_id", F.session_window("rental_start_time", f"{int(gap_hours) * MICROS_PER_HOUR - 1} microseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("pickups")
     )
     return sessions.select(
-        "user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "pickups"
+        "user_id", F.col("s.start").alias("session_start"), F.timestamp_micros(F.unix_micros("s.end") + 1).alias("session_end"), "pickups"
     )
 
 
