@@ -48,15 +48,14 @@ def location_revenue_periods(rentals: DataFrame) -> DataFrame:
     day, from the first to the last start day of all rentals."""
     cur = current_rentals(rentals, ["pickup_location", "rental_start_time", "total_amount"]).where("rental_start_time IS NOT NULL AND pickup_location IS NOT NULL")
     daily = cur.groupBy(F.col("pickup_location").alias("location_id"), utc_day_number("rental_start_time").alias("day")).agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"))
-    ends = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))  # one row
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
 
     def cut(rows: pd.DataFrame) -> pd.DataFrame:
-        first = int(rows["first"].iloc[0])
-        values = np.zeros(int(rows["last"].iloc[0]) - first + 1)
+        values = np.zeros(last - first + 1)
         values[rows["day"] - first] = rows["revenue"]
         begins = best_cuts(values)
         parts = np.split(values, begins[1:])
         return pd.DataFrame({"location_id": rows["location_id"].iloc[0], "day": [first + b for b in begins], "days": map(len, parts), "mean_daily_revenue": [p.mean() for p in parts]})
 
-    found = daily.join(F.broadcast(ends)).groupBy("location_id").applyInPandas(cut, "location_id bigint, day int, days bigint, mean_daily_revenue double")
+    found = daily.groupBy("location_id").applyInPandas(cut, "location_id bigint, day int, days bigint, mean_daily_revenue double")
     return found.select("location_id", day_text("day").alias("period_start"), "days", "mean_daily_revenue")

@@ -37,11 +37,11 @@ def renter_return_curve(rentals: DataFrame) -> DataFrame:
     """
     trips = user_trip_sessions(rentals)
     starts = current_rentals(rentals, ["user_id", "rental_start_time", "rental_end_time"]).where("user_id IS NOT NULL AND rental_end_time >= rental_start_time")
-    latest = starts.agg(F.max("rental_start_time").alias("latest"))
+    latest = F.lit(starts.agg(F.max(F.unix_micros("rental_start_time"))).first()[0]).cast("long")
     following = F.lead("trip_start").over(Window.partitionBy("user_id").orderBy("trip_start"))
-    waits = trips.select("trip_end", following.alias("back")).join(F.broadcast(latest))  # one row
-    days = F.floor((F.unix_micros(F.coalesce("back", "latest")) - F.unix_micros("trip_end")) / MICROS_PER_DAY)
-    by_day = waits.where("back IS NOT NULL OR trip_end <= latest").groupBy(days.alias("days_away")).agg(F.count(F.lit(1)).alias("trips"), F.count("back").alias("returned"))
+    waits = trips.select(F.unix_micros(following).alias("back"), F.unix_micros("trip_end").alias("left"))
+    days = F.floor((F.coalesce("back", latest) - F.col("left")) / MICROS_PER_DAY)
+    by_day = waits.where(F.col("back").isNotNull() | (F.col("left") <= latest)).groupBy(days.alias("days_away")).agg(F.count(F.lit(1)).alias("trips"), F.count("back").alias("returned"))
     # One row for each number of days.
     at_risk = by_day.withColumn("at_risk", F.sum("trips").over(Window.orderBy(F.desc("days_away"))))
     away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days_away"))
