@@ -1,423 +1,322 @@
 """Score texts with a probabilistic suffix tree over words.
 
-A state of the tree is a context of one or two preceding words, kept if it occurs
-often enough to judge and the words that follow it differ from those that follow its
-own suffix. The probability of a word comes from the longest kept suffix of what
-precedes it, smoothed with that of the next shorter one, down to the word's own
-share of the corpus.
-
-The states grow with the corpus and stay distributed. Only sequences that make up a
-fixed share of the corpus, which are few by definition, are counted ahead and sent to
-all tasks, so that no common word gathers in one task; the scores do not depend on
-that share. Three passes read the texts:
-
-1. each task reports its distinct words and locally frequent sequences;
-2. the frequent sequences are counted exactly, with a digest of what follows them;
-3. every position is sent to the task that counts its shortest sequence that is not
-   frequent. There the sequences that end at the position are counted and tested as
-   contexts. The counts return to their text, where those of one position are the
-   contexts of the next.
-
-Words are identified by a 64-bit hash, the words before them by half of it.
+A state of the tree is a context of any number of preceding words. It is kept if it
+occurs often enough to judge and tells the words that follow it better than its own
+suffix does. The probability of a word comes from the longest kept suffix of what
+precedes it, smoothed with that of the next shorter one, down to the word's own share
+of the corpus.
+
+The tree grows one word at a time and is never gathered anywhere. Texts are cut into
+slices of a few MB, one row each. At every level a slice asks about its distinct
+pairs of context and next word, with their counts in the slice. The pairs are dealt by
+context to tasks that sum the counts of all slices, test the contexts, and answer each
+slice. A slice then asks only about positions whose context was kept and whose longer
+context occurs often enough, so each level is smaller than the one before; the last
+is reached when no slice has anything left to ask.
+
+Words and contexts are told apart by numbers given out where they are counted; only the
+words themselves are first recognised by a 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.text import distinct, cut, lower_ascii, ranges, raw_bytes, slices, words
+from rentscope.llm.text import cut, distinct, lower_ascii, ranges, raw_bytes, slices, words
 from rentscope.session import work_dir
 
-#: The symbol that ends every text, and the absence of a preceding word.
-END, NONE = np.uint64(1), np.uint64(0)
-#: Following words are compared by this many classes of their hashes.
-CLASSES = 16
-#: A context is kept if twice the log-likelihood ratio of the classes exceeds this
-#: (chi-squared with 15 degrees of freedom: one in ten million by chance).
-DIVERGENCE = 61.0
-#: Occurrences from which that test can judge a context (about six a class).
+#: Stands for the end of a text among the hashes of words.
+END = 1
+#: Training occurrences from which a context can be a state.
 LEAST_COUNT = 100
-#: Positions that one counting step handles on average.
-BUCKET_POSITIONS = 2_000_000
+#: Bits by which a state must shorten all that follows it in training.
+LEAST_GAIN = 20.0
+#: Contexts with so many training occurrences are always states: any difference from
+#: their suffix shows by then. Their pairs can so be dealt to several tasks.
+SURE_COUNT = 1_000_000
+#: Pairs that one counting step handles on average.
+BUCKET_PAIRS = 1_000_000
 
+#: One row a slice: its texts, and its open positions as codes into tables of words and contexts.
+SLICE = (
+    "slice long, doc_ids array<long>, learn array<boolean>, lengths array<long>, known array<long>, base array<double>, score array<double>, "
+    "open long, tokens long, word_ids binary, word_counts binary, words binary, context_ids binary, totals binary, contexts binary, places binary, chances binary"
+)
+ASKED = "bucket long, slice long, contexts binary, sizes binary, words binary, counts binary, bits binary"
+ANSWER = "bucket long, slice long, kinds long, counts binary, kept binary, ids binary"
 
-def join_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """One 64-bit key for two in order; NONE if the first is NONE."""
-    mixed = (a ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> np.uint64(31)) + b * np.uint64(0x94D049BB133111EB)
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93)
-    return np.where(a == NONE, NONE, mixed ^ mixed >> np.uint64(32))
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the largest needs, bytes of equal weight together, compressed."""
+    small = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    return bytes([small.itemsize]) + zstandard.compress(small.view(np.uint8).reshape(-1, small.itemsize).T.tobytes(), 1)
 
-@dataclass
-class Symbols:
-    """All positions of several texts: the word, short forms of the one and the two
-    before it, the sequence of two that ends there, and the class of what follows."""
-
-    word: np.ndarray
-    before: np.ndarray
-    earlier: np.ndarray
-    pair: np.ndarray
-    follows: np.ndarray
-    text: np.ndarray
-    lengths: np.ndarray
-
-
-def symbols(texts: pa.Array) -> Symbols:
-    data, offsets = raw_bytes(texts)
-    found = words(lower_ascii(data), offsets)
-    counts = found.counts()
-    word = np.full(len(found.starts) + len(texts), END, np.uint64)
-    if len(found.starts):
-        kinds, code = distinct(cut(found.data, found.starts, found.ends))
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in kinds.to_pylist()), np.uint64, len(kinds))
-        word[ranges(found.first[:-1] + np.arange(len(texts)), counts)] = np.maximum(hashes, 2)[code]
-    lengths = counts + 1
-    begins = np.cumsum(lengths) - lengths
-    short = np.maximum(word >> np.uint64(32), 1)
-    before = np.concatenate([[NONE], short[:-1]])
-    before[begins] = NONE
-    earlier = np.concatenate([[NONE], before[:-1]])
-    earlier[begins] = NONE
-    follows = np.append(word[1:] % np.uint64(CLASSES), 0).astype(np.int64)
-    follows[word == END] = CLASSES
-    return Symbols(word, before, earlier, join_keys(before, word), follows, np.repeat(np.arange(len(texts)), lengths), lengths)
-
-
-def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and how often (or with what total weight) each occurs."""
-    if weights is None:
-        return np.unique(keys, return_counts=True)
-    kinds, code = np.unique(keys, return_inverse=True)
-    return kinds, np.bincount(code, weights, len(kinds)).astype(np.int64)
+
+def unpack(data: bytes) -> np.ndarray:
+    """The packed numbers, as signed 64-bit ones (hashes wrap around)."""
+    size = data[0]
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{size}").ravel().astype(np.int64)
 
 
 @dataclass
-class Tree:
-    """What tasks need to know: totals, and the frequent sequences."""
-
-    tokens: int = 0
-    kinds: int = 0
-    keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    counts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    kept: np.ndarray = field(default_factory=lambda: np.empty(0, bool))
-    #: Classes of the words that follow each sequence, and of all words that follow one.
-    follow: np.ndarray = field(default_factory=lambda: np.empty((0, CLASSES), np.int64))
-    everything: np.ndarray = field(default_factory=lambda: np.zeros(CLASSES))
-
-    def place(self, keys: np.ndarray) -> np.ndarray:
-        """Where each key stands in the table, or the table's length."""
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, len(self.keys))
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """Exact counts of frequent keys, 0 for others."""
-        return np.append(self.counts, 0)[self.place(keys)]
+class Open:
+    """Positions whose next longer context is to be looked up, with that context."""
 
-    def base(self, count: np.ndarray) -> np.ndarray:
-        """A word's own share of the corpus, with half a count added to each word."""
-        return (count + 0.5) / (self.tokens + 0.5 * (self.kinds + 1))
+    places: np.ndarray
+    words: np.ndarray
+    contexts: np.ndarray
+    chances: np.ndarray  #: probability of the word by the shorter context
+    word_ids: np.ndarray
+    context_ids: np.ndarray
+    totals: np.ndarray  #: training occurrences of each context
 
 
-def diverges(own: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """Whether contexts are states, by the classes that follow them and their suffixes."""
-    total = own.sum(axis=1)
-    expected = suffix / np.maximum(suffix.sum(axis=-1, keepdims=True), 1) * total[:, None]
-    ratio = 2 * np.where(own > 0, own * np.log(np.maximum(own, 1e-9) / np.maximum(expected, 1e-9)), 0).sum(axis=1)
-    return (total >= LEAST_COUNT) & (ratio > DIVERGENCE)
+@dataclass
+class Pairs:
+    """Distinct pairs of context and word in a slice, in the order of their buckets."""
 
+    first: np.ndarray  #: an open position of each pair
+    code: np.ndarray  #: the pair of each open position
+    buckets: np.ndarray
 
-def _local_counts(texts: DataFrame, path: str, share: float) -> None:
-    """First pass: distinct training words by bucket, and sequences of one or two
-    words that make up `share` of a run of text or more."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("bucket", pa.int32()), ("tokens", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-        row = lambda *x: pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(x, schema)], schema=schema)
-        seen = np.empty(0, np.uint64)
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Well spread 63-bit numbers."""
+    out = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    out = (out ^ out >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (out >> np.uint64(1)).astype(np.int64)
 
-        def flush():
-            bounds = np.searchsorted(seen, np.arange(1, 256, dtype=np.uint64) << np.uint64(56))
-            for bucket, own in enumerate(np.split(seen, bounds)):
-                if len(own):
-                    yield row(bucket, 0, own.tobytes(), None)
 
-        for part in slices(_training(batches)):
-            all_of = symbols(part.column("text"))
-            seen = np.union1d(seen, all_of.word)
-            keys, counts = counted(np.concatenate([all_of.word, all_of.pair]))
-            common = (counts >= share * len(all_of.word)) & (keys != NONE)
-            yield row(-1, len(all_of.word), keys[common].tobytes(), counts[common].tobytes())
-            if len(seen) > 2_000_000:
-                yield from flush()
-                seen = seen[:0]
-        yield from flush()
+def find_pairs(at: Open, buckets: int) -> Pairs:
+    """Pairs of one context share a bucket, unless it is sure to be a state."""
+    _, first, code = np.unique(at.contexts << 32 | at.words, return_index=True, return_inverse=True)
+    contexts, word = at.contexts[first], at.word_ids[at.words[first]]
+    parts = word % (1 + at.totals[contexts] // SURE_COUNT)
+    bucket = mixed(at.context_ids[contexts] + (parts << 40)) % buckets
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return Pairs(first[order], place[code], bucket[order])
 
-    texts.mapInArrow(run, "bucket int, tokens long, keys binary, counts binary").write.option("compression", "zstd").parquet(path)
 
+def runs(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and how long it is."""
+    begins = np.flatnonzero(np.diff(sorted_values, prepend=sorted_values[:1] - 1))
+    return begins, np.diff(np.append(begins, len(sorted_values)))
 
-def _training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (b.filter(b.column("learn")) for b in batches)
 
+def rows_of(form: str, rows: list[dict]) -> pa.RecordBatch:
+    """A batch in the given form; columns not named are NULL."""
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_()), "array<double>": pa.list_(pa.float64())}
+    return pa.RecordBatch.from_pylist(rows, pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in form.split(", "))]))
 
-def _sum_packed(rows: DataFrame, finish) -> DataFrame:
-    """Sum packed counts by bucket: `finish(keys, counts)` gives each bucket's row."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in by_bucket(batches):
-            keys = np.concatenate([np.frombuffer(k.as_buffer(), np.uint64) for k in bucket.column("keys")])
-            counts = [np.frombuffer(c.as_buffer(), np.int64) for c in bucket.column("counts") if c.is_valid]
-            result = finish(*counted(keys, np.concatenate(counts) if counts else None))
-            yield pa.RecordBatch.from_arrays([pa.array([len(result[0])]), *(pa.array([x.tobytes()], pa.binary()) for x in result)], ["kinds", "keys", "counts"])
-
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "kinds long, keys binary, counts binary")
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
-def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     """All rows of one bucket at a time, from rows sorted by bucket."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        buckets = batch.column("bucket").to_numpy()
-        bounds = [0, *(np.flatnonzero(np.diff(buckets)) + 1), len(buckets)]
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            if b > a:
-                if held and held[0].column("bucket")[0].as_py() != buckets[a]:
-                    yield pa.concat_batches(held)
-                    held = []
-                held.append(batch.slice(a, b - a))
+    held: list[dict] = []
+    for row in each_row(batches):
+        if held and held[0]["bucket"] != row["bucket"]:
+            yield held
+            held = []
+        held.append(row)
     if held:
-        yield pa.concat_batches(held)
+        yield held
 
 
-def _read_back(rows: list, column: str, dtype) -> np.ndarray:
-    return np.concatenate([np.frombuffer(r[column], dtype) for r in rows]) if rows else np.empty(0, dtype)
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices with the hashes of their distinct words, frequent ones first."""
+    number = TaskContext.get().partitionId() << 32
+    for part in slices(batches):
+        data, offsets = raw_bytes(part.column("text"))
+        found, n = words(lower_ascii(data), offsets), part.num_rows
+        counts = found.counts()
+        kinds, code = distinct(cut(found.data, found.starts, found.ends))
+        hashes = np.array([END, *(max(xxhash.xxh3_64_intdigest(w), 2) for w in kinds.to_pylist())], np.uint64)
+        all_of = np.zeros(len(code) + n, np.int64)
+        all_of[ranges(found.first[:-1] + np.arange(n), counts)] = code + 1
+        order = np.argsort(-np.bincount(all_of, minlength=len(hashes)), kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        learn = part.column("learn").to_numpy(zero_copy_only=False)
+        uses = np.bincount(place[all_of], np.repeat(learn, counts + 1), len(order)).astype(np.int64)
+        yield rows_of(SLICE, [{
+            "slice": number, "doc_ids": part.column("doc_id").to_pylist(), "learn": learn.tolist(), "lengths": (counts + 1).tolist(),
+            "open": len(order), "tokens": int(uses.sum()), "word_ids": pack(hashes[order]), "word_counts": pack(uses), "words": pack(place[all_of]),
+        }])
+        number += 1
+
+
+def _ask_words(buckets: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            hashes, counts = unpack(row["word_ids"]), unpack(row["word_counts"])
+            bucket = mixed(hashes) % buckets
+            order = np.argsort(bucket, kind="stable")
+            begins, sizes = runs(bucket[order])
+            yield rows_of(ASKED, [{"bucket": int(bucket[o[0]]), "slice": row["slice"], "words": pack(hashes[o].view(np.uint64)), "counts": pack(counts[o])} for o in np.split(order, begins[1:]) if len(o)])
 
+    return run
 
-def learn(texts: DataFrame, min_share: float = 5e-5) -> Tree:
-    """Totals and frequent sequences of the rows of `texts` (`text`) where `learn` is true.
 
-    Frequent are all sequences of one or two words that make up `min_share` of the
-    training positions or more; the other states are found where they are counted.
-    """
-    spark = texts.sparkSession
-    path = f"{work_dir(spark, 'suffix_tree', fresh=True)}/local_counts"
-    _local_counts(texts, path, min_share / 2)
-    local = spark.read.schema("bucket int, tokens long, keys binary, counts binary").parquet(path)
-    found = _sum_packed(local.where("bucket >= 0").drop("counts").selectExpr("*", "CAST(NULL AS binary) AS counts"), lambda k, c: (k, c[:0]))
-    kinds = found.agg(F.sum("kinds")).first()[0] or 0
-    reports = local.where("bucket = -1")
-    tokens = reports.agg(F.sum("tokens")).first()[0] or 0
-    tree = Tree(tokens, kinds)
-    if not tokens:
-        return tree
-    # A run that did not report a sequence holds less than half of `min_share` of it, so
-    # the reported counts of a frequent one reach the other half.
-    spread = reports.selectExpr("CAST(rand(1) * 0 AS int) AS bucket", "keys", "counts")
-    enough = lambda k, c: (k[c >= min_share / 2 * tokens], c[c >= min_share / 2 * tokens])
-    tree.keys = _merge_reports(spread, enough)
-    return _test_frequent(texts, tree, min_share)
-
-
-def _merge_reports(rows: DataFrame, enough) -> np.ndarray:
-    """Keys whose reported counts suffice. Each report is first split by key, so the
-    sums of different keys are taken by different tasks."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, c in zip(batch.column("keys"), batch.column("counts")):
-                keys, counts = np.frombuffer(k.as_buffer(), np.uint64), np.frombuffer(c.as_buffer(), np.int64)
-                bounds = np.searchsorted(keys, np.arange(1, 64, dtype=np.uint64) << np.uint64(58))
-                parts = [(i, a, b) for i, (a, b) in enumerate(zip(np.split(keys, bounds), np.split(counts, bounds))) if len(a)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p[0] for p in parts], pa.int32()), *(pa.array([p[j].tobytes() for p in parts], pa.binary()) for j in (1, 2))],
-                    ["bucket", "keys", "counts"],
-                )
-
-    merged = _sum_packed(rows.mapInArrow(split, "bucket int, keys binary, counts binary"), enough)
-    return np.sort(_read_back(merged.collect(), "keys", np.uint64))
-
-
-def _test_frequent(texts: DataFrame, tree: Tree, min_share: float) -> Tree:
-    """Second pass: count the candidates exactly and compare what follows them."""
-    size, width = len(tree.keys) + 1, CLASSES + 1
+def _count_words(buckets: int) -> Callable:
+    """Number the words of each bucket, frequent ones first, and count them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        follow = np.zeros(size * width, np.int64)
-        parent = np.full(size, size - 1, np.int32)
-        for part in slices(_training(batches)):
-            all_of = symbols(part.column("text"))
-            one, two = tree.place(all_of.word), tree.place(all_of.pair)
-            for sequence in (one, two):
-                follow += np.bincount(sequence * width + all_of.follows, minlength=size * width)
-            parent[two] = one
-        for at in range(0, size, 4096):
-            own = slice(at, min(at + 4096, size))
-            counts = follow.reshape(size, width)[own]
-            if counts.any():
-                columns = [pa.array([at // 4096], pa.int32()), pa.array([counts.tobytes()], pa.binary()), pa.array([parent[own].tobytes()], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "counts", "parents"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in by_bucket(batches):
-            counts = sum(np.frombuffer(c.as_buffer(), np.int64) for c in bucket.column("counts"))
-            parents = np.min([np.frombuffer(p.as_buffer(), np.int32) for p in bucket.column("parents")], axis=0)
-            yield pa.RecordBatch.from_arrays([bucket.column("bucket")[:1], pa.array([counts.tobytes()], pa.binary()), pa.array([parents.tobytes()], pa.binary())], ["bucket", "counts", "parents"])
-
-    kind = "bucket int, counts binary, parents binary"
-    summed = texts.mapInArrow(run, kind).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add, kind)
-    rows = sorted(summed.collect(), key=lambda r: r["bucket"])  # as many values as there may be frequent sequences
-    follow = np.zeros((-(-size // 4096) * 4096, width), np.int64)
-    parent = np.full(len(follow), size - 1, np.int64)
-    for r in rows:
-        own = np.frombuffer(r["counts"], np.int64).reshape(-1, width)
-        follow[r["bucket"] * 4096 :][: len(own)] = own
-        parent[r["bucket"] * 4096 :][: len(own)] = np.frombuffer(r["parents"], np.int32)
-    total, follow = follow[: size - 1].sum(axis=1), follow[:size, :CLASSES]
-    # The suffix of a single word is the empty context, which everything follows.
-    everything = follow.sum(axis=0) / 2
-    parent = parent[: size - 1]
-    suffix = np.where((parent < size - 1)[:, None], follow[parent], everything)
-    frequent = total >= min_share * tree.tokens
-    kept = diverges(follow[:-1], suffix)
-    return Tree(tree.tokens, tree.kinds, tree.keys[frequent], total[frequent], kept[frequent], follow[:-1][frequent], everything)
-
-
-#: A row for each text, and one for each run of positions that go to one bucket.
-SENT = "bucket int, slice long, text int, doc_id long, learn boolean, length long, words binary, before binary, earlier binary, places binary, follows binary"
-COUNTED = "bucket long, text int, doc_id long, learn boolean, length long, places binary, ones binary, twos binary, threes binary, kept binary"
-SCORED = "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
-
-
-def score_texts(texts: DataFrame, tree: Tree, strength: float = 4000.0) -> DataFrame:
-    """Third pass: `doc_id`, `learn`, `n_tokens`, `n_known`, `base_score` and `score`.
-
-    `strength` is how many observations the next shorter context is worth.
-    """
-    buckets = max(64, tree.tokens // BUCKET_POSITIONS)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = TaskContext.get().partitionId() << 32
-        for part in slices(batches):
-            all_of, n = symbols(part.column("text")), part.num_rows
-            arrays = {"bucket": (piece + np.arange(n)) % buckets, "slice": np.full(n, piece), "text": np.arange(n), "doc_id": part.column("doc_id"), "learn": part.column("learn"), "length": all_of.lengths}
-            yield _rows(n, arrays, SENT)
-            # The shortest sequence that is not frequent names the bucket; where the text begins before it, any will do.
-            places = np.arange(len(all_of.word))
-            key = np.where(tree.count(all_of.word) == 0, all_of.word, np.where(tree.count(all_of.pair) == 0, all_of.pair, join_keys(all_of.earlier, all_of.pair)))
-            bucket = (np.where(key == NONE, places.astype(np.uint64), key) % np.uint64(buckets)).astype(np.int32)
-            order = np.lexsort((all_of.word, bucket))
-            bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-            learn = part.column("learn").to_numpy(zero_copy_only=False)[all_of.text]
-            sent = {
-                "words": all_of.word, "before": all_of.before.astype(np.uint32), "earlier": all_of.earlier.astype(np.uint32),
-                "places": places.astype(np.uint32), "follows": (all_of.follows + 32 * learn).astype(np.uint8),
-            }
-            runs = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            arrays = {k: pa.array([v[r].tobytes() for r in runs], pa.binary()) for k, v in sent.items()}
-            yield _rows(len(runs), arrays | {"bucket": bucket[order][bounds[:-1]], "slice": np.full(len(runs), piece)}, SENT)
-            piece += 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = [unpack(r["words"]) for r in bucket]
+            kinds, code = np.unique(np.concatenate(asked), return_inverse=True)
+            counts = np.bincount(code, np.concatenate([unpack(r["counts"]) for r in bucket]), len(kinds)).astype(np.int64)
+            ids = np.empty(len(kinds), np.int64)
+            ids[np.argsort(-counts, kind="stable")] = np.arange(len(kinds)) * buckets + bucket[0]["bucket"] + 1
+            for i, (row, own) in enumerate(zip(bucket, np.split(code, np.cumsum([len(a) for a in asked])[:-1]))):
+                yield rows_of(ANSWER, [{"bucket": row["bucket"], "slice": row["slice"], "kinds": 0 if i else int((counts > 0).sum()), "counts": pack(counts[own]), "ids": pack(ids[own])}])
+
+    return run
+
+
+@dataclass
+class Model:
+    """What every task needs to know of the corpus, and the strength of smoothing."""
+
+    tokens: int
+    kinds: int
+    strength: float
+
+    def base(self, count: np.ndarray) -> np.ndarray:
+        """A word's own share of the corpus, with half a count added to each word."""
+        return (count + 0.5) / (self.tokens + 0.5 * (self.kinds + 1))
+
+    def positions(self, row: dict) -> Open:
+        """The open positions of a slice. After the first level they follow from its words."""
+        ids, codes = unpack(row["word_ids"]), unpack(row["words"])
+        if row["places"] is not None:
+            chances = unpack(row["chances"]).astype(np.uint32).view(np.float32).astype(np.float64)
+            return Open(np.cumsum(unpack(row["places"])), codes, unpack(row["contexts"]), chances, ids, unpack(row["context_ids"]), unpack(row["totals"]))
+        counts = unpack(row["word_counts"])
+        begins = np.zeros(len(codes), bool)
+        begins[np.cumsum(row["lengths"]) - row["lengths"]] = True
+        places = np.flatnonzero(~begins[1:] & (counts[codes[:-1]] >= LEAST_COUNT)) + 1
+        return Open(places, codes[places], codes[places - 1], self.base(counts[codes[places]]), ids, ids, counts)
+
+    def number_words(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        """Replace hashes by numbers and score what has no context to look up."""
+        for row in each_row(batches):
+            order = np.argsort(mixed(unpack(row["word_ids"])) % buckets, kind="stable")
+            answers = sorted(row.pop("answers"), key=lambda a: a["bucket"])
+            ids, counts = np.empty((2, len(order)), np.int64)
+            ids[order] = np.concatenate([unpack(a["ids"]) for a in answers])
+            counts[order] = np.concatenate([unpack(a["counts"]) for a in answers])
+            own = counts[unpack(row["words"])]
+            begins = np.cumsum(row["lengths"]) - row["lengths"]
+            base = np.log10(self.base(own))
+            row |= {"word_ids": pack(ids), "word_counts": pack(counts), "known": np.add.reduceat((own > 0).astype(np.int64), begins).tolist(), "base": np.add.reduceat(base, begins).tolist()}
+            at = self.positions(row)
+            base[at.places] = 0
+            yield rows_of(SLICE, [row | {"score": np.add.reduceat(base, begins).tolist(), "open": len(at.places)}])
+
+    def ask(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        """Pairs of context and next word with their counts in training texts, and the bits
+        that the shorter context needs for the word (in 1024ths)."""
+        for row in each_row(batches):
+            at = self.positions(row)
+            pairs = find_pairs(at, buckets)
+            learn = np.array(row["learn"])[np.searchsorted(np.cumsum(row["lengths"]), at.places, side="right")]
+            counts = np.bincount(pairs.code, learn, len(pairs.first)).astype(np.int64)
+            contexts, word = at.context_ids[at.contexts[pairs.first]], at.word_ids[at.words[pairs.first]]
+            bits = np.minimum(np.rint(-1024 * np.log2(at.chances[pairs.first])), 65535).astype(np.int64)
+            begins, sizes = runs(pairs.buckets)
+            for a, size in zip(begins, sizes):
+                own = slice(a, a + size)
+                firsts, lengths = runs(contexts[own])
+                yield rows_of(ASKED, [{
+                    "bucket": int(pairs.buckets[a]), "slice": row["slice"], "contexts": pack(contexts[own][firsts]), "sizes": pack(lengths),
+                    "words": pack(word[own]), "counts": pack(counts[own]), "bits": pack(bits[own]),
+                }])
+
+    def count(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        """Sum the counts of each pair, test the contexts, and number pairs that may be contexts."""
         for bucket in by_bucket(batches):
-            packed = bucket.column("words").is_valid()
-            heads, bucket = bucket.filter(pa.compute.invert(packed)), bucket.filter(packed)
-            yield _rows(heads.num_rows, {"bucket": heads.column("slice")} | {c: heads.column(c) for c in ("text", "doc_id", "learn", "length")}, COUNTED)
-            if not bucket.num_rows:
+            joined = lambda name: np.concatenate([unpack(r[name]) for r in bucket])
+            asked = [unpack(r["words"]) for r in bucket]
+            context, word = np.repeat(joined("contexts"), joined("sizes")), np.concatenate(asked)
+            order = np.lexsort((word, context))
+            context, word = context[order], word[order]
+            new = np.append(True, (context[1:] != context[:-1]) | (word[1:] != word[:-1]))
+            begins = np.flatnonzero(new)
+            counts = np.add.reduceat(joined("counts")[order], begins)
+            kept = self.gains(context[begins], counts, joined("bits")[order][begins]) > LEAST_GAIN
+            ids = np.zeros(len(begins), np.int64)
+            often = np.flatnonzero(counts >= LEAST_COUNT)
+            ids[often] = np.arange(len(often)) * buckets + bucket[0]["bucket"] + 1
+            code = np.empty(len(order), np.int64)
+            code[order] = np.cumsum(new) - 1
+            for row, own in zip(bucket, np.split(code, np.cumsum([len(a) for a in asked])[:-1])):
+                yield rows_of(ANSWER, [{"bucket": row["bucket"], "slice": row["slice"], "counts": pack(counts[own]), "kept": pack(kept[own]), "ids": pack(ids[own])}])
+
+    def gains(self, context: np.ndarray, counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """For each pair, the bits its context saves over its suffix on all that follows it in
+        training, each occurrence told by the others."""
+        begins, sizes = runs(context)
+        total = np.repeat(np.add.reduceat(counts, begins), sizes)
+        shorter = self.strength * np.exp2(-bits / 1024)
+        saved = np.where(counts > 0, counts * np.log2((np.maximum(counts - 1, 0) + shorter) / (np.maximum(total - 1, 0) + self.strength) * self.strength / shorter), 0)
+        return np.repeat(np.add.reduceat(saved, begins), sizes)
+
+    def extend(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        """Apply the answers, score positions that have their longest state, and keep the others open."""
+        for row in each_row(batches):
+            answers = sorted(row.pop("answers") or [], key=lambda a: a["bucket"])
+            if not answers:
+                yield rows_of(SLICE, [row])
                 continue
-            joined = lambda c, t: np.concatenate([np.frombuffer(x.as_buffer(), t) for x in bucket.column(c)])
-            found = _count_sequences(tree, joined("words", np.uint64), joined("before", np.uint32), joined("earlier", np.uint32), joined("follows", np.uint8))
-            bounds = np.cumsum([len(x.as_buffer()) for x in bucket.column("follows")])[:-1]
-            arrays = {k: pa.array([_pack(x) for x in np.split(v, bounds)], pa.binary()) for k, v in zip(("ones", "twos", "threes", "kept"), found)}
-            yield _rows(bucket.num_rows, arrays | {"bucket": bucket.column("slice"), "places": bucket.column("places")}, COUNTED)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in by_bucket(batches):
-            packed = piece.column("places").is_valid()
-            heads, runs = piece.filter(pa.compute.invert(packed)).sort_by("text"), piece.filter(packed)
-            lengths = heads.column("length").to_numpy()
-            places = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in runs.column("places")])
-            one, two, three, kept = np.zeros((4, len(places)), np.int64)
-            for name, values in (("ones", one), ("twos", two), ("threes", three), ("kept", kept)):
-                values[places] = np.concatenate([_unpack(x.as_buffer()) for x in runs.column(name)])
-            begins = np.cumsum(lengths) - lengths
-            base = share = tree.base(one)
-            for bit, own, both in ((1, one, two), (2, two, three)):
-                context = np.concatenate([[0], np.where(kept & bit, own, 0)[:-1]])
-                context[begins] = 0
-                share = np.where(context > 0, (both + strength * share) / (context + strength), share)
-            sums = lambda values: np.add.reduceat(values, begins)
-            arrays = {"doc_id": heads.column("doc_id"), "learn": heads.column("learn"), "n_tokens": lengths, "n_known": sums((one > 0).astype(np.int64)), "base_score": sums(np.log10(base)), "score": sums(np.log10(share))}
-            yield _rows(len(lengths), arrays, SCORED)
-
-    counts = texts.mapInArrow(send, SENT).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, COUNTED)
-    return counts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(score, SCORED)
-
-
-def _count_sequences(tree: Tree, word: np.ndarray, before: np.ndarray, earlier: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """How often the one, two and three words that end at each position occur in
-    training, and which are states: 1 for the single word, 2 for the two."""
-    learn, follows = follows >= 32, follows % 32
-    pair = join_keys(before.astype(np.uint64), word)
-
-    def total(keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        kinds, first, code = np.unique(keys, return_index=True, return_inverse=True)
-        known = tree.count(kinds)
-        return kinds, first, code, np.where(known > 0, known, np.bincount(code, learn, len(kinds)).astype(np.int64))
-
-    def following(kinds: np.ndarray, code: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sequences to test, where each stands among them, and what follows them."""
-        tested = np.flatnonzero((tree.count(kinds) == 0) & (count >= LEAST_COUNT) & (kinds != NONE))
-        slot = np.full(len(kinds), -1)
-        slot[tested] = np.arange(len(tested))
-        used = (slot[code] >= 0) & learn & (follows < CLASSES)
-        return tested, slot, np.bincount(slot[code[used]] * CLASSES + follows[used], minlength=len(tested) * CLASSES).reshape(-1, CLASSES)
-
-    words, _, word_code, one = total(word)
-    pairs, first, pair_code, two = total(pair)
-    _, _, code, three = total(join_keys(earlier.astype(np.uint64), pair))
-    kept_one, kept_two = (np.append(tree.kept, False)[tree.place(kinds)] for kinds in (words, pairs))
-    tested, slot, after_word = following(words, word_code, one)
-    kept_one[tested] = diverges(after_word, tree.everything)
-    tested, _, after_pair = following(pairs, pair_code, two)
-    # The suffix of two words is the last: frequent, or counted here as well.
-    last = word_code[first[tested]]
-    at = tree.place(words[last])
-    suffix = np.zeros((len(tested), CLASSES), np.int64)
-    frequent = at < len(tree.keys)
-    suffix[frequent], suffix[~frequent] = tree.follow[at[frequent]], after_word[slot[last[~frequent]]]
-    kept_two[tested] = diverges(after_pair, suffix)
-    return one[word_code], two[pair_code], three[code], kept_one[word_code] + 2 * kept_two[pair_code]
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes as the largest needs, which the first byte tells."""
-    kind = np.min_scalar_type(int(values.max()))
-    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
-
-
-def _unpack(data: pa.Buffer) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1)
-
-
-def _rows(n: int, arrays: dict, form: str) -> pa.RecordBatch:
-    """A batch in the given form, with NULL in the columns not given."""
-    kinds = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary(), "double": pa.float64()}
-    schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in form.split(", "))])
-    column = lambda f: pa.nulls(n, f.type) if f.name not in arrays else arrays[f.name] if isinstance(arrays[f.name], pa.Array) else pa.array(arrays[f.name]).cast(f.type)
-    return pa.RecordBatch.from_arrays([column(f) for f in schema], schema=schema)
-
-
-def score_documents(docs: DataFrame, learn_from: Column, min_share: float = 5e-5) -> DataFrame:
+            at = self.positions(row)
+            pair = find_pairs(at, buckets).code
+            counts, kept, ids = (np.concatenate([unpack(a[c]) for a in answers])[pair] for c in ("counts", "kept", "ids"))
+            total = at.totals[at.contexts]
+            kept = (kept > 0) | (total >= SURE_COUNT)
+            chances = np.where(kept, (counts + self.strength * at.chances) / (total + self.strength), at.chances)
+            # The longer context is what was counted one position before, if that was open too.
+            still = np.flatnonzero(kept[1:] & (ids[:-1] > 0) & (np.diff(at.places) == 1)) + 1
+            logs = np.log10(chances)
+            logs[still] = 0
+            text = np.searchsorted(np.cumsum(row["lengths"]), at.places, side="right")
+            row["score"] = (np.array(row["score"]) + np.bincount(text, logs, len(row["lengths"]))).tolist()
+            word_ids, word = np.unique(at.words[still], return_inverse=True)
+            context_ids, first, context = np.unique(ids[still - 1], return_index=True, return_inverse=True)
+            yield rows_of(SLICE, [row | {
+                "open": len(still), "word_ids": pack(at.word_ids[word_ids]), "word_counts": None, "words": pack(word),
+                "context_ids": pack(context_ids), "totals": pack(counts[still - 1][first]), "contexts": pack(context),
+                "places": pack(np.diff(at.places[still], prepend=0)), "chances": pack(chances[still].astype(np.float32).view(np.uint32)),
+            }])
+
+
+def _in_buckets(asked: DataFrame, count: Callable) -> DataFrame:
+    return asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, ANSWER)
+
+
+def _answered(state: DataFrame, answers: DataFrame) -> DataFrame:
+    """Slices with the answers to what they asked."""
+    own = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "counts", "kept", "ids")).alias("answers"))
+    return state.join(own, "slice", "left")
+
+
+def score_documents(docs: DataFrame, learn_from: Column, strength: float = 500.0, bucket_pairs: int = BUCKET_PAIRS) -> DataFrame:
     """Learn from the documents where `learn_from` holds, and score all.
 
     Returns `doc_id`, `learn`, `n_tokens` (words and the end), `n_known` (of them,
@@ -426,7 +325,30 @@ def score_documents(docs: DataFrame, learn_from: Column, min_share: float = 5e-5
     their end; a NULL `learn_from` counts as false; repeated rows are scored
     each and count each in training. Without any training text all words are
     equally likely.
+
+    `strength` is how many observations the next shorter context is worth;
+    `bucket_pairs` sets how much one counting step holds, not the result.
     """
+    spark = docs.sparkSession
+    folder = work_dir(spark, "suffix_tree", fresh=True)
+
+    def written(rows: DataFrame, name: str, form: str) -> DataFrame:
+        rows.write.option("compression", "none").parquet(f"{folder}/{name}")
+        return spark.read.schema(form).parquet(f"{folder}/{name}")
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    tree = learn(texts, min_share)
-    return score_texts(texts, tree).withColumn("train_tokens", F.lit(tree.tokens).cast("long"))
+    state = written(texts.mapInArrow(_encode, SLICE), "slices", SLICE)
+    asked, tokens = (n or 0 for n in state.agg(F.sum("open"), F.sum("tokens")).first())
+    buckets = 16 + asked // bucket_pairs
+    answers = _in_buckets(state.select("slice", "word_ids", "word_counts").mapInArrow(_ask_words(buckets), ASKED), _count_words(buckets))
+    answers = written(answers, "words", ANSWER)
+    model = Model(tokens, answers.agg(F.sum("kinds")).first()[0] or 0, strength)
+    level = 0
+    state = written(_answered(state, answers).mapInArrow(lambda b, n=buckets: model.number_words(b, n), SLICE), f"level-{level}", SLICE)
+    while left := state.agg(F.sum("open")).first()[0]:
+        buckets, level = 16 + left // bucket_pairs, level + 1
+        asked = state.where("open > 0").drop("doc_ids", "known", "base", "score").mapInArrow(lambda b, n=buckets: model.ask(b, n), ASKED)
+        answers = _in_buckets(asked, lambda b, n=buckets: model.count(b, n))
+        state = written(_answered(state, answers).mapInArrow(lambda b, n=buckets: model.extend(b, n), SLICE), f"level-{level}", SLICE)
+    texts = state.select(F.inline(F.arrays_zip("doc_ids", "learn", "lengths", "known", "base", "score")))
+    return texts.toDF("doc_id", "learn", "n_tokens", "n_known", "base_score", "score").withColumn("train_tokens", F.lit(tokens).cast("long"))
