@@ -336,6 +336,11 @@ def score_documents(docs: DataFrame, learn_from: Column, strength: float = 500.0
         rows.write.option("compression", "none").parquet(f"{folder}/{name}")
         return spark.read.schema(form).parquet(f"{folder}/{name}")
 
+    def remove(name: str) -> None:
+        """Remove a table written above that nothing reads any more."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     state = written(texts.mapInArrow(_encode, SLICE), "slices", SLICE)
     asked, tokens = (n or 0 for n in state.agg(F.sum("open"), F.sum("tokens")).first())
@@ -345,10 +350,13 @@ def score_documents(docs: DataFrame, learn_from: Column, strength: float = 500.0
     model = Model(tokens, answers.agg(F.sum("kinds")).first()[0] or 0, strength)
     level = 0
     state = written(_answered(state, answers).mapInArrow(lambda b, n=buckets: model.number_words(b, n), SLICE), f"level-{level}", SLICE)
+    remove("slices")
+    remove("words")
     while left := state.agg(F.sum("open")).first()[0]:
         buckets, level = 16 + left // bucket_pairs, level + 1
         asked = state.where("open > 0").drop("doc_ids", "known", "base", "score").mapInArrow(lambda b, n=buckets: model.ask(b, n), ASKED)
         answers = _in_buckets(asked, lambda b, n=buckets: model.count(b, n))
         state = written(_answered(state, answers).mapInArrow(lambda b, n=buckets: model.extend(b, n), SLICE), f"level-{level}", SLICE)
+        remove(f"level-{level - 1}")
     texts = state.select(F.inline(F.arrays_zip("doc_ids", "learn", "lengths", "known", "base", "score")))
     return texts.toDF("doc_id", "learn", "n_tokens", "n_known", "base_score", "score").withColumn("train_tokens", F.lit(tokens).cast("long"))
