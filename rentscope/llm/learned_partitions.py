@@ -8,13 +8,16 @@ each query to its most probable parts, whose rows are then compared exactly.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.vectors import best, blocks, on_slots, search_blocks, usable
+from rentscope.llm.vectors import best, blocks, matrix, on_slots, search_blocks, usable
 
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
@@ -69,15 +72,30 @@ class Router:
     """A network of one hidden layer that gives each part's probability."""
 
     weights: list[np.ndarray]
-    probes: int = 1
+    covered: float = 0.0  # probability that the parts visited for a query reach together
 
     def logits(self, x: np.ndarray) -> np.ndarray:
         a, b, c, d = self.weights
         return np.maximum(x.astype(np.float32) @ a + b, 0) @ c + d
 
-    def visits(self, x: np.ndarray, probes: int) -> np.ndarray:
-        """The `probes` most probable parts of each row, best first."""
-        return np.argsort(-self.logits(x), axis=1, kind="stable")[:, :probes].astype(np.int32)
+    def part(self, x: np.ndarray) -> np.ndarray:
+        """The most probable part of each row."""
+        return self.logits(x).argmax(axis=1).astype(np.int32)
+
+    def ranked(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All parts of each row, most probable first, and the probability of those before each."""
+        share = self.logits(x)
+        share = np.exp(share - share.max(axis=1, keepdims=True), dtype=np.float64)
+        order = np.argsort(-share, axis=1, kind="stable").astype(np.int32)
+        share = np.take_along_axis(share / share.sum(axis=1, keepdims=True), order, axis=1)
+        return order, share.cumsum(axis=1) - share
+
+    def visits(self, x: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+        """The parts to search for each row, -1 in place of the others. Parts of `sizes`
+        rows are added until they hold more than `k`."""
+        order, before = self.ranked(x)
+        rows = sizes[order].cumsum(axis=1) - sizes[order]
+        return np.where((before < self.covered) | (rows <= k), order, -1)
 
     @staticmethod
     def fit(x: np.ndarray, target: np.ndarray, parts: int, hidden: int = 128, epochs: int = 25, rate: float = 3e-3) -> Router:
@@ -107,9 +125,9 @@ class Router:
 
 
 def fit_router(sample: np.ndarray, parts: int, k: int, recall: float) -> Router:
-    """Learn the parts of `sample` and how many of them a query must visit so that
-    this share of its `k` nearest is found. A fifth of the sample is kept from
-    the network to measure that."""
+    """Learn the parts of `sample` and how much probability the parts visited for a
+    query must cover so that this share of its `k` nearest is found. A fifth of the
+    sample is kept from the network to measure that."""
     sample = sample.astype(np.float32)
     while parts > 1 and len(sample) < 20 * parts:
         parts //= 2
@@ -124,10 +142,10 @@ def fit_router(sample: np.ndarray, parts: int, k: int, recall: float) -> Router:
     target[np.arange(len(sample)), part] += 0.5
     held = np.arange(len(sample)) % 5 == 0
     router = Router.fit(sample[~held], target[~held], parts)
-    place = np.argsort(router.visits(sample[held], parts), axis=1)  # of each part in the order of visits
-    needed = np.take_along_axis(place, router.visits(sample, 1)[:, 0][graph[held]], axis=1)
-    found = np.array([(needed < m).mean() for m in range(1, parts + 1)])
-    router.probes = int(np.argmax(found >= recall)) + 1
+    order, before = router.ranked(sample[held])
+    before = np.take_along_axis(before, np.argsort(order, axis=1), axis=1)
+    needed = np.take_along_axis(before, router.part(sample)[graph[held]], axis=1)
+    router.covered = float(np.nextafter(np.quantile(needed, recall, method="higher"), 2))
     return router
 
 
@@ -151,27 +169,66 @@ def search_exactly(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     return query_ids[q[kept]], ids[v[kept]], score[kept]
 
 
+def part_sizes(rows: DataFrame, router: Router, parts: int) -> np.ndarray:
+    """How many of `rows` fall into each part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(parts, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                sizes += np.bincount(router.part(matrix(batch.column("vector"))), minlength=parts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array(sizes)], ["part", "size"])
+
+    sizes = np.zeros(parts, np.int64)
+    for r in rows.select("vector").mapInArrow(run, "part int, size long").groupBy("part").agg(F.sum("size").alias("size")).collect():
+        sizes[r["part"]] = r["size"]
+    return sizes
+
+
 def nearest(
-    table: DataFrame, queries: DataFrame, id_column: str, vector_column: str, k: int, parts: int = 32, recall: float = 0.97, sample_rows: int = 8192
+    table: DataFrame, queries: DataFrame, id_column: str, vector_column: str, k: int, recall: float = 0.97, sample_rows: int = 32768
 ) -> DataFrame:
     """For each row of `queries` about the `k` rows of `table` with the largest inner product.
 
-    The partitions are learned from `sample_rows` rows at most, those whose ids
-    hash lowest; every row is indexed. Queries visit as many parts as held-out
-    rows of the sample need for `recall`. Returns `query_id`, `rank` from 1,
-    `vec_id` and `score`, the exact product; equal scores go to the smaller id, and
-    no row is found for itself. Rows with NULL, zero or non-finite vectors take
-    no part. Only vectors as long as the sample's commonest are searched.
+    The number of parts grows with the square root of the table, up to one for 32 of
+    `sample_rows`. They are learned from 32 rows a part, those whose hashes are lowest;
+    every row is indexed. Queries visit as many parts as held-out rows of the sample need
+    for `recall`, and more if those hold fewer than `k` rows. Returns `query_id`, `rank`
+    from 1, `vec_id` and `score`, the exact product; equal scores go to the smaller id,
+    and no row is found for itself. Rows with NULL, zero or non-finite vectors take no
+    part. The parts are those of the commonest vector length; vectors of any other length
+    are compared with all of their length.
     """
     spark = table.sparkSession
     rows, asked = usable(table, id_column, vector_column, False), usable(queries, id_column, vector_column, False)
-    taken = [r["vector"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()]
-    lengths = [len(v) for v in taken]
-    width = max(set(lengths), key=lengths.count) if taken else 1
-    router = fit_router(np.array([v for v in taken if len(v) == width], np.float32).reshape(-1, width), parts, k, recall)
-    slots = spark.sparkContext.defaultParallelism
-    of_width = F.size("vector") == width
-    candidates = blocks(rows.where(of_width), slots, parts=lambda x: router.visits(x, 1))
-    asked = blocks(asked.where(of_width), 1, parts=lambda x: router.visits(x, router.probes), most=1024)
-    pairs = candidates.join(asked.select("part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), on_slots(slots)), ["part", "slot"])
+    widths = rows.groupBy(F.size("vector").alias("width")).count()
+    common = widths.agg(F.max(F.struct("count", "width")).alias("most"), F.sum("count").alias("rows")).first()
+    count, width = common["most"] or (0, 1)
+    parts = 2 ** max(round(math.log2(max(count, 1) ** 0.5 / 4)), 0)
+    parts = min(parts, 2 ** int(math.log2(max(sample_rows // 32, 1))))
+
+    own = rows.where(F.size("vector") == width)
+    hashed = F.xxhash64("id", "vector")
+    # Twice the expected share, so that few rows are sorted and enough are left.
+    lowest = own.where(hashed <= min(int(-(2**63) + 2**64 * min(64 * parts / max(count, 1), 1)), 2**63 - 1))
+    taken = [r["vector"] for r in lowest.orderBy(hashed, "id").limit(32 * parts).collect()]
+    router = fit_router(np.array(taken, np.float32).reshape(-1, width), parts, k, recall)
+    parts = len(router.weights[-1])
+    sizes = part_sizes(own, router, parts)
+    slots = 1 + sizes // min(max(16384, 2 * count // parts), 262144)
+
+    candidates = blocks(own, slots, parts=lambda x: router.part(x)[:, None])
+    sought = blocks(asked.where(F.size("vector") == width), 1, parts=lambda x: router.visits(x, sizes, k), most=1024)
+    slot = F.explode(F.sequence(F.lit(0), F.element_at(F.lit(slots.tolist()), F.col("part") + 1).cast("int") - 1)).alias("slot")
+    pairs = _beside(candidates, sought, slot)
+    if count < (common["rows"] or 0):
+        even = spark.sparkContext.defaultParallelism
+        others = [x.where(F.size("vector") != width) for x in (rows, asked)]
+        pairs = pairs.unionByName(_beside(blocks(others[0], even), blocks(others[1], 1, most=1024), on_slots(even)))
     return best(search_blocks(pairs, lambda a, b, c, d: search_exactly(a, b, c, d, k), "double"), k)
+
+
+def _beside(candidates: DataFrame, sought: DataFrame, slot: Column) -> DataFrame:
+    """Blocks of candidates beside the blocks of queries that seek in their part."""
+    sought = sought.select("width", "part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), slot)
+    return candidates.join(sought, ["width", "part", "slot"])

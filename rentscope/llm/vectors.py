@@ -3,6 +3,7 @@ matrices while Spark moves and joins ordinary rows."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,24 +33,31 @@ def matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def blocks(
-    rows: DataFrame, slots: int, convert: Callable[[np.ndarray], np.ndarray] = lambda x: x, parts: Callable | None = None, most: int = 16384
+    rows: DataFrame,
+    slots: int | np.ndarray,
+    convert: Callable[[np.ndarray], np.ndarray] = lambda x: x,
+    parts: Callable | None = None,
+    most: int = 16384,
 ) -> DataFrame:
     """Pack `rows` (`id`, `vector`) into blocks of up to `most` vectors of one length.
 
-    `parts`, if given, tells for a matrix the parts of each row (a column each), and
-    a block holds rows of one part. Rows are packed where they lie; blocks are dealt out over
-    `slots`, so a part with very many rows still spreads over tasks.
+    `parts`, if given, tells for a matrix the parts of each row (a column each, -1 for
+    none), and a block holds rows of one part. Rows are packed where they lie; blocks are
+    dealt out over `slots`, a number for all parts or one for each, so a part with very
+    many rows still spreads over tasks. A task holds `8 * most` rows at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], list] = {}
+        counts: Counter[tuple[int, int]] = Counter()
         at = TaskContext.get().partitionId()
 
         def block(key) -> pa.RecordBatch:
             nonlocal at
             ids, vectors = zip(*held.pop(key))
+            del counts[key]
             at += 1
-            row = [key[1], at % slots, key[0], np.concatenate(ids).tobytes(), np.concatenate(vectors).tobytes()]
+            row = [key[1], at % (slots if isinstance(slots, int) else int(slots[key[1]])), key[0], np.concatenate(ids).tobytes(), np.concatenate(vectors).tobytes()]
             types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], ["part", "slot", "width", "ids", "vectors"])
 
@@ -60,11 +68,18 @@ def blocks(
                 values = matrix(own.column("vector"))
                 part = parts(values) if parts else np.zeros((len(values), 1), np.int32)
                 ids, values = own.column("id").to_numpy(), convert(values)
-                for p in np.unique(part):
-                    key, rows = (int(width), int(p)), (part == p).any(axis=1)
+                order = np.argsort(part, axis=None, kind="stable")
+                names, first = np.unique(part.ravel()[order], return_index=True)
+                for p, rows in zip(names, np.split(order // part.shape[1], first[1:])):
+                    if p < 0:
+                        continue
+                    key = (int(width), int(p))
                     held.setdefault(key, []).append((ids[rows], values[rows]))
-                    if sum(len(x) for x, _ in held[key]) >= most:
+                    counts[key] += len(rows)
+                    if counts[key] >= most:
                         yield block(key)
+                while counts.total() > 8 * most:
+                    yield block(max(counts, key=counts.get))
         for key in list(held):
             yield block(key)
 

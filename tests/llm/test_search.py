@@ -50,6 +50,41 @@ def test_learned_partitions_find_nine_of_ten(vectors):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_learned_partitions_search_each_vector_length_whole(spark, vectors):
+    rng = np.random.default_rng(2)
+    short = rng.standard_normal((90, 3))
+    rows = [(5000 + i, [float(v) for v in row]) for i, row in enumerate(short)]
+    table = vectors[1].select("vec_id", "embedding").unionByName(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = by_query(learned_partitions.nearest(table, table.where("vec_id % 20 = 0"), "vec_id", "embedding", 20).collect())
+    assert set(found) == {*range(0, 3000, 20), *range(5000, 5090, 20)}
+    for query in range(5000, 5090, 20):
+        score = short @ short[query - 5000]
+        assert [i for i, _ in found[query]] == [5000 + i for i in np.argsort(-score) if 5000 + i != query][:20]
+
+
+def test_queries_visit_parts_until_these_hold_enough_rows():
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((2000, 4)).astype(np.float32)
+    router = learned_partitions.fit_router(x, 16, 5, 0.5)
+    sizes = np.full(16, 3)
+    visited = router.visits(x, sizes, 20)
+    assert ((visited >= 0).sum(axis=1) >= 7).all()
+    assert all(len(set(v[v >= 0])) == (v >= 0).sum() for v in visited)
+
+
+def test_the_share_of_rows_compared_falls_as_a_table_grows():
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((200, 16))
+    shares = []
+    for parts in (8, 32, 128):
+        x = (centres[rng.integers(0, 200, 32 * parts)] + 0.4 * rng.standard_normal((32 * parts, 16))).astype(np.float32)
+        router = learned_partitions.fit_router(x, parts, 10, 0.95)
+        sizes = np.bincount(router.part(x), minlength=parts)
+        visited = router.visits(x, sizes, 10)
+        shares.append(np.where(visited >= 0, sizes[visited], 0).sum(axis=1).mean() / len(x))
+    assert shares[0] > shares[1] > shares[2]
+
+
 def test_searches_of_few_and_no_vectors(spark, vectors):
     few = vectors[1].where("vec_id < 3")
     for search in (maxscore.top_k, learned_partitions.nearest):
