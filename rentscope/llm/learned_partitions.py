@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.vectors import best, blocks, matrix, on_slots, search_blocks, usable
+from rentscope.llm.vectors import best, blocks, matrix, on_slots, search_blocks, strongest, usable
 
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
@@ -163,10 +163,7 @@ def search_exactly(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     score = np.array([], np.float64)
     if len(q):
         score = np.concatenate([np.einsum("ij,ij->i", queries[q[a : a + 65536]], vectors[v[a : a + 65536]]) for a in range(0, len(q), 65536)])
-    order = np.lexsort((ids[v], -score, q))
-    q, v, score = q[order], v[order], score[order]
-    kept = np.arange(len(q)) - np.searchsorted(q, q) < k
-    return query_ids[q[kept]], ids[v[kept]], score[kept]
+    return strongest([query_ids[q], ids[v], score], k)
 
 
 def part_sizes(rows: DataFrame, router: Router, parts: int) -> np.ndarray:
@@ -225,7 +222,7 @@ def nearest(
         even = spark.sparkContext.defaultParallelism
         others = [x.where(F.size("vector") != width) for x in (rows, asked)]
         pairs = pairs.unionByName(_beside(blocks(others[0], even), blocks(others[1], 1, most=1024), on_slots(even)))
-    return best(search_blocks(pairs, lambda a, b, c, d: search_exactly(a, b, c, d, k), "double"), k)
+    return best(search_blocks(pairs, lambda a, b, c, d: search_exactly(a, b, c, d, k), "double", k), k)
 
 
 def _beside(candidates: DataFrame, sought: DataFrame, slot: Column) -> DataFrame:

@@ -86,15 +86,28 @@ def blocks(
     return rows.mapInArrow(run, BLOCK)
 
 
-def search_blocks(pairs: DataFrame, search: Callable, kind: str) -> DataFrame:
+def strongest(found: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """The `k` highest scores of each query among arrays of query ids, found ids and scores."""
+    query, other, score = found
+    order = np.lexsort((other, -score, query))
+    sought = query[order]
+    order = order[np.arange(len(order)) - np.searchsorted(sought, sought) < k]
+    return [x[order] for x in found]
+
+
+def search_blocks(pairs: DataFrame, search: Callable, kind: str, k: int | None = None, most: int = 1 << 20) -> DataFrame:
     """Apply `search(query ids, queries, ids, vectors)` to every pair of blocks.
 
     `pairs` holds blocks of candidates beside blocks of queries (`query_ids`,
-    `queries`). The function returns arrays of query ids, found ids and scores.
+    `queries`). The function returns arrays of query ids, found ids and scores. With
+    `k`, a task passes on only the best `k` of each query over the blocks that it
+    searched; it holds `most` finds at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype = np.int64 if kind == "long" else np.float64
+        held: list[tuple[np.ndarray, ...]] = []
+        emit = lambda found: pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
         for batch in batches:
             for i in range(batch.num_rows):
                 width = batch.column("width")[i].as_py()
@@ -102,7 +115,16 @@ def search_blocks(pairs: DataFrame, search: Callable, kind: str) -> DataFrame:
                 found = search(
                     view("query_ids", np.int64), view("queries", dtype).reshape(-1, width), view("ids", np.int64), view("vectors", dtype).reshape(-1, width)
                 )
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+                if k is None:
+                    yield emit(found)
+                    continue
+                held.append(found)
+                if sum(len(x[0]) for x in held) > most:
+                    held = [strongest([np.concatenate(x) for x in zip(*held)], k)]
+                    if len(held[0][0]) > most // 2:
+                        yield emit(held.pop())
+        if held:
+            yield emit(strongest([np.concatenate(x) for x in zip(*held)], k))
 
     columns = pairs.select("width", "query_ids", "queries", "ids", "vectors")
     return columns.mapInArrow(run, f"query_id long, vec_id long, score {kind}")
