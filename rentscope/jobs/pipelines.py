@@ -100,7 +100,7 @@ def upsert_landing_into_rentals(spark: SparkSession, base_dir: str) -> DataFrame
     keeps its latest version. Rerunning the same batch is a no-op.
     """
     root = _folder(spark, "upsert_landing_into_rentals", base_dir)
-    curated = f"{root}/curated"
+    curated = f"{root}/rentals"
     rentals = versions.current_rentals(tables.rentals(spark, base_dir))
     return landing_ingest.merge_landing_into_rentals(spark, tables.landing(spark, base_dir), curated, f"{root}/quarantine", rentals)
 
@@ -125,7 +125,7 @@ def nightly_kpi_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     tables.check_readable({**inputs, "rental_landing": landed})
     root = _folder(spark, "nightly_kpi_refresh", base_dir)
     before = versions.current_rentals(inputs["rental_transactions"])
-    after = landing_ingest.merge_landing_into_rentals(spark, landed, f"{root}/curated", f"{root}/quarantine", before)
+    after = landing_ingest.merge_landing_into_rentals(spark, landed, f"{root}/rentals", f"{root}/quarantine", before)
     workflow.publish_kpi_tables(spark, after, root)
     return timeseries.daily_changes(before, after)
 

@@ -105,8 +105,8 @@ def merge_landing_into_rentals(
     into the curated rentals table in place (one current row per rental).
 
     The quarantine for the batch's files is replaced, not appended, and the
-    merge keeps the greatest version per rental, so rerunning the same batch
-    leaves both tables unchanged. Rows of `rentals`, if given, are merged likewise.
+    merge keeps the greatest version per rental and rewrites only the ranges of ids in
+    which one changed, so rerunning the same batch leaves both tables unchanged. Rows of `rentals`, if given, are merged likewise.
     Returns the curated table.
     """
     rejects = quarantine_landing_rows(landed)
@@ -114,4 +114,4 @@ def merge_landing_into_rentals(
     rows = ingest_landing_batch(landed).where(F.col("rental_id").isNotNull()).select(*RENTAL_COLUMNS)
     if rentals is not None:
         rows = rows.unionByName(rentals.select(*RENTAL_COLUMNS))
-    return merge_latest(spark, curated_path, rows, ["rental_id"], VERSION_ORDER)
+    return merge_latest(spark, curated_path, rows, "rental_id", VERSION_ORDER)

@@ -10,12 +10,16 @@ as one whole version, never as a mix or an appended duplicate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rentscope.operators.versions import latest_by_key
+from rentscope.session import cut_lineage
 from rentscope.sources.sinks import ensure_replaceable
 
 SUCCESS = "_SUCCESS"
+#: Partition column of tables that are merged by ranges of their key.
+KEY_RANGE = "key_range"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -103,24 +107,32 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, by: str) -
     finish_partitions(spark, path, df.schema, by)
 
 
-def merge_latest(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: list[str],
-    order: list[str],
-) -> DataFrame:
-    """Merge `updates` into the table at `path`: per key, keep the greatest row on `order`.
+def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: str, order: list[str], keys_per_range: int = 1_000_000) -> DataFrame:
+    """Merge `updates` into the table at `path`: per `key`, keep the greatest row on `order`.
 
-    Re-applying the same updates leaves the table unchanged. Returns the
-    merged table as read back from `path`.
+    The key is a whole number, and the table is partitioned by ranges of it. Only
+    ranges in which some row changes are written anew, the others keep their files, so
+    re-applying the same updates writes nothing. A run that was stopped is completed by
+    the next. Rows without a key are left out. Returns the merged table as read back.
     """
-    schema = updates.schema
-    finish_pending_replace(spark, path, schema)
-    current = read_or_empty(spark, path, schema)
-    merged = latest_by_key(current.unionByName(updates.select(*schema.fieldNames())), keys, order)
-    replace_table(spark, merged, path)
-    return spark.read.schema(schema).parquet(path)
+    columns = updates.columns
+    schema = StructType([*updates.schema.fields, StructField(KEY_RANGE, LongType())])
+    finish_partitions(spark, path, schema, KEY_RANGE)
+    in_range = lambda df: df.withColumn(KEY_RANGE, F.floor(F.col(key) / keys_per_range).cast("long"))
+    updates = updates.where(F.col(key).isNotNull())
+    if not path_exists(spark, path):
+        merged = in_range(latest_by_key(updates, [key], order))
+    else:
+        current = spark.read.schema(schema).parquet(path)
+        both = current.select(*columns, F.lit(1).alias("held")).unionByName(updates.select(*columns, F.lit(0).alias("held")))
+        # A stored row stays where an update only equals it.
+        changes = cut_lineage(in_range(latest_by_key(both, [key], [*order, "held"]).where("held = 0").select(*columns)))
+        if changes.isEmpty():
+            return current.select(*columns)
+        touched = current.join(changes.select(KEY_RANGE).distinct(), KEY_RANGE, "left_semi")
+        merged = latest_by_key(touched.unionByName(changes), [key], order)
+    replace_partitions(spark, merged.select(*columns, KEY_RANGE).hint("rebalance", KEY_RANGE), path, KEY_RANGE)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def merge_by_keys(spark: SparkSession, path: str, updates: DataFrame, keys: list[str]) -> DataFrame:

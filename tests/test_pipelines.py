@@ -2,6 +2,7 @@
 
 import os
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -113,15 +114,64 @@ def test_merge_into_table_is_idempotent(spark, small_dir, scratch):
     tx = tables.rentals(spark, small_dir)
     batch = landing.ingest_landing_batch(tables.landing(spark, small_dir)).select(*tx.columns)
     path = f"{scratch}/curated"
-    table_ops.replace_table(spark, versions.current_rentals(tx), path)
-    once = table_ops.merge_latest(spark, path, batch, ["rental_id"], versions.VERSION_ORDER)
+    table_ops.merge_latest(spark, path, tx, "rental_id", versions.VERSION_ORDER)
+    once = table_ops.merge_latest(spark, path, batch, "rental_id", versions.VERSION_ORDER)
     once_rows = sorted_rows(once)
-    twice = table_ops.merge_latest(spark, path, batch, ["rental_id"], versions.VERSION_ORDER)
+    twice = table_ops.merge_latest(spark, path, batch, "rental_id", versions.VERSION_ORDER)
     assert sorted_rows(twice) == once_rows
     expected = landing.upsert_rentals(tx, batch)
     assert sorted_rows(expected) == once_rows
 
 
+def _files(path):
+    return {str(f): f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+
+
+def _versioned(spark, rows):
+    return spark.createDataFrame(rows, "id long, value string, version long")
+
+
+def test_merge_rewrites_only_ranges_that_change(spark, scratch):
+    path = f"{scratch}/table"
+    merge = lambda rows: table_ops.merge_latest(spark, path, _versioned(spark, rows), "id", ["version"], keys_per_range=10)
+    merge([(i, "a", 1) for i in range(40)] + [(None, "no key", 9), (-3, "a", 1)])
+    before = _files(path)
+    assert len({f.split("key_range=")[1].split("/")[0] for f in before}) == 5
+    merge([(i, "a", 1) for i in range(40)] + [(5, "older", 0)])
+    assert _files(path) == before
+    rows = merge([(12, "b", 2), (45, "new", 1), (33, "older", 0)]).collect()
+    assert {r.id: r.value for r in rows} == {i: "a" for i in [*range(40), -3]} | {12: "b", 45: "new"}
+    assert len(rows) == 42
+    after = _files(path)
+    kept = {f for f in before if "key_range=1/" not in f}
+    assert {f: after.get(f) for f in kept} == {f: before[f] for f in kept}
+    assert not any(f in after for f in set(before) - kept)
+
+
+@pytest.mark.parametrize("stop_at", ["write", "copy"])
+def test_merge_stopped_midway_loses_nothing(spark, scratch, monkeypatch, stop_at):
+    path = f"{scratch}/table"
+    merge = lambda rows: table_ops.merge_latest(spark, path, _versioned(spark, rows), "id", ["version"], keys_per_range=10)
+    merge([(i, "a", 1) for i in range(30)])
+    whole = table_ops._copying if stop_at == "write" else table_ops.finish_partitions
+    calls = []
+
+    def stop(*args):
+        calls.append(args)
+        if len(calls) == 2:  # the first call completes an earlier merge
+            raise RuntimeError("stopped")
+        return whole(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table_ops, whole.__name__, stop)
+        with pytest.raises(RuntimeError):
+            merge([(5, "b", 2), (25, "b", 2)])
+    rows = merge([(15, "c", 2)]).collect()
+    lost = stop_at == "write"  # staged, but not yet due to be copied: that merge is to be repeated
+    assert {r.id: r.value for r in rows} == {i: "a" for i in range(30)} | {15: "c"} | ({} if lost else {5: "b", 25: "b"})
+    assert {r.id: r.value for r in merge([(5, "b", 2), (25, "b", 2)]).collect()} == {i: "a" for i in range(30)} | {15: "c", 5: "b", 25: "b"}
+
+
 def _stream_source(spark, df, folder, chunks):
     """Write `df` in `chunks` files ordered by export time (oldest file first)."""
     os.makedirs(folder, exist_ok=True)
@@ -208,11 +258,11 @@ def test_landing_merge_in_place_is_a_no_op_on_rerun(spark, small_dir, scratch):
     tx = tables.rentals(spark, small_dir)
     landed = tables.landing(spark, small_dir)
     curated, quarantine = f"{scratch}/curated", f"{scratch}/quarantine"
-    table_ops.replace_table(spark, versions.current_rentals(tx), curated)
+    table_ops.merge_latest(spark, curated, tx, "rental_id", versions.VERSION_ORDER)
     first = sorted_rows(landing_ingest.merge_landing_into_rentals(spark, landed, curated, quarantine))
     second = sorted_rows(landing_ingest.merge_landing_into_rentals(spark, landed, curated, quarantine))
     assert first == second
-    assert_same(spark.read.parquet(curated), duck(small_dir, reference_sql("upsert_landing_into_rentals")))
+    assert_same(spark.read.parquet(curated).drop("key_range"), duck(small_dir, reference_sql("upsert_landing_into_rentals")))
     assert spark.read.parquet(quarantine).count() == landing.quarantine_landing_rows(landed).count()
 
 
