@@ -9,8 +9,10 @@ result equals encoding each text whole.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
+from itertools import accumulate, chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,8 @@ class KnownWords:
     """Ids of the words met so far in this process, at most `most` of them.
 
     Workers serve many batches and the same words keep coming; when the table
-    is full it starts anew, which costs time but changes no result.
+    is full it keeps those known words that the batch at hand holds too, which
+    are mostly the frequent ones. That costs time but changes no result.
     """
 
     def __init__(self, encode_all, most: int = 600_000):
@@ -48,32 +51,38 @@ class KnownWords:
         self.at: dict = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
+    def add(self, words: list, ids: list) -> None:
+        self.at.update(zip(words, range(len(self.at), len(self.at) + len(words))))
+        self.ids.extend(chain.from_iterable(ids))
+        self.ends.extend(islice(accumulate(map(len, ids), initial=self.ends[-1]), 1, None))
+
     def look_up(self, kinds: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The table of ids, and where in it each word's ids begin and how many they are."""
-        if len(self.at) + len(kinds) > self.most:
-            self.clear()
         new = [w for w in kinds if w not in self.at]
-        for word, ids in zip(new, self.encode_all(new)):
-            self.at[word] = len(self.at)
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
+        if len(self.at) + len(new) > self.most:
+            kept = [w for w in kinds if w in self.at]
+            ids = [self.ids[self.ends[i] : self.ends[i + 1]] for i in map(self.at.__getitem__, kept)]
+            self.clear()
+            self.add(kept, ids)
+        self.add(new, self.encode_all(new))
         place = np.fromiter(map(self.at.__getitem__, kinds), np.int64, len(kinds))
         ends = np.array(self.ends)
         return np.array(self.ids, np.uint32), ends[place], ends[place + 1] - ends[place]
 
 
-def _byte_characters() -> dict[int, str]:
-    """The character by which byte-level vocabularies write each byte that is
-    not a visible Latin-1 character: U+0100 and following, in byte order."""
+def _byte_characters() -> np.ndarray:
+    """The character by which byte-level vocabularies write each byte: itself if it
+    is a visible Latin-1 character, else U+0100 and following, in byte order."""
+    shown = np.arange(256, dtype="<u4")
     hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
-    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+    shown[hidden] = 256 + np.arange(len(hidden))
+    return shown
 
 
-def _plain(word: str) -> bool:
-    """Latin letters only, perhaps after one space: surely a single piece for the
-    split rules, already in composed form, and the same when written in lower case
-    letter by letter or at once."""
-    return word.lstrip(" ").isalpha() and word.rfind(" ") <= 0 and max(word) < "\u0180" and "\u0130" not in word
+#: Latin letters only, perhaps after one space: surely a single piece for the split
+#: rules, already in composed form, and the same when written in lower case letter by
+#: letter or at once. U+0130 is left out, as it becomes two characters.
+_PLAIN = re.compile(" ?[A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+").fullmatch
 
 
 @lru_cache(maxsize=4)
@@ -82,20 +91,17 @@ def _known(path: str) -> KnownWords:
     for pieces; all others take the whole way through the tokenizer."""
     loaded, shown = _tokenizer(path), _byte_characters()
     drops_space = loaded.normalizer is not None
+    shown[10] = 10  # parts the words, none of which holds a line end
 
     def encode_all(new: list[str]) -> list[list[int]]:
-        out: list = [None] * len(new)
-        other = []
+        plain = [bool(_PLAIN(word)) for word in new]
+        text = "\n".join(compress(new, plain))
+        if drops_space:
+            text = text.replace(" ", "").lower()
+        pieces = iter(shown[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-32-le").split("\n"))
+        others = iter(loaded.encode_batch_fast([word for word, p in zip(new, plain) if not p], add_special_tokens=False))
         merge = loaded.model.tokenize
-        for i, word in enumerate(new):
-            if _plain(word):
-                piece = word.lstrip(" ").lower() if drops_space else word
-                out[i] = [t.id for t in merge(piece.encode().decode("latin-1").translate(shown))]
-            else:
-                other.append(i)
-        for i, x in zip(other, loaded.encode_batch_fast([new[i] for i in other], add_special_tokens=False)):
-            out[i] = x.ids
-        return out
+        return [[t.id for t in merge(next(pieces))] if p else next(others).ids for p in plain]
 
     return KnownWords(encode_all)
 
@@ -140,7 +146,7 @@ def encode(texts: pa.Array, path: str, end_id: int | None = None) -> tuple[np.nd
     if len(data):
         chunks, first = _word_chunks(data, offsets)
         kinds, code = distinct(chunks)
-        table, begins, lengths = _known(path).look_up(kinds.to_pylist())
+        table, begins, lengths = _known(path).look_up(kinds.to_numpy(zero_copy_only=False).tolist())
         ids = table[ranges(begins[code], lengths[code])]
         upto = np.concatenate([[0], np.cumsum(lengths[code])])
         own = np.diff(upto[first])

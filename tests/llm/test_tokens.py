@@ -11,7 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from rentscope.llm import byte_bpe, packing, token_files
-from rentscope.llm.encode import encode, tokenizer_file
+from rentscope.llm.encode import KnownWords, encode, tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,6 +35,15 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == whole(path, texts)
 
 
+def test_a_full_word_table_keeps_words_in_use():
+    asked = []
+    known = KnownWords(lambda new: asked.extend(new) or [[ord(c) for c in w] for w in new], most=5)
+    for kinds in (["a", "bc", "d"], ["bc", "e", "f", "a", "gh"], ["gh", "bc"]):
+        ids, begins, lengths = known.look_up(kinds)
+        assert ["".join(map(chr, ids[b : b + n])) for b, n in zip(begins, lengths)] == kinds
+    assert asked == ["a", "bc", "d", "e", "f", "gh"]
+
+
 def test_byte_bpe_equals_the_regex_tokenizer_and_decodes():
     known = byte_bpe.vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     own = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=known.ranks, special_tokens={})
