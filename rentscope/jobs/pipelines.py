@@ -193,6 +193,6 @@ def rental_table_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_dir(spark, "rental_table_layout", fresh=True)
     current = versions.current_rentals(tables.rentals(spark, base_dir))
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    layout.write_by_place_and_day(current, f"{root}/by_place_and_day", files)
-    layout.save_by_renter(current, f"{root}/by_renter", "current_rentals_by_renter", files)
+    stored = layout.save_by_renter(current, f"{root}/by_renter", "current_rentals_by_renter", files)
+    layout.write_by_place_and_day(stored, f"{root}/by_place_and_day", files)
     return layout.file_ranges(spark, f"{root}/by_place_and_day")

@@ -19,10 +19,10 @@ from rentscope.functions.time import day_text, utc_day_number
 BITS = 8
 
 
-def _steps(values: DataFrame, column: str) -> list:
-    """Values that cut the rows of `values` into equal parts."""
+def _steps(values: DataFrame, *columns: str) -> list[list]:
+    """For each column, values that cut the rows of `values` into equal parts."""
     parts = 1 << BITS
-    return values.agg(F.percentile_approx(column, [i / parts for i in range(1, parts)], 10 * parts)).first()[0] or []
+    return [steps or [] for steps in values.agg(*(F.percentile_approx(c, [i / parts for i in range(1, parts)], 10 * parts) for c in columns)).first()]
 
 
 def _step(column: str, steps: list) -> Column:
@@ -35,7 +35,8 @@ def _step(column: str, steps: list) -> Column:
 def write_by_place_and_day(rentals: DataFrame, path: str, files: int) -> None:
     """Write `rentals` to about `files` files, each of which covers few branches and days."""
     rows = rentals.withColumn("__day", utc_day_number("rental_start_time"))
-    rows = rows.withColumns({"__x": _step("pickup_location", _steps(rows, "pickup_location")), "__y": _step("__day", _steps(rows, "__day"))})
+    places, days = _steps(rows, "pickup_location", "__day")
+    rows = rows.withColumns({"__x": _step("pickup_location", places), "__y": _step("__day", days)})
     # The bits of both steps take turns, so neighbours on the curve are near in both.
     bit = lambda c, i: F.shiftright(c, i).bitwiseAND(F.lit(1))
     curve = reduce(Column.__add__, [bit(c, i) * (1 << 2 * i + turn) for turn, c in enumerate(("__x", "__y")) for i in range(BITS)])
@@ -45,8 +46,12 @@ def write_by_place_and_day(rentals: DataFrame, path: str, files: int) -> None:
 
 
 def save_by_renter(rentals: DataFrame, path: str, name: str, buckets: int) -> DataFrame:
-    """Register `rentals` as table `name`, stored at `path` in sorted buckets by renter."""
-    rentals.write.bucketBy(buckets, "user_id").sortBy("user_id").option("path", path).mode("overwrite").saveAsTable(name)
+    """Register `rentals` as table `name`, stored at `path` in sorted buckets by renter.
+
+    Rows are brought together by bucket first, so that each bucket has one file, or a
+    few if it is large, and not one from every task.
+    """
+    rentals.hint("rebalance", buckets, "user_id").write.bucketBy(buckets, "user_id").sortBy("user_id").option("path", path).mode("overwrite").saveAsTable(name)
     return rentals.sparkSession.table(name)
 
 

@@ -170,6 +170,14 @@ def test_stored_layout_reads_few_files_and_joins_without_moving(spark, medium_di
     assert "Exchange" not in plan
 
 
+def test_buckets_by_renter_are_few_files(spark, medium_dir, scratch):
+    current = analytics.current_rentals(spark, medium_dir).repartition(16)
+    stored = layout.save_by_renter(current, f"{scratch}/renter", "rentals_in_few_files_test", 8)
+    files, rows = len(stored.inputFiles()), stored.count()
+    spark.sql("DROP TABLE rentals_in_few_files_test")
+    assert files <= 16 and rows == current.count()
+
+
 def test_pickups_exactly_48_hours_apart_are_two_sessions(spark):
     rows = [(i, 1, 1, hours(h), None, 1, None, None, hours(200)) for i, h in enumerate((0, 47, 95))]
     found = sorted(map(tuple, jobs.user_sessions(spark.createDataFrame(rows, RENTAL_TRANSACTIONS)).select(F.unix_seconds("session_start"), F.unix_seconds("session_end"), "pickups").collect()))
