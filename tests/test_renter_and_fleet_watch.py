@@ -6,6 +6,7 @@ All rentals, accounts and lines here are made up for the tests.
 import datetime as dt
 import itertools
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -67,6 +68,18 @@ def test_double_booking_alerts_over_several_batches(spark, scratch, seed):
     assert found == {pair: (*first, pair in last) for pair, first in expected.items()}
 
 
+def test_alerts_for_a_vehicle_with_a_very_long_history(spark, scratch):
+    n = 30_000
+    # Each rental ends as the next begins, but for the first, which reaches into the second.
+    rows = [(i, 1, 7, hours(i), hours(i + 1 + (i == 0) / 2), 1, 1, 1.0, hours(i + 2)) for i in range(n)]
+    spark.createDataFrame(rows, RENTAL_TRANSACTIONS).coalesce(1).write.parquet(f"{scratch}/in")
+    began = time.monotonic()
+    alerts.run_double_booking_alerts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    found = alerts.read_double_booking_alerts(spark, f"{scratch}/out").collect()
+    assert [(r[0], r[1], r[2], r[4]) for r in found] == [(0, 1, 7, True)]
+    assert time.monotonic() - began < 60
+
+
 def test_alerts_hold_every_overlap(spark, odd_dir):
     pairs = {(r[0], r[1]) for r in pipelines.stream_double_booking_alerts(spark, odd_dir).where("in_conflict").select("rental_id_a", "rental_id_b").collect()}
     overlaps = {(r[0], r[1]) for r in analytics.overlapping_vehicle_rentals(spark, odd_dir).select("rental_id_a", "rental_id_b").collect()}
